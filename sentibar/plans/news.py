@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sentibar.operators import news as news_ops
+from sentibar.operators import scoring
 from sentibar.operators import sentiment as sent_ops
 from sentibar.plans import inputs
 from sentibar.plans.news_store import upsert_news
@@ -95,3 +96,12 @@ def daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 def sentiment_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return sent_ops.sentiment_score_quantiles(inputs.daily_sentiment(spark, root))
+
+
+def score_headlines(spark: SparkSession, root: str, factory=None) -> DataFrame:
+    """Score the title of every current article in distributed batches with
+    ``factory``'s model (the word-list stand-in when None)."""
+    articles = inputs.current_news(spark, root)
+    if factory is None:
+        return scoring.score_headlines(articles)
+    return scoring.score_headlines(articles, factory)
