@@ -31,7 +31,12 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
-READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "PERMISSIVE", "emptyValue": ""}
+# When reading, an unquoted empty field is reported as this marker and so
+# becomes NULL, while a quoted empty field stays an empty string.
+_NULL_MARKER = "\u0000null\u0000"
+
+READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "PERMISSIVE", "emptyValue": "",
+                "nullValue": _NULL_MARKER}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
