@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentibar.functions.numeric import nan_to_null
-from sentibar.schemas import CLEAN_BAR_COLUMNS, PRICE_COLUMNS
+from sentibar.schemas import PRICE_COLUMNS
 
 
-def clean_bars(raw: DataFrame, cluster_by_symbol: bool = False) -> DataFrame:
+def clean_bars(raw: DataFrame, cluster_by_symbol: bool = False,
+               columns: tuple[str, ...] | None = None) -> DataFrame:
     """One clean bar per (symbol, date): the latest delivery wins.
 
     Rows equal in symbol, date and ``ingested_at`` are identical copies, so
@@ -19,18 +20,20 @@ def clean_bars(raw: DataFrame, cluster_by_symbol: bool = False) -> DataFrame:
 
     ``cluster_by_symbol`` hash-partitions by ``symbol`` before deduplicating,
     so per-symbol windows that follow reuse the same exchange (one shuffle for
-    the whole price series chain instead of two).
+    the whole price series chain instead of two).  ``columns`` limits the
+    value columns carried (all by default), so the scan reads only those.
     """
-    src = raw.select(*CLEAN_BAR_COLUMNS, "ingested_at")
+    values = list(columns) if columns is not None else [*PRICE_COLUMNS, "volume"]
+    src = raw.select("symbol", "date", *values, "ingested_at")
     if cluster_by_symbol:
         src = src.repartition("symbol")
-    payload = F.struct(*[F.col(c) for c in [*PRICE_COLUMNS, "volume"]])
+    payload = F.struct(*[F.col(c) for c in values])
     latest = (src.groupBy("symbol", "date")
               .agg(F.max_by(payload, F.col("ingested_at")).alias("bar")))
     return latest.select(
         "symbol", "date",
-        *[nan_to_null(F.col(f"bar.{c}")).alias(c) for c in PRICE_COLUMNS],
-        F.col("bar.volume").alias("volume"),
+        *[(nan_to_null(F.col(f"bar.{c}")) if c in PRICE_COLUMNS else F.col(f"bar.{c}")).alias(c)
+          for c in values],
     )
 
 

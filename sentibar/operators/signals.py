@@ -33,7 +33,8 @@ def current_model_signals(signals: DataFrame) -> DataFrame:
 
 def signal_bars(current: DataFrame, clean: DataFrame) -> DataFrame:
     """Current signals inner-joined to clean bars on (symbol, date)."""
-    bars = clean.select("symbol", "date", "close", "high", "low")
+    bars = clean.select("symbol", "date", *[c for c in ("close", "high", "low")
+                                             if c in clean.columns])
     return current.select("symbol", "model", "date", "predicted_signal").join(
         bars, ["symbol", "date"], "inner")
 

@@ -18,8 +18,9 @@ from sentibar.sources import landed
 SCORER = "headline-v1"
 
 
-def clean_bars(spark: SparkSession, root: str, cluster_by_symbol: bool = False) -> DataFrame:
-    return bar_ops.clean_bars(landed.read_bars(spark, root), cluster_by_symbol)
+def clean_bars(spark: SparkSession, root: str, cluster_by_symbol: bool = False,
+               columns: tuple[str, ...] | None = None) -> DataFrame:
+    return bar_ops.clean_bars(landed.read_bars(spark, root), cluster_by_symbol, columns)
 
 
 def series(spark: SparkSession, root: str) -> DataFrame:
@@ -58,4 +59,5 @@ def current_signals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def signal_series(spark: SparkSession, root: str) -> DataFrame:
-    return sig_ops.signal_series(current_signals(spark, root), clean_bars(spark, root))
+    return sig_ops.signal_series(current_signals(spark, root),
+                                 clean_bars(spark, root, columns=("close",)))

@@ -36,19 +36,21 @@ def ingest_bars(spark: SparkSession, root: str) -> DataFrame:
 
 def bars_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Clean bars failing a price check, one row per failed check."""
-    return bar_ops.bar_quarantine(inputs.clean_bars(spark, root))
+    return bar_ops.bar_quarantine(
+        inputs.clean_bars(spark, root, columns=("close", "high", "low", "volume")))
 
 
 def latest_bar(spark: SparkSession, root: str) -> DataFrame:
-    return bar_ops.latest_bar(inputs.clean_bars(spark, root))
+    return bar_ops.latest_bar(inputs.clean_bars(spark, root, columns=("close", "volume")))
 
 
 def bar_direction(spark: SparkSession, root: str) -> DataFrame:
-    return bar_ops.bar_direction(inputs.clean_bars(spark, root))
+    return bar_ops.bar_direction(inputs.clean_bars(spark, root,
+                                                   columns=("close", "open", "volume")))
 
 
 def _clean_by_symbol(spark: SparkSession, root: str) -> DataFrame:
-    return inputs.clean_bars(spark, root, cluster_by_symbol=True)
+    return inputs.clean_bars(spark, root, cluster_by_symbol=True, columns=("close",))
 
 
 def forward_fill(spark: SparkSession, root: str) -> DataFrame:

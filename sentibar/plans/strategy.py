@@ -99,7 +99,8 @@ def backtest_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def signal_markers(spark: SparkSession, root: str) -> DataFrame:
-    joined = sig.signal_bars(inputs.current_signals(spark, root), inputs.clean_bars(spark, root))
+    joined = sig.signal_bars(inputs.current_signals(spark, root),
+                             inputs.clean_bars(spark, root, columns=("close", "high", "low")))
     return sig.signal_markers(joined)
 
 
@@ -122,7 +123,7 @@ def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
 
 
 def news_override_strategy(spark: SparkSession, root: str) -> DataFrame:
-    return sig.news_only_strategy(inputs.clean_bars(spark, root),
+    return sig.news_only_strategy(inputs.clean_bars(spark, root, columns=("close",)),
                                   inputs.daily_sentiment(spark, root))
 
 
