@@ -17,11 +17,18 @@ SWEEP_KEYS = ("symbol", "model", "strategy")
 MAX_STRATEGIES = 1000
 
 
-def current_model_signals(signals: DataFrame) -> DataFrame:
+def current_model_signals(signals: DataFrame, cluster_by_symbol: bool = False) -> DataFrame:
     """One row per (symbol, model, date): the latest-issued record (ties to the
     larger signal id), its signal as issued (NULL included), and how many
-    times the key was restated."""
+    times the key was restated.
+
+    ``cluster_by_symbol`` hash-partitions by symbol first, so joins with
+    clean bars and the per-series windows that follow need no further
+    shuffle (a symbol holds at most one signal per model and trading day).
+    """
     best = F.max(F.struct("issued_at", "signal_id", "predicted_signal"))
+    if cluster_by_symbol:
+        signals = signals.repartition("symbol")
     return (signals.groupBy("symbol", "model", "date")
             .agg(best.alias("b"), (F.count(F.lit(1)) - 1).alias("restatements"))
             .select("symbol", "model", "date",
@@ -97,7 +104,15 @@ def threshold_sweep(series: DataFrame, daily: DataFrame, grid: DataFrame) -> Dat
 
 
 def sweep_ledger(series: DataFrame, daily: DataFrame, grid: DataFrame) -> DataFrame:
-    scored = with_strategies(with_sentiment_score(series, daily), grid)
+    """Ledger of every (symbol, model) series under every grid strategy.
+
+    Rows are clustered by (symbol, model) once, before the strategy fan-out:
+    the short-series filter, the ledger windows over (symbol, model,
+    strategy) and the metrics aggregate all reuse that partitioning, so the
+    fanned-out rows are never shuffled.
+    """
+    scored = with_sentiment_score(series, daily).repartition(*SERIES_KEYS)
+    scored = with_strategies(long_enough(scored, SERIES_KEYS), grid)
     adjusted = override_signal("predicted_signal", "sentiment_score",
                                F.col("lower"), F.col("upper"))
     staged = (scored.withColumn("model_signal", F.col("predicted_signal"))

@@ -54,10 +54,18 @@ def daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return sent_ops.daily_sentiment(scored_news(spark, root))
 
 
-def current_signals(spark: SparkSession, root: str) -> DataFrame:
-    return sig_ops.current_model_signals(landed.read_model_signals(spark, root))
+def current_signals(spark: SparkSession, root: str, cluster_by_symbol: bool = False) -> DataFrame:
+    return sig_ops.current_model_signals(landed.read_model_signals(spark, root),
+                                         cluster_by_symbol)
+
+
+def signal_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Current signals with their day's close (series not yet length-checked)."""
+    return sig_ops.signal_bars(current_signals(spark, root),
+                               clean_bars(spark, root, columns=("close",)))
 
 
 def signal_series(spark: SparkSession, root: str) -> DataFrame:
+    """Backtestable signal series (at least two rows per symbol and model)."""
     return sig_ops.signal_series(current_signals(spark, root),
                                  clean_bars(spark, root, columns=("close",)))

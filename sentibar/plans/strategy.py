@@ -111,7 +111,7 @@ def sentiment_override(spark: SparkSession, root: str) -> DataFrame:
 
 def sweep(spark: SparkSession, root: str) -> DataFrame:
     grid = landed.read_override_grid(spark, root)
-    return sig.threshold_sweep(inputs.signal_series(spark, root),
+    return sig.threshold_sweep(inputs.signal_bars(spark, root),
                                inputs.daily_sentiment(spark, root), grid)
 
 
