@@ -3,12 +3,13 @@ evaluation against realised barrier labels."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentibar.operators import backtest as bt
 from sentibar.operators import evaluation as ev
 from sentibar.operators import signals as sig
+from sentibar.functions.signals import override_signal
 from sentibar.plans import inputs
 from sentibar.plans.storage import write_table
 from sentibar.session import run_folder
@@ -153,12 +154,28 @@ def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     return ev.confusion_matrix(pairs, ["model"])
 
 
-def classification_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per model, raw (``base``) and +-10 sentiment-overridden (``pm10``)
-    signals scored against realised barrier labels."""
+def classification_report(spark: SparkSession, root: str, lower: float = -10.0,
+                          upper: float = 10.0) -> DataFrame:
+    """Per model, raw (``base``) and sentiment-overridden (``pm10``) signals
+    scored against realised barrier labels.
+
+    Signals meet their bar, label and day score in one pass; the overridden
+    variant only counts rows of backtestable series (two or more bars per
+    symbol and model), as the override operates on those series.
+    """
     labels = _realised_labels(spark, root)
-    base = _label_pairs(inputs.current_signals(spark, root), labels, "predicted_signal")
-    over = _label_pairs(sentiment_override(spark, root), labels, "adjusted_signal")
-    pairs = (base.withColumn("variant", F.lit("base"))
-             .unionByName(over.withColumn("variant", F.lit("pm10"))))
+    signals = inputs.current_signals(spark, root).select("symbol", "model", "date",
+                                                         "predicted_signal")
+    on_bars = sig.with_sentiment_score(signals.join(labels, ["symbol", "date"], "inner"),
+                                       inputs.daily_sentiment(spark, root))
+    on_bars = on_bars.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("symbol",
+                                                                                  "model")))
+    adjusted = override_signal("predicted_signal", "sentiment_score", lower, upper)
+    variants = F.array(
+        F.struct(F.lit("base").alias("variant"), F.col("predicted_signal").alias("prediction")),
+        F.struct(F.lit("pm10").alias("variant"), F.when(F.col("_n") >= 2, adjusted).alias("prediction")))
+    pairs = (on_bars.select("model", F.col("label").alias("truth"),
+                            F.explode(variants).alias("v"))
+             .select("model", "truth", "v.variant", "v.prediction")
+             .where(F.col("prediction").isNotNull() & F.col("truth").isNotNull()))
     return ev.classification_report(pairs, ["model", "variant"])
