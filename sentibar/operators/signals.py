@@ -185,3 +185,36 @@ def news_only_strategy(clean: DataFrame, daily: DataFrame, lower: float = -10.0,
     series = long_enough(scored.withColumn("predicted_signal", signal), ("symbol",))
     ledger = backtest_ledger(series, ("symbol",))
     return backtest_metrics(ledger, ("symbol",)).select("symbol", *METRIC_COLUMNS)
+
+
+def sentiment_return_correlation(clean: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per symbol: Pearson correlation of a news day's sentiment score with
+    the next trading day's close-to-close log return, over news days that are
+    trading days (NULL with fewer than two such days or no variation)."""
+    w = Window.partitionBy("symbol").orderBy("date")
+    nxt = F.lead("close", 1).over(w)
+    rets = clean.select("symbol", "date", F.when((F.col("close") > 0) & (nxt > 0),
+                                                 F.log(nxt / F.col("close"))).alias("next_return"))
+    days = daily.select("symbol", "date", "sentiment_score")
+    joined = rets.join(days, ["symbol", "date"], "inner").where(
+        F.col("next_return").isNotNull() & F.col("sentiment_score").isNotNull())
+    return joined.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("news_days"),
+        F.corr("sentiment_score", "next_return").alias("correlation"),
+        F.avg("next_return").alias("mean_next_return"))
+
+
+def strategy_turnover(ledger: DataFrame, periods: int = 252) -> DataFrame:
+    """Per (symbol, model, strategy): position changes, changes per year and
+    the cost drag (gross minus net final return)."""
+    agg = ledger.groupBy(*SWEEP_KEYS).agg(
+        F.sum("trades").cast("bigint").alias("position_changes"),
+        F.count(F.lit(1)).alias("days"),
+        F.max_by(F.struct("accum_strategy_returns", "accum_strategy_returns_tc"),
+                 F.col("date")).alias("_last"))
+    return agg.select(
+        *SWEEP_KEYS, "position_changes", "days",
+        (F.col("position_changes") * F.lit(float(periods)) / F.col("days"))
+        .alias("changes_per_year"),
+        (F.col("_last.accum_strategy_returns") - F.col("_last.accum_strategy_returns_tc"))
+        .alias("cost_drag"))

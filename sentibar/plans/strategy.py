@@ -179,3 +179,17 @@ def classification_report(spark: SparkSession, root: str, lower: float = -10.0,
              .select("model", "truth", "v.variant", "v.prediction")
              .where(F.col("prediction").isNotNull() & F.col("truth").isNotNull()))
     return ev.classification_report(pairs, ["model", "variant"])
+
+
+def sentiment_return_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol, how a news day's score relates to the next day's return."""
+    return sig.sentiment_return_correlation(inputs.clean_bars(spark, root, columns=("close",)),
+                                            inputs.daily_sentiment(spark, root))
+
+
+def strategy_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Position changes and cost drag of every series under every strategy."""
+    grid = landed.read_override_grid(spark, root)
+    ledger = sig.sweep_ledger(inputs.signal_bars(spark, root),
+                              inputs.daily_sentiment(spark, root), grid)
+    return sig.strategy_turnover(ledger)

@@ -155,3 +155,36 @@ def test_sweep_follows_a_direct_backtest(spark, odd):
             assert row["changed"] == changed
             checked += 1
     assert checked == len(got)
+
+
+def test_sentiment_return_correlation_follows_its_definition(spark, odd):
+    from sentibar.plans import news
+    clean = clean_frame(odd)
+    daily = news.daily_sentiment(spark, odd).toPandas()[["symbol", "date", "sentiment_score"]]
+    got = strategy.sentiment_return_correlation(spark, odd).toPandas().set_index("symbol")
+    for sym, part in clean.groupby("symbol"):
+        close = part["close"].tolist()
+        nxt = close[1:] + [None]
+        rets = {d: (math.log(b / a) if a is not None and b is not None and not pd.isna(a)
+                    and not pd.isna(b) and a > 0 and b > 0 else None)
+                for d, a, b in zip(part["date"], close, nxt)}
+        pairs = [(s, rets[d]) for d, s in zip(daily.loc[daily.symbol == sym, "date"],
+                                               daily.loc[daily.symbol == sym, "sentiment_score"])
+                 if d in rets and rets[d] is not None]
+        if not pairs:
+            assert sym not in got.index
+            continue
+        assert got.loc[sym, "news_days"] == len(pairs)
+        x, y = np.array(pairs).T
+        if len(pairs) > 1 and x.std() > 0 and y.std() > 0:
+            assert got.loc[sym, "correlation"] == pytest.approx(np.corrcoef(x, y)[0, 1], rel=1e-9)
+
+
+def test_strategy_turnover_matches_the_sweep(spark, odd):
+    turnover = strategy.strategy_turnover(spark, odd).toPandas().set_index(
+        ["symbol", "model", "strategy"])
+    sweep = strategy.sweep(spark, odd).toPandas().set_index(["symbol", "model", "strategy"])
+    assert set(turnover.index) == set(sweep.index)
+    drag = sweep["final_return"] - sweep["final_return_tc"]
+    np.testing.assert_allclose(turnover.loc[sweep.index, "cost_drag"], drag, rtol=1e-9, atol=1e-12)
+    assert (turnover["position_changes"] >= 1).all()
