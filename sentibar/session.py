@@ -21,8 +21,10 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Keep map-side partial aggregation for the skewed news symbols.
-    "spark.sql.aggregate.partialAggregate.enabled": "true",
+    # Streaming state (current articles, bars, signals) is never expired, so
+    # keep it in RocksDB on local disk instead of the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -6,7 +6,9 @@ aggregation).  ``ChangeLog.write`` stores those rows under
 ``<log>/batch=<id>``, replacing that batch's folder, so a micro-batch that
 is replayed after a failure rewrites exactly the same files.  The current
 table is the newest row per key across batches, with tombstones
-(``_deleted``) removing keys.
+(``_deleted``) removing keys.  ``compact`` writes the current table as a
+snapshot; reads start from the newest snapshot and apply only the batches
+after it, so read cost follows the table size, not the log length.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 from sentibar.plans import storage
 
 DELETED = "_deleted"
+# Batches between snapshots of a change log.
+COMPACT_EVERY = 50
 
 
 class ChangeLog:
@@ -27,14 +31,20 @@ class ChangeLog:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self.spark, self.path, self.keys = spark, path.rstrip("/"), list(keys)
 
-    def batches(self) -> list[int]:
+    def _complete(self, prefix: str) -> list[int]:
         out = []
         for name in storage.list_children(self.spark, self.path):
-            if name.startswith("batch=") and storage.is_complete(self.spark,
-                                                                 f"{self.path}/{name}"):
+            if name.startswith(prefix) and storage.is_complete(self.spark,
+                                                               f"{self.path}/{name}"):
                 out.append(int(name.split("=", 1)[1]))
         return sorted(out)
 
+    def batches(self) -> list[int]:
+        return self._complete("batch=")
+
+    def snapshots(self) -> list[int]:
+        return self._complete("snapshot=")
+
     def write(self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
         """Record new current values (and optional deleted keys) for a batch."""
         out = rows.withColumn(DELETED, F.lit(False))
@@ -44,11 +54,22 @@ class ChangeLog:
         out.write.mode("overwrite").parquet(f"{self.path}/batch={int(batch_id)}")
 
     def _log(self, upto: int | None = None) -> DataFrame | None:
-        ids = [b for b in self.batches() if upto is None or b <= upto]
-        if not ids:
+        snaps = [b for b in self.snapshots() if upto is None or b <= upto]
+        base = snaps[-1] if snaps else None
+        ids = [b for b in self.batches()
+               if (upto is None or b <= upto) and (base is None or b > base)]
+        parts = []
+        if base is not None:
+            parts.append(self.spark.read.parquet(f"{self.path}/snapshot={base}")
+                         .withColumn("batch", F.lit(base)))
+        if ids:
+            parts.append(self.spark.read.option("basePath", self.path).parquet(
+                *[f"{self.path}/batch={b}" for b in ids]))
+        if not parts:
             return None
-        log = self.spark.read.option("basePath", self.path).parquet(
-            *[f"{self.path}/batch={b}" for b in ids])
+        log = parts[0]
+        for p in parts[1:]:
+            log = log.unionByName(p, allowMissingColumns=True)
         return log
 
     def current(self, upto: int | None = None) -> DataFrame | None:
@@ -62,3 +83,15 @@ class ChangeLog:
                   .agg(F.max_by(F.struct(*payload), F.col("batch")).alias("r")))
         out = latest.select(*self.keys, *[F.col(f"r.{c}").alias(c) for c in payload])
         return out.where(~F.col(DELETED)).drop(DELETED)
+
+    def compact(self, upto: int) -> None:
+        """Write the current table through batch ``upto`` as a snapshot."""
+        current = self.current(upto)
+        if current is not None:
+            (current.withColumn(DELETED, F.lit(False)).write.mode("overwrite")
+             .parquet(f"{self.path}/snapshot={int(upto)}"))
+
+    def maybe_compact(self, batch_id: int, every: int = COMPACT_EVERY) -> None:
+        """Snapshot every ``every`` batches, so reads never apply more."""
+        if batch_id > 0 and batch_id % every == 0:
+            self.compact(batch_id)

@@ -88,6 +88,7 @@ def news_feed_job(spark: SparkSession, feed_folder: str, table: str, checkpoint:
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         log.write(_article_rows(batch), batch_id)
+        log.maybe_compact(batch_id)
 
     return _start(current_feed_articles(feed), sink, checkpoint, available_now, "news_feed")
 
@@ -121,6 +122,7 @@ def bars_job(spark: SparkSession, bars_folder: str, table: str, checkpoint: str,
                             *[nan_to_null(F.col(f"v.{c}")).alias(c) for c in PRICE_COLUMNS],
                             F.col("v.volume").alias("volume"))
         log.write(rows, batch_id)
+        log.maybe_compact(batch_id)
 
     return _start(current_bars(bars), sink, checkpoint, available_now, "bars")
 
@@ -156,6 +158,8 @@ def _revise_days(spark: SparkSession, articles: ChangeLog, days: ChangeLog,
                                                             inputs.SCORER))
     gone = affected.join(revised.select(*DAY_KEYS), DAY_KEYS, "left_anti")
     days.write(revised, batch_id, deleted=gone)
+    articles.maybe_compact(batch_id)
+    days.maybe_compact(batch_id)
     return affected
 
 
@@ -233,14 +237,19 @@ def live_override_jobs(spark: SparkSession, signals_folder: str, feed_folder: st
     def on_signals(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*SIGNAL_KEYS, F.col("v.predicted_signal").alias("predicted_signal"))
         signals_log.write(rows, batch_id)
-        adjusted_log.write(adjusted_signals(rows, days_log.current()), next_seq())
+        signals_log.maybe_compact(batch_id)
+        seq = next_seq()
+        adjusted_log.write(adjusted_signals(rows, days_log.current()), seq)
+        adjusted_log.maybe_compact(seq)
 
     def on_days(days: DataFrame, batch_id: int) -> None:
         current = signals_log.current()
         if current is None:
             return
         touched = current.join(days, DAY_KEYS, "left_semi")
-        adjusted_log.write(adjusted_signals(touched, days_log.current()), next_seq())
+        seq = next_seq()
+        adjusted_log.write(adjusted_signals(touched, days_log.current()), seq)
+        adjusted_log.maybe_compact(seq)
 
     sig_stream = read_stream(spark, signals_folder, schemas.MODEL_SIGNALS, signals_pattern)
     q1 = _start(current_signals_stream(sig_stream), on_signals, f"{out}/checkpoint_signals",

@@ -156,3 +156,18 @@ def test_daily_refresh_resumes_after_a_stop(spark, odd, monkeypatch):
     same(resumed, expected, ["symbol", "model", "strategy"])
     again = refresh.daily_refresh(spark, odd, run_id="resume-test")
     assert again.count() == expected.count()
+
+
+def test_change_log_snapshots_do_not_change_results(spark, scratch):
+    log = ChangeLog(spark, f"{scratch}/log", ["k"])
+    schema = "k string, v int"
+    log.write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    log.write(spark.createDataFrame([("a", 2)], schema), 1)
+    log.write(spark.createDataFrame([("c", 1)], schema), 2,
+              deleted=spark.createDataFrame([("b",)], "k string"))
+    before = sorted(map(tuple, log.current().collect()))
+    log.compact(2)
+    assert sorted(map(tuple, log.current().collect())) == before == [("a", 2), ("c", 1)]
+    log.write(spark.createDataFrame([("c", 5), ("b", 7)], schema), 3)
+    assert sorted(map(tuple, log.current().collect())) == [("a", 2), ("b", 7), ("c", 5)]
+    assert sorted(map(tuple, log.current(upto=1).collect())) == [("a", 2), ("b", 1)]
