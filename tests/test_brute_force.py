@@ -188,3 +188,19 @@ def test_strategy_turnover_matches_the_sweep(spark, odd):
     drag = sweep["final_return"] - sweep["final_return_tc"]
     np.testing.assert_allclose(turnover.loc[sweep.index, "cost_drag"], drag, rtol=1e-9, atol=1e-12)
     assert (turnover["position_changes"] >= 1).all()
+
+
+def test_score_quantiles_are_within_the_rank_allowance(spark, medium):
+    from sentibar.plans import news
+    daily = news.daily_sentiment(spark, medium).toPandas()
+    got = news.sentiment_score_quantiles(spark, medium).toPandas().set_index("symbol")
+    for sym, part in daily.groupby("symbol"):
+        scores = np.sort(part["sentiment_score"].to_numpy())
+        days = len(scores)
+        assert got.loc[sym, "days"] == days
+        slack = max(1.0, 0.01 * days)
+        for q, col in [(0.05, "q05"), (0.25, "q25"), (0.5, "q50"), (0.75, "q75"), (0.95, "q95")]:
+            value = got.loc[sym, col]
+            ranks = np.nonzero(scores == value)[0] + 1
+            target = math.ceil(q * days)
+            assert len(ranks) and np.min(np.abs(ranks - target)) <= slack, (sym, col)
