@@ -169,3 +169,14 @@ def news_duplicate_audit(deliveries: DataFrame) -> DataFrame:
                     (F.col("deliveries") - F.col("articles")).cast("bigint").alias("repeated"),
                     F.col("page_repeats").cast("bigint").alias("page_repeats"),
                     "feed_only", "page_only"))
+
+
+def news_in_scope(articles: DataFrame, symbols: list[str] | None, since_epoch: int,
+                  until_epoch: int, published: str = "published_at") -> DataFrame:
+    """Articles of the given symbols (all when None) published between two
+    epoch seconds, both ends inclusive - the scope a backfill asks for."""
+    inside = F.col(published).between(F.timestamp_seconds(F.lit(since_epoch)),
+                                      F.timestamp_seconds(F.lit(until_epoch)))
+    if symbols is not None:
+        inside = inside & F.col("symbol").isin([s.strip().upper() for s in symbols])
+    return articles.where(inside)

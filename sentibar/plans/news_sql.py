@@ -1,5 +1,6 @@
-"""Reference SQL (DuckDB dialect) for the news and sentiment jobs, over the
-landed tables registered as views under their names."""
+"""SQL statements (DuckDB dialect) of the expected results of the news and sentiment jobs,
+over the landed tables registered as views under their names.  Tests compare
+the Spark jobs with them."""
 
 # Every page element and feed record as a delivery.
 DELIVERIES_SQL = """

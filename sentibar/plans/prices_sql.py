@@ -1,5 +1,6 @@
-"""Reference SQL (DuckDB dialect) for the price jobs, over the landed tables
-registered as views under their names.  Tests compare the Spark jobs with it."""
+"""SQL statements (DuckDB dialect) of the expected results of the price jobs,
+over the landed tables registered as views under their names.  Tests compare
+the Spark jobs with them."""
 
 # Clean bars: latest delivery per (symbol, date), NaN prices as NULL.
 CLEAN_BARS_SQL = """

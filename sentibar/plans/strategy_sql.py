@@ -1,5 +1,6 @@
-"""Reference SQL (DuckDB dialect) for the signal and backtest jobs, over the
-landed tables registered as views under their names."""
+"""SQL statements (DuckDB dialect) of the expected results of the signal and backtest jobs,
+over the landed tables registered as views under their names.  Tests compare
+the Spark jobs with them."""
 
 from sentibar.plans.prices_sql import CLEAN_BARS_SQL
 

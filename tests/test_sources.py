@@ -11,7 +11,7 @@ from sentibar.sources import landed
 
 
 def test_vendor_csv_bars_land_as_clean_bars(spark, scratch):
-    folder = os.path.join(scratch, "bars", "symbol=INTC")
+    folder = os.path.join(scratch, "bars", "symbol=QRTZ")
     os.makedirs(folder)
     # Made-up prices for the test, with a missing close and a bad date.
     with open(os.path.join(folder, "history.csv"), "w") as f:
@@ -21,12 +21,12 @@ def test_vendor_csv_bars_land_as_clean_bars(spark, scratch):
         f.write("not-a-date,1,1,1,1,1,1\n")
     bars = landed.read_vendor_bars_csv(spark, os.path.join(scratch, "bars"))
     rows = clean_bars(bars.where("date is not null")).orderBy("date").collect()
-    assert [r.symbol for r in rows] == ["INTC", "INTC"]
+    assert [r.symbol for r in rows] == ["QRTZ", "QRTZ"]
     assert rows[0].close == 48.0 and rows[1].close is None and rows[1].volume == 900
 
 
 def test_json_pages_flatten_with_symbol_from_folder(spark, scratch):
-    folder = os.path.join(scratch, "pages", "symbol=intc")
+    folder = os.path.join(scratch, "pages", "symbol=qrtz")
     os.makedirs(folder)
     # Made-up articles for the test; the second repeats the first.
     article = {"id": "1", "type": "news",
@@ -40,4 +40,4 @@ def test_json_pages_flatten_with_symbol_from_folder(spark, scratch):
     pages = landed.read_news_pages_json(spark, os.path.join(scratch, "pages"))
     flat = flatten_news_pages(pages).orderBy("page_id", "position").collect()
     assert [(r.page_id, r.position, r.symbol, r.title) for r in flat] == [
-        (7, 1, "INTC", 'Chips, "quoted"'), (7, 2, "INTC", 'Chips, "quoted"')]
+        (7, 1, "QRTZ", 'Chips, "quoted"'), (7, 2, "QRTZ", 'Chips, "quoted"')]
