@@ -160,7 +160,11 @@ def model_strategy_leaderboard(sweep: DataFrame) -> DataFrame:
         F.avg(F.when(F.col("outperformance") > 0, F.lit(1.0)).otherwise(F.lit(0.0)))
         .alias("beat_share"),
         F.sum("changed").cast("bigint").alias("total_changed"))
-    w = Window.partitionBy("model").orderBy(F.desc("mean_final_return_tc"), F.asc("strategy"))
+    # Means of equal returns summed in a different order can differ in the
+    # last bits; rank on 12 decimals so such strategies tie and fall back to
+    # the name order.
+    key = F.round(F.col("mean_final_return_tc"), 12)
+    w = Window.partitionBy("model").orderBy(key.desc(), F.asc("strategy"))
     return agg.withColumn("rank", F.row_number().over(w).cast("int"))
 
 

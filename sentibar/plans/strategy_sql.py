@@ -2,6 +2,7 @@
 over the landed tables registered as views under their names.  Tests compare
 the Spark jobs with them."""
 
+from sentibar.plans.news_sql import DAILY_SENTIMENT_SQL
 from sentibar.plans.prices_sql import CLEAN_BARS_SQL
 
 CURRENT_SIGNALS_SQL = """
@@ -92,3 +93,189 @@ SELECT symbol, model,
   final_return_tc - buy_hold_return AS outperformance
 FROM a
 """
+
+
+def _from_ledger(columns: str) -> str:
+    return f"WITH l AS ({LEDGER_SQL})\nSELECT symbol, model, date, {columns} FROM l"
+
+
+FORWARD_LOG_RETURN_SQL = _from_ledger("close, returns")
+STRATEGY_RETURNS_SQL = _from_ledger("predicted_signal, strategy_returns")
+TRADE_FLAGS_SQL = _from_ledger("trades")
+EQUITY_CURVES_SQL = _from_ledger(
+    "cum_returns, cum_strategy_returns, accum_buy_and_hold, accum_strategy_returns")
+NET_EQUITY_CURVE_SQL = _from_ledger("strategy_returns_tc, accum_strategy_returns_tc")
+DRAWDOWN_SQL = _from_ledger("drawdown")
+
+
+def _from_metrics(columns: str) -> str:
+    return f"WITH m AS ({METRICS_SQL})\nSELECT symbol, model, {columns} FROM m"
+
+
+WIN_LOSS_STATS_SQL = _from_metrics(
+    "winning_trades, losing_trades, total_trades, win_loss_ratio, win_rate")
+SHARPE_RATIO_SQL = _from_metrics("sharpe_ratio")
+BENCHMARK_OUTPERFORMANCE_SQL = _from_metrics("buy_hold_return, outperformance")
+
+MAX_DRAWDOWN_SQL = f"""
+WITH l AS ({LEDGER_SQL})
+SELECT symbol, model, min(drawdown) AS max_drawdown,
+       min(date) FILTER (WHERE drawdown <= m + 1e-12 * abs(m)) AS trough_date
+FROM (SELECT *, min(drawdown) OVER (PARTITION BY symbol, model) AS m FROM l)
+GROUP BY symbol, model
+"""
+
+FINAL_RETURNS_SQL = f"""
+WITH l AS ({LEDGER_SQL})
+SELECT symbol, model, count(*)::BIGINT AS days,
+       arg_max(accum_strategy_returns, date) - 1 AS final_return,
+       arg_max(accum_strategy_returns_tc, date) - 1 AS final_return_tc
+FROM l GROUP BY symbol, model
+"""
+
+
+SENTIMENT_OVERRIDE_SQL = f"""
+WITH sb AS ({SIGNAL_BARS_SQL}),
+series AS (
+  SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY symbol, model) AS n FROM sb) WHERE n >= 2),
+daily AS ({DAILY_SENTIMENT_SQL}),
+s AS (
+  SELECT series.symbol, series.model, series.date, series.predicted_signal,
+         coalesce(daily.sentiment_score, 0.0) AS sentiment_score
+  FROM series LEFT JOIN daily ON daily.symbol = series.symbol AND daily.date = series.date),
+a AS (
+  SELECT *, CASE WHEN sentiment_score < -10 THEN -1 WHEN sentiment_score > 10 THEN 1
+                 ELSE predicted_signal END AS adjusted_signal
+  FROM s)
+SELECT symbol, model, date, predicted_signal, sentiment_score, adjusted_signal,
+       adjusted_signal IS DISTINCT FROM predicted_signal AS changed
+FROM a
+"""
+
+
+def _backtest_sql(series: str, keys: str) -> str:
+    """Ledger and metrics over ``series`` (columns: keys, date, close, signal)."""
+    return f"""
+WITH series AS ({series}),
+r AS (
+  SELECT *,
+    coalesce(CASE WHEN close > 0 AND lead(close) OVER w > 0
+                  THEN ln(lead(close) OVER w / close) END, 0.0) AS returns,
+    CASE WHEN row_number() OVER w = 1 THEN 1
+         WHEN signal IS NOT DISTINCT FROM lag(signal) OVER w THEN 0 ELSE 1 END AS trades
+  FROM series WINDOW w AS (PARTITION BY {keys} ORDER BY date)),
+s AS (SELECT *, coalesce(signal * returns, 0.0) AS strategy_returns FROM r),
+c AS (
+  SELECT *,
+    exp(sum(strategy_returns) OVER run) AS eq,
+    exp(sum(strategy_returns - trades * 0.001) OVER run) AS eq_tc,
+    exp(sum(returns) OVER run) AS bh
+  FROM s WINDOW run AS (PARTITION BY {keys} ORDER BY date
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+d AS (
+  SELECT *, eq / max(eq) OVER (PARTITION BY {keys} ORDER BY date
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS dd
+  FROM c)
+SELECT {keys},
+  CASE WHEN count_if(strategy_returns < 0) > 0
+       THEN count_if(strategy_returns > 0) / count_if(strategy_returns < 0)
+       ELSE 'Infinity'::DOUBLE END AS win_loss_ratio,
+  CASE WHEN stddev_samp(strategy_returns - (pow(1.02, 1.0 / 252) - 1)) <> 0
+       THEN sqrt(252) * avg(strategy_returns - (pow(1.02, 1.0 / 252) - 1))
+            / stddev_samp(strategy_returns - (pow(1.02, 1.0 / 252) - 1)) END AS sharpe_ratio,
+  min(dd) AS max_drawdown,
+  (count_if(strategy_returns > 0) + count_if(strategy_returns < 0))::BIGINT AS total_trades,
+  count_if(strategy_returns > 0)::BIGINT AS winning_trades,
+  count_if(strategy_returns < 0)::BIGINT AS losing_trades,
+  CASE WHEN count_if(strategy_returns > 0) + count_if(strategy_returns < 0) > 0
+       THEN count_if(strategy_returns > 0)
+            / (count_if(strategy_returns > 0) + count_if(strategy_returns < 0))
+       ELSE 0.0 END AS win_rate,
+  arg_max(eq, date) - 1 AS final_return,
+  arg_max(eq_tc, date) - 1 AS final_return_tc,
+  arg_max(bh, date) - 1 AS buy_hold_return,
+  arg_max(eq_tc, date) - arg_max(bh, date) AS outperformance,
+  count_if(changed)::BIGINT AS changed
+FROM d GROUP BY {keys}
+"""
+
+
+_SWEEP_SERIES = f"""
+WITH sb AS ({SIGNAL_BARS_SQL}),
+series AS (
+  SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY symbol, model) AS n FROM sb) WHERE n >= 2),
+daily AS ({DAILY_SENTIMENT_SQL}),
+s AS (
+  SELECT series.*, coalesce(daily.sentiment_score, 0.0) AS score
+  FROM series LEFT JOIN daily ON daily.symbol = series.symbol AND daily.date = series.date)
+SELECT s.symbol, s.model, g.strategy, s.date, s.close,
+  CASE WHEN g.lower IS NOT NULL AND s.score < g.lower THEN -1
+       WHEN g.upper IS NOT NULL AND s.score > g.upper THEN 1
+       ELSE s.predicted_signal END AS signal,
+  (CASE WHEN g.lower IS NOT NULL AND s.score < g.lower THEN -1
+        WHEN g.upper IS NOT NULL AND s.score > g.upper THEN 1
+        ELSE s.predicted_signal END) IS DISTINCT FROM s.predicted_signal AS changed
+FROM s CROSS JOIN override_grid g
+"""
+
+THRESHOLD_SWEEP_SQL = f"""
+WITH m AS ({_backtest_sql(_SWEEP_SERIES, "symbol, model, strategy")})
+SELECT symbol, model, strategy, changed, win_loss_ratio, sharpe_ratio, max_drawdown,
+       total_trades, winning_trades, losing_trades, win_rate, final_return, final_return_tc,
+       buy_hold_return, outperformance
+FROM m
+"""
+
+BEST_STRATEGY_SQL = f"""
+WITH m AS ({THRESHOLD_SWEEP_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY symbol, model
+                                   ORDER BY final_return_tc DESC, strategy ASC) AS rn FROM m)
+SELECT b.symbol, b.model, b.strategy AS best_strategy, b.final_return_tc AS best_final_return_tc,
+       base.final_return_tc AS base_final_return_tc,
+       b.final_return_tc - base.final_return_tc AS improvement
+FROM r b LEFT JOIN m base
+  ON base.symbol = b.symbol AND base.model = b.model AND base.strategy = 'base'
+WHERE b.rn = 1
+"""
+
+LEADERBOARD_SQL = f"""
+WITH m AS ({THRESHOLD_SWEEP_SQL}),
+a AS (
+  SELECT model, strategy, count(*)::BIGINT AS symbols,
+         avg(final_return_tc) AS mean_final_return_tc, avg(sharpe_ratio) AS mean_sharpe,
+         avg(CASE WHEN outperformance > 0 THEN 1.0 ELSE 0.0 END) AS beat_share,
+         sum(changed)::BIGINT AS total_changed
+  FROM m GROUP BY model, strategy)
+SELECT *, (row_number() OVER (PARTITION BY model
+                              ORDER BY round(mean_final_return_tc, 12) DESC,
+                                       strategy ASC))::INTEGER AS rank
+FROM a
+"""
+
+_NEWS_ONLY_SERIES = f"""
+WITH clean AS ({CLEAN_BARS_SQL}),
+daily AS ({DAILY_SENTIMENT_SQL}),
+bounds AS (
+  SELECT p.symbol, greatest(p.lo, n.lo) AS lo, least(p.hi, n.hi) AS hi
+  FROM (SELECT symbol, min(date) AS lo, max(date) AS hi FROM clean GROUP BY symbol) p
+  JOIN (SELECT symbol, min(date) AS lo, max(date) AS hi FROM daily GROUP BY symbol) n
+    ON n.symbol = p.symbol),
+bars AS (
+  SELECT c.symbol, c.date, c.close FROM clean c JOIN bounds b ON b.symbol = c.symbol
+  WHERE b.lo <= b.hi AND c.date BETWEEN b.lo AND b.hi),
+s AS (
+  SELECT bars.*, coalesce(daily.sentiment_score, 0.0) AS score
+  FROM bars LEFT JOIN daily ON daily.symbol = bars.symbol AND daily.date = bars.date)
+SELECT * FROM (
+  SELECT symbol, date, close,
+    CASE WHEN score < -10 THEN -1 WHEN score > 10 THEN 1 ELSE 0 END AS signal,
+    false AS changed, count(*) OVER (PARTITION BY symbol) AS n
+  FROM s) WHERE n >= 2
+"""
+
+NEWS_OVERRIDE_STRATEGY_SQL = f"""
+WITH m AS ({_backtest_sql(_NEWS_ONLY_SERIES, "symbol")})
+SELECT symbol, win_loss_ratio, sharpe_ratio, max_drawdown, total_trades, winning_trades,
+       losing_trades, win_rate, final_return, final_return_tc, buy_hold_return, outperformance
+FROM m
+"""
