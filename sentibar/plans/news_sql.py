@@ -58,8 +58,10 @@ FROM t
 WHERE published_at BETWEEN to_timestamp(since_epoch) AND to_timestamp(until_epoch)
 """
 
-CURRENT_NEWS_SQL = f"""
-WITH d AS ({DELIVERIES_SQL}),
+def current_news_sql(deliveries: str) -> str:
+    """Latest delivery per (symbol, article) over a deliveries query."""
+    return f"""
+WITH d AS ({deliveries}),
 ranked AS (
   SELECT *,
     row_number() OVER (PARTITION BY symbol, article_id
@@ -71,6 +73,18 @@ SELECT symbol, article_id, publish_text, {written_date_sql('publish_text')} AS p
 FROM ranked WHERE rn = 1
 """
 
+
+CURRENT_NEWS_SQL = current_news_sql(DELIVERIES_SQL)
+
+# Feed records alone as deliveries.
+FEED_DELIVERIES_SQL = """
+SELECT 'feed' AS source, feed_offset AS record_id, 1 AS position,
+       upper(trim(symbol)) AS symbol, id AS article_id, type AS item_type,
+       attributes.publishOn AS publish_text, attributes.title AS title,
+       attributes.commentCount AS comment_count, received_at AS delivered_at
+FROM news_feed
+"""
+
 NEWS_DUPLICATE_AUDIT_SQL = f"""
 WITH d AS ({DELIVERIES_SQL}),
 per AS (
@@ -110,9 +124,10 @@ SELECT article_id, model, positive, negative, neutral,
 FROM p
 """
 
-# Per (symbol, publish day) aggregates of current articles scored by headline-v1.
-DAILY_AGGREGATES_SQL = f"""
-WITH cur AS ({CURRENT_NEWS_SQL}),
+def daily_aggregates_sql(current: str) -> str:
+    """Per (symbol, publish day) aggregates of current articles scored by headline-v1."""
+    return f"""
+WITH cur AS ({current}),
 probs AS ({HEADLINE_PROBABILITIES_SQL}),
 scored AS (
   SELECT c.symbol, c.publish_date AS date, c.comment_count, p.positive, p.negative,
@@ -127,14 +142,18 @@ SELECT symbol, date, count(*)::BIGINT AS article_count,
 FROM scored GROUP BY symbol, date
 """
 
+
+DAILY_AGGREGATES_SQL = daily_aggregates_sql(CURRENT_NEWS_SQL)
+
 DAILY_NEWS_TOTALS_SQL = f"""
 WITH a AS ({DAILY_AGGREGATES_SQL})
 SELECT symbol, date, article_count, sum_positive, sum_negative, sum_neutral, total_comments
 FROM a
 """
 
-_DAILY_FULL = f"""
-WITH a AS ({DAILY_AGGREGATES_SQL}),
+def daily_full_sql(aggregates: str) -> str:
+    return f"""
+WITH a AS ({aggregates}),
 p AS (
   SELECT *, sum_positive + sum_negative + sum_neutral AS total, greatest(nn, nu, np) AS top
   FROM a),
@@ -172,6 +191,9 @@ SELECT *,
 FROM s
 """
 
+
+_DAILY_FULL = daily_full_sql(DAILY_AGGREGATES_SQL)
+
 DAILY_PROBABILITIES_SQL = f"""
 WITH f AS ({_DAILY_FULL})
 SELECT symbol, date, prob_positive, prob_negative, prob_neutral FROM f
@@ -191,8 +213,9 @@ SELECT symbol, date, voted_label,
 FROM f
 """
 
-DAILY_SENTIMENT_SQL = f"""
-WITH f AS ({_DAILY_FULL})
+def daily_sentiment_sql(full: str) -> str:
+    return f"""
+WITH f AS ({full})
 SELECT symbol, date, prob_neutral, prob_positive, prob_negative, total_comments, voted_label,
   article_count,
   map_from_entries(list_filter(
@@ -201,3 +224,22 @@ SELECT symbol, date, prob_neutral, prob_positive, prob_negative, total_comments,
   majority_label, sentiment_score, sentiment_interpretation
 FROM f
 """
+
+
+DAILY_SENTIMENT_SQL = daily_sentiment_sql(_DAILY_FULL)
+
+# Daily sentiment of the current feed articles alone.
+FEED_DAILY_SENTIMENT_SQL = daily_sentiment_sql(daily_full_sql(daily_aggregates_sql(
+    current_news_sql(FEED_DELIVERIES_SQL))))
+
+STREAM_NEWS_FEED_SQL = f"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY upper(trim(symbol)), id
+                               ORDER BY received_at DESC, feed_offset DESC) AS rn
+  FROM news_feed)
+SELECT upper(trim(symbol)) AS symbol, id AS article_id, attributes.title AS title,
+       attributes.commentCount AS comment_count,
+       {written_date_sql('attributes.publishOn')} AS publish_date, received_at,
+       feed_offset AS last_offset
+FROM r WHERE rn = 1
+"""

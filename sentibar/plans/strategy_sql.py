@@ -2,8 +2,8 @@
 over the landed tables registered as views under their names.  Tests compare
 the Spark jobs with them."""
 
-from sentibar.plans.news_sql import DAILY_SENTIMENT_SQL
-from sentibar.plans.prices_sql import CLEAN_BARS_SQL
+from sentibar.plans.news_sql import DAILY_SENTIMENT_SQL, FEED_DAILY_SENTIMENT_SQL
+from sentibar.plans.prices_sql import CLEAN_BARS_SQL, SERIES_SQL
 
 CURRENT_SIGNALS_SQL = """
 WITH ranked AS (
@@ -279,3 +279,86 @@ SELECT symbol, win_loss_ratio, sharpe_ratio, max_drawdown, total_trades, winning
        losing_trades, win_rate, final_return, final_return_tc, buy_hold_return, outperformance
 FROM m
 """
+
+
+_LABEL_PAIRS = f"""
+WITH s AS ({SERIES_SQL}), cur AS ({CURRENT_SIGNALS_SQL})
+SELECT cur.model, s.label AS truth, cur.predicted_signal AS prediction
+FROM cur JOIN s ON s.symbol = cur.symbol AND s.date = cur.date
+WHERE s.label IS NOT NULL AND cur.predicted_signal IS NOT NULL
+"""
+
+CONFUSION_MATRIX_SQL = f"""
+WITH pairs AS ({_LABEL_PAIRS}),
+models AS (SELECT DISTINCT model FROM pairs),
+grid AS (SELECT model, t.c AS true_label, p.c AS predicted_signal
+         FROM models, (VALUES (-1), (0), (1)) t(c), (VALUES (-1), (0), (1)) p(c))
+SELECT g.model, g.true_label::INTEGER AS true_label,
+       g.predicted_signal::INTEGER AS predicted_signal,
+       count(pairs.model)::BIGINT AS count
+FROM grid g LEFT JOIN pairs ON pairs.model = g.model AND pairs.truth = g.true_label
+  AND pairs.prediction = g.predicted_signal
+GROUP BY g.model, g.true_label, g.predicted_signal
+"""
+
+_REPORT_PAIRS = f"""
+WITH s AS ({SERIES_SQL}), cur AS ({CURRENT_SIGNALS_SQL}), o AS ({SENTIMENT_OVERRIDE_SQL})
+SELECT cur.model, 'base' AS variant, s.label AS truth, cur.predicted_signal AS prediction
+FROM cur JOIN s ON s.symbol = cur.symbol AND s.date = cur.date
+WHERE s.label IS NOT NULL AND cur.predicted_signal IS NOT NULL
+UNION ALL
+SELECT o.model, 'pm10', s.label, o.adjusted_signal
+FROM o JOIN s ON s.symbol = o.symbol AND s.date = o.date
+WHERE s.label IS NOT NULL AND o.adjusted_signal IS NOT NULL
+"""
+
+CLASSIFICATION_REPORT_SQL = f"""
+WITH pairs AS ({_REPORT_PAIRS}),
+cls AS (SELECT * FROM (VALUES (-1), (0), (1)) t(c)),
+keys AS (SELECT model, variant, count(*) AS n,
+                count_if(truth = prediction) AS correct FROM pairs GROUP BY model, variant),
+per AS (
+  SELECT k.model, k.variant, cls.c, k.n,
+    count_if(p.truth = cls.c AND p.prediction = cls.c) AS tp,
+    count_if(p.prediction = cls.c) AS pred, count_if(p.truth = cls.c) AS tru
+  FROM keys k CROSS JOIN cls
+  LEFT JOIN pairs p ON p.model = k.model AND p.variant = k.variant
+  GROUP BY k.model, k.variant, cls.c, k.n),
+m AS (
+  SELECT *, CASE WHEN pred > 0 THEN tp / pred ELSE 0.0 END AS precision,
+            CASE WHEN tru > 0 THEN tp / tru ELSE 0.0 END AS recall
+  FROM per),
+f AS (
+  SELECT *, CASE WHEN precision + recall > 0
+                 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1
+  FROM m)
+SELECT model, variant, c::VARCHAR AS row_label, precision, recall, f1,
+       tru::BIGINT AS support FROM f
+UNION ALL
+SELECT model, variant, 'accuracy', NULL, NULL, correct / n, n::BIGINT FROM keys
+UNION ALL
+SELECT model, variant, 'macro avg', avg(precision), avg(recall), avg(f1), max(n)::BIGINT
+FROM f GROUP BY model, variant
+UNION ALL
+SELECT model, variant, 'weighted avg', sum(precision * tru) / max(n), sum(recall * tru) / max(n),
+       sum(f1 * tru) / max(n), max(n)::BIGINT
+FROM f GROUP BY model, variant
+"""
+
+LIVE_SIGNAL_OVERRIDE_SQL = f"""
+WITH cur AS ({CURRENT_SIGNALS_SQL}), d AS ({FEED_DAILY_SENTIMENT_SQL}),
+s AS (
+  SELECT cur.symbol, cur.model, cur.date, cur.predicted_signal,
+         coalesce(d.sentiment_score, 0.0) AS sentiment_score
+  FROM cur LEFT JOIN d ON d.symbol = cur.symbol AND d.date = cur.date)
+SELECT *, CASE WHEN sentiment_score < -10 THEN -1 WHEN sentiment_score > 10 THEN 1
+               ELSE predicted_signal END AS adjusted_signal
+FROM s
+"""
+
+DAILY_REFRESH_SQL = f"""
+WITH m AS ({THRESHOLD_SWEEP_SQL})
+SELECT symbol, model, strategy, final_return, final_return_tc, sharpe_ratio, max_drawdown,
+       total_trades
+FROM m
+"""
