@@ -95,3 +95,33 @@ SELECT symbol, date, close, label, existing_news, prob_positive, article_count,
        label_distribution, voted_label, sentiment_score, sentiment_interpretation, day_type
 FROM p
 """
+
+# The sixteen model inputs in model order, NULL as 0 and the news flag as 0/1.
+_INPUTS = ["adj_close", "close", "high", "low", "open", "volume", "sma_20", "sma_50", "ema_20",
+           "volatility_20", "rsi", "momentum_10", "existing_news", "total_comments",
+           "article_count", "sentiment_score"]
+_INPUT_VALUES = ", ".join(f"coalesce({c}::DOUBLE, 0.0)" for c in _INPUTS)
+
+FEATURE_MATRIX_SQL = f"""
+WITH p AS ({PANEL_SQL})
+SELECT symbol, date, label, list_value({_INPUT_VALUES}) AS features FROM p
+"""
+
+_SCALED = ", ".join(f"(x{k} - m{k}) / CASE WHEN s{k} = 0 THEN 1.0 ELSE s{k} END"
+                    for k in range(len(_INPUTS)))
+_STATS = ", ".join(f"avg(x{k}) AS m{k}, stddev_pop(x{k}) AS s{k}" for k in range(len(_INPUTS)))
+_COLUMNS = ", ".join(f"coalesce({c}::DOUBLE, 0.0) AS x{k}" for k, c in enumerate(_INPUTS))
+
+STANDARD_SCALE_SQL = f"""
+WITH p AS ({PANEL_SQL}),
+x AS (
+  SELECT symbol, date, label, {_COLUMNS},
+    CASE WHEN row_number() OVER (PARTITION BY symbol ORDER BY date)
+              > count(*) OVER (PARTITION BY symbol)
+                - ceil(0.3 * count(*) OVER (PARTITION BY symbol))
+         THEN 'test' ELSE 'train' END AS split
+  FROM p),
+st AS (SELECT symbol, {_STATS} FROM x WHERE split = 'train' GROUP BY symbol)
+SELECT x.symbol, x.date, x.split, x.label, list_value({_SCALED}) AS scaled
+FROM x JOIN st ON st.symbol = x.symbol
+"""

@@ -362,3 +362,40 @@ SELECT symbol, model, strategy, final_return, final_return_tc, sharpe_ratio, max
        total_trades
 FROM m
 """
+
+SENTIMENT_RETURN_CORRELATION_SQL = f"""
+WITH clean AS ({CLEAN_BARS_SQL}), d AS ({DAILY_SENTIMENT_SQL}),
+r AS (
+  SELECT symbol, date,
+    CASE WHEN close > 0 AND lead(close) OVER w > 0 THEN ln(lead(close) OVER w / close) END
+      AS next_return
+  FROM clean WINDOW w AS (PARTITION BY symbol ORDER BY date)),
+j AS (
+  SELECT r.symbol, r.next_return, d.sentiment_score FROM r
+  JOIN d ON d.symbol = r.symbol AND d.date = r.date
+  WHERE r.next_return IS NOT NULL AND d.sentiment_score IS NOT NULL)
+SELECT symbol, count(*)::BIGINT AS news_days, corr(sentiment_score, next_return) AS correlation,
+       avg(next_return) AS mean_next_return
+FROM j GROUP BY symbol
+"""
+
+STRATEGY_TURNOVER_SQL = f"""
+WITH series AS ({_SWEEP_SERIES}),
+r AS (
+  SELECT *,
+    coalesce(CASE WHEN close > 0 AND lead(close) OVER w > 0
+                  THEN ln(lead(close) OVER w / close) END, 0.0) AS returns,
+    CASE WHEN row_number() OVER w = 1 THEN 1
+         WHEN signal IS NOT DISTINCT FROM lag(signal) OVER w THEN 0 ELSE 1 END AS trades
+  FROM series WINDOW w AS (PARTITION BY symbol, model, strategy ORDER BY date)),
+c AS (
+  SELECT *,
+    exp(sum(coalesce(signal * returns, 0.0)) OVER run) AS eq,
+    exp(sum(coalesce(signal * returns, 0.0) - trades * 0.001) OVER run) AS eq_tc
+  FROM r WINDOW run AS (PARTITION BY symbol, model, strategy ORDER BY date
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT symbol, model, strategy, sum(trades)::BIGINT AS position_changes,
+       count(*)::BIGINT AS days, sum(trades) * 252.0 / count(*) AS changes_per_year,
+       arg_max(eq, date) - arg_max(eq_tc, date) AS cost_drag
+FROM c GROUP BY symbol, model, strategy
+"""

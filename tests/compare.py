@@ -87,7 +87,15 @@ def mismatches(spark_df, expected: pd.DataFrame, key: list[str], rel: float = 1e
                     x = x.tz_convert(None)
                 if y is not None and y.tzinfo is not None:
                     y = y.tz_convert(None)
-            if isinstance(x, float) and isinstance(y, (float, int)) and y is not None:
+            if hasattr(x, "__len__") and hasattr(y, "__len__") and not isinstance(x, (str, bytes)) \
+                    and not isinstance(x, (dict, tuple)):
+                xs, ys = list(x), list(y)
+                ok = len(xs) == len(ys) and all(
+                    (a is None and b is None) or (a is not None and b is not None
+                                                  and math.isclose(float(a), float(b),
+                                                                   rel_tol=rel, abs_tol=abs_tol))
+                    for a, b in zip(xs, ys))
+            elif isinstance(x, float) and isinstance(y, (float, int)) and y is not None:
                 if math.isinf(x) or math.isinf(float(y)):
                     ok = x == float(y)
                 else:
