@@ -126,3 +126,18 @@ def backtest_metrics(ledger: DataFrame, keys: Sequence[str],
         "outperformance": final_tc - buy_hold,
     })
     return out.drop("_mean_x", "_sd_x", "_trough", "_last")
+
+
+def rolling_sharpe(ledger: DataFrame, keys: Sequence[str], rows: int = 63,
+                   risk_free: float = RISK_FREE, periods: int = TRADING_DAYS) -> DataFrame:
+    """Annualised Sharpe ratio of gross strategy returns over each series'
+    last ``rows`` rows (NULL until the window is full or when returns do not
+    vary), to see when a strategy worked."""
+    daily_rf = (1.0 + risk_free) ** (1.0 / periods) - 1.0
+    frame = series_window(keys).rowsBetween(-(rows - 1), 0)
+    x = F.col("strategy_returns") - F.lit(daily_rf)
+    staged = ledger.withColumns({"_n": F.count(x).over(frame), "_m": F.avg(x).over(frame),
+                                 "_s": F.stddev_samp(x).over(frame)})
+    value = F.when((F.col("_n") == rows) & (F.col("_s") != 0),
+                   F.lit(math.sqrt(periods)) * F.col("_m") / F.col("_s"))
+    return staged.withColumn("rolling_sharpe", value).drop("_n", "_m", "_s")

@@ -193,3 +193,8 @@ def strategy_turnover(spark: SparkSession, root: str) -> DataFrame:
     ledger = sig.sweep_ledger(inputs.signal_bars(spark, root),
                               inputs.daily_sentiment(spark, root), grid)
     return sig.strategy_turnover(ledger)
+
+
+def rolling_sharpe(spark: SparkSession, root: str) -> DataFrame:
+    """63-row rolling Sharpe ratio of every (symbol, model) signal series."""
+    return bt.rolling_sharpe(ledger(spark, root), KEYS).select(*KEYS, "date", "rolling_sharpe")

@@ -399,3 +399,17 @@ SELECT symbol, model, strategy, sum(trades)::BIGINT AS position_changes,
        arg_max(eq, date) - arg_max(eq_tc, date) AS cost_drag
 FROM c GROUP BY symbol, model, strategy
 """
+
+ROLLING_SHARPE_SQL = f"""
+WITH l AS ({LEDGER_SQL}),
+w AS (
+  SELECT symbol, model, date,
+    count(*) OVER r AS n,
+    avg(strategy_returns - (pow(1.02, 1.0 / 252) - 1)) OVER r AS m,
+    stddev_samp(strategy_returns - (pow(1.02, 1.0 / 252) - 1)) OVER r AS s
+  FROM l WINDOW r AS (PARTITION BY symbol, model ORDER BY date
+                      ROWS BETWEEN 62 PRECEDING AND CURRENT ROW))
+SELECT symbol, model, date, CASE WHEN n = 63 AND s <> 0 THEN sqrt(252) * m / s END
+  AS rolling_sharpe
+FROM w
+"""
