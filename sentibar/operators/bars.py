@@ -9,8 +9,7 @@ from sentibar.functions.numeric import nan_to_null
 from sentibar.schemas import PRICE_COLUMNS
 
 
-def clean_bars(raw: DataFrame, cluster_by_symbol: bool = False,
-               columns: tuple[str, ...] | None = None) -> DataFrame:
+def clean_bars(raw: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """One clean bar per (symbol, date): the latest delivery wins.
 
     Rows equal in symbol, date and ``ingested_at`` are identical copies, so
@@ -18,15 +17,14 @@ def clean_bars(raw: DataFrame, cluster_by_symbol: bool = False,
     NULL; nothing is dropped or repaired.  The result does not depend on
     input order.
 
-    ``cluster_by_symbol`` hash-partitions by ``symbol`` before deduplicating,
-    so per-symbol windows that follow reuse the same exchange (one shuffle for
-    the whole price series chain instead of two).  ``columns`` limits the
-    value columns carried (all by default), so the scan reads only those.
+    The aggregate is partially applied before its shuffle, so repeated
+    deliveries collapse map-side even when one bar was delivered very many
+    times; per-symbol windows that follow shuffle only the deduplicated bars.
+    ``columns`` limits the value columns carried (all by default), so the
+    scan reads only those.
     """
     values = list(columns) if columns is not None else [*PRICE_COLUMNS, "volume"]
     src = raw.select("symbol", "date", *values, "ingested_at")
-    if cluster_by_symbol:
-        src = src.repartition("symbol")
     payload = F.struct(*[F.col(c) for c in values])
     latest = (src.groupBy("symbol", "date")
               .agg(F.max_by(payload, F.col("ingested_at")).alias("bar")))

@@ -17,18 +17,12 @@ SWEEP_KEYS = ("symbol", "model", "strategy")
 MAX_STRATEGIES = 1000
 
 
-def current_model_signals(signals: DataFrame, cluster_by_symbol: bool = False) -> DataFrame:
+def current_model_signals(signals: DataFrame) -> DataFrame:
     """One row per (symbol, model, date): the latest-issued record (ties to the
     larger signal id), its signal as issued (NULL included), and how many
-    times the key was restated.
-
-    ``cluster_by_symbol`` hash-partitions by symbol first, so joins with
-    clean bars and the per-series windows that follow need no further
-    shuffle (a symbol holds at most one signal per model and trading day).
-    """
+    times the key was restated.  Restatements and repeats collapse in a
+    partially applied aggregate."""
     best = F.max(F.struct("issued_at", "signal_id", "predicted_signal"))
-    if cluster_by_symbol:
-        signals = signals.repartition("symbol")
     return (signals.groupBy("symbol", "model", "date")
             .agg(best.alias("b"), (F.count(F.lit(1)) - 1).alias("restatements"))
             .select("symbol", "model", "date",

@@ -18,18 +18,18 @@ from sentibar.sources import landed
 SCORER = "headline-v1"
 
 
-def clean_bars(spark: SparkSession, root: str, cluster_by_symbol: bool = False,
+def clean_bars(spark: SparkSession, root: str,
                columns: tuple[str, ...] | None = None) -> DataFrame:
-    return bar_ops.clean_bars(landed.read_bars(spark, root), cluster_by_symbol, columns)
+    return bar_ops.clean_bars(landed.read_bars(spark, root), columns)
 
 
 def series(spark: SparkSession, root: str) -> DataFrame:
     """Clean bars with every per-symbol series column (no row dropped)."""
-    return price_series(clean_bars(spark, root, cluster_by_symbol=True))
+    return price_series(clean_bars(spark, root))
 
 
 def features(spark: SparkSession, root: str) -> DataFrame:
-    return price_features(clean_bars(spark, root, cluster_by_symbol=True))
+    return price_features(clean_bars(spark, root))
 
 
 def deliveries(spark: SparkSession, root: str) -> DataFrame:
@@ -54,9 +54,8 @@ def daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return sent_ops.daily_sentiment(scored_news(spark, root))
 
 
-def current_signals(spark: SparkSession, root: str, cluster_by_symbol: bool = False) -> DataFrame:
-    return sig_ops.current_model_signals(landed.read_model_signals(spark, root),
-                                         cluster_by_symbol)
+def current_signals(spark: SparkSession, root: str) -> DataFrame:
+    return sig_ops.current_model_signals(landed.read_model_signals(spark, root))
 
 
 def signal_bars(spark: SparkSession, root: str) -> DataFrame:

@@ -49,17 +49,17 @@ def bar_direction(spark: SparkSession, root: str) -> DataFrame:
                                                    columns=("close", "open", "volume")))
 
 
-def _clean_by_symbol(spark: SparkSession, root: str) -> DataFrame:
-    return inputs.clean_bars(spark, root, cluster_by_symbol=True, columns=("close",))
+def _clean_closes(spark: SparkSession, root: str) -> DataFrame:
+    return inputs.clean_bars(spark, root, columns=("close",))
 
 
 def forward_fill(spark: SparkSession, root: str) -> DataFrame:
-    return ser.forward_fill(_clean_by_symbol(spark, root)).select(
+    return ser.forward_fill(_clean_closes(spark, root)).select(
         "symbol", "date", "close", "close_filled")
 
 
 def _returns(spark: SparkSession, root: str) -> DataFrame:
-    return ser.pct_change(ser.forward_fill(_clean_by_symbol(spark, root)))
+    return ser.pct_change(ser.forward_fill(_clean_closes(spark, root)))
 
 
 def pct_change(spark: SparkSession, root: str) -> DataFrame:
@@ -80,17 +80,17 @@ def fixed_barrier_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def moving_averages(spark: SparkSession, root: str) -> DataFrame:
-    return ser.moving_averages(_clean_by_symbol(spark, root)).select(
+    return ser.moving_averages(_clean_closes(spark, root)).select(
         "symbol", "date", "sma_20", "sma_50")
 
 
 def ema(spark: SparkSession, root: str) -> DataFrame:
-    filled = ser.forward_fill(_clean_by_symbol(spark, root))
+    filled = ser.forward_fill(_clean_closes(spark, root))
     return ema_op(filled, "close_filled", span=20).select("symbol", "date", "ema_20")
 
 
 def rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
-    return ser.rolling_volatility(_clean_by_symbol(spark, root)).select(
+    return ser.rolling_volatility(_clean_closes(spark, root)).select(
         "symbol", "date", "volatility_20")
 
 
@@ -99,7 +99,7 @@ def return_strength_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def momentum(spark: SparkSession, root: str) -> DataFrame:
-    return ser.momentum(_clean_by_symbol(spark, root)).select("symbol", "date", "momentum_10")
+    return ser.momentum(_clean_closes(spark, root)).select("symbol", "date", "momentum_10")
 
 
 def build_features(spark: SparkSession, root: str, out_dir: str) -> DataFrame:

@@ -81,7 +81,7 @@ def refresh_chain(spark: SparkSession, tables: Landed, out: str) -> DataFrame:
                                                                          SCORER)),
                    ("symbol", "date"))
     features = _stage(spark, f"{out}/features",
-                      lambda: price_features(clean.repartition("symbol")), ("symbol", "date"))
+                      lambda: price_features(clean), ("symbol", "date"))
     panel = _stage(spark, f"{out}/panel", lambda: align.sentiment_panel(features, daily),
                    ("symbol", "date"))
     _stage(spark, f"{out}/panel_quality_report", lambda: panel_quality_report(panel))
@@ -110,7 +110,7 @@ def daily_refresh(spark: SparkSession, root: str, run_id: str | None = None) ->
 
 def build_panel(tables: Landed) -> DataFrame:
     """The panel from landed tables (a full rebuild)."""
-    clean = bar_ops.clean_bars(tables.bars, cluster_by_symbol=True)
+    clean = bar_ops.clean_bars(tables.bars)
     deliveries = news_ops.news_deliveries(tables.news_pages, tables.news_feed)
     articles = news_ops.current_articles(deliveries)
     probs = sent_ops.headline_probabilities(tables.article_scores)

@@ -15,10 +15,12 @@ def physical(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_price_chain_shuffles_once(spark, small):
+def test_price_chain_shuffles_deduplicated_bars_once(spark, small):
     plan = physical(inputs.features(spark, small))
-    assert plan.count("Exchange ") == 1
-    assert "Window" in plan
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    assert len(exchanges) == 2
+    assert exchanges[0].startswith("symbol") and "date" not in exchanges[0]
+    assert "partial_max_by" in plan
 
 
 def test_windows_are_partitioned(spark, small):
