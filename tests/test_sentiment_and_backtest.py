@@ -22,6 +22,7 @@ def d(day):
 
 
 def scored_rows(spark):
+    # Made-up scored articles for the test.
     rows = [
         ("A", "1", d(4), 3, 0.8, 0.1, 0.1, "positive"),
         ("A", "2", d(4), 5, 0.1, 0.6, 0.3, "negative"),
@@ -120,6 +121,7 @@ def test_override_worked_example(spark):
 
 
 def backtest_example(spark):
+    # Made-up closes and signals for the test.
     closes = [100, 110, 99, 99, 108.9]
     sig = [1, 1, -1, -1, 0]
     rows = [("A", "m", d(i + 1), float(c), s) for i, (c, s) in enumerate(zip(closes, sig))]

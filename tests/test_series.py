@@ -19,6 +19,7 @@ D0 = dt.date(2024, 1, 1)
 
 
 def frame(spark, values, col="close", symbol="A"):
+    """A made-up one-symbol daily series for the test."""
     rows = [(symbol, D0 + dt.timedelta(days=i), None if v is None else float(v))
             for i, v in enumerate(values)]
     return spark.createDataFrame(rows, f"symbol string, date date, {col} double")
