@@ -9,18 +9,23 @@ table is the newest row per key across batches, with tombstones
 (``_deleted``) removing keys.  ``compact`` writes the current table as a
 snapshot; reads start from the newest snapshot and apply only the batches
 after it, so read cost follows the table size, not the log length.
+
+A log can be bucketed by a hash of one key column (the symbol): rows land
+in ``_bucket=<n>`` folders, and a micro-batch that touched a few symbols
+reads back only their buckets, pruned by folder.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentibar.plans import storage
 
 DELETED = "_deleted"
+BUCKET = "_bucket"
 # Batches between snapshots of a change log.
 COMPACT_EVERY = 50
 
@@ -28,8 +33,29 @@ COMPACT_EVERY = 50
 class ChangeLog:
     """Upsert log of rows keyed by ``keys`` at folder ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
+                 bucket_by: str | None = None, buckets: int = 64):
         self.spark, self.path, self.keys = spark, path.rstrip("/"), list(keys)
+        self.bucket_by, self.buckets = bucket_by, buckets
+
+    def bucket_of(self, col: Column | str) -> Column:
+        c = F.col(col) if isinstance(col, str) else col
+        return F.pmod(F.xxhash64(c), F.lit(self.buckets)).cast("int")
+
+    def buckets_of(self, rows: DataFrame) -> list[int] | None:
+        """Buckets holding ``rows``' keys (at most ``buckets`` values), or
+        None for an unbucketed log."""
+        if self.bucket_by is None:
+            return None
+        found = rows.select(self.bucket_of(self.bucket_by).alias("b")).distinct().collect()
+        return sorted(r["b"] for r in found)
+
+    def _save(self, df: DataFrame, path: str) -> None:
+        writer = df.write.mode("overwrite")
+        if self.bucket_by is not None:
+            df = df.withColumn(BUCKET, self.bucket_of(self.bucket_by))
+            writer = df.write.mode("overwrite").partitionBy(BUCKET)
+        writer.parquet(path)
 
     def _complete(self, prefix: str) -> list[int]:
         out = []
@@ -51,31 +77,39 @@ class ChangeLog:
         if deleted is not None:
             out = out.unionByName(deleted.select(*self.keys).withColumn(DELETED, F.lit(True)),
                                   allowMissingColumns=True)
-        out.write.mode("overwrite").parquet(f"{self.path}/batch={int(batch_id)}")
+        if self.bucket_by is not None and out.isEmpty():
+            return
+        self._save(out, f"{self.path}/batch={int(batch_id)}")
 
-    def _log(self, upto: int | None = None) -> DataFrame | None:
+    def _log(self, upto: int | None = None,
+             buckets: list[int] | None = None) -> DataFrame | None:
         snaps = [b for b in self.snapshots() if upto is None or b <= upto]
         base = snaps[-1] if snaps else None
         ids = [b for b in self.batches()
                if (upto is None or b <= upto) and (base is None or b > base)]
         parts = []
         if base is not None:
-            parts.append(self.spark.read.parquet(f"{self.path}/snapshot={base}")
+            snap = f"{self.path}/snapshot={base}"
+            parts.append(self.spark.read.option("basePath", snap).parquet(snap)
                          .withColumn("batch", F.lit(base)))
         if ids:
             parts.append(self.spark.read.option("basePath", self.path).parquet(
                 *[f"{self.path}/batch={b}" for b in ids]))
         if not parts:
             return None
+        if buckets is not None:
+            parts = [p.where(F.col(BUCKET).isin(buckets)) for p in parts]
         log = parts[0]
         for p in parts[1:]:
             log = log.unionByName(p, allowMissingColumns=True)
-        return log
+        return log.drop(BUCKET)
 
-    def current(self, upto: int | None = None) -> DataFrame | None:
+    def current(self, upto: int | None = None,
+                buckets: list[int] | None = None) -> DataFrame | None:
         """Newest row per key over batches up to ``upto`` (all when None),
-        without deleted keys; None when nothing was written yet."""
-        log = self._log(upto)
+        without deleted keys, optionally only in ``buckets``; None when
+        nothing was written yet."""
+        log = self._log(upto, buckets)
         if log is None:
             return None
         payload = [c for c in log.columns if c not in self.keys and c != "batch"]
@@ -88,8 +122,8 @@ class ChangeLog:
         """Write the current table through batch ``upto`` as a snapshot."""
         current = self.current(upto)
         if current is not None:
-            (current.withColumn(DELETED, F.lit(False)).write.mode("overwrite")
-             .parquet(f"{self.path}/snapshot={int(upto)}"))
+            self._save(current.withColumn(DELETED, F.lit(False)),
+                       f"{self.path}/snapshot={int(upto)}")
 
     def maybe_compact(self, batch_id: int, every: int = COMPACT_EVERY) -> None:
         """Snapshot every ``every`` batches, so reads never apply more."""

@@ -143,7 +143,8 @@ def _revise_days(spark: SparkSession, articles: ChangeLog, days: ChangeLog,
     batch - old and new days of each updated article - and record revised
     rows, or tombstones for days left without scored news.  Returns the
     touched days."""
-    before = articles.current(upto=batch_id - 1)
+    buckets = articles.buckets_of(touched)
+    before = articles.current(upto=batch_id - 1, buckets=buckets)
     new_days = touched.select("symbol", F.col("publish_date").alias("date"))
     if before is not None:
         old_days = (before.join(touched.select(*ARTICLE_KEYS), ARTICLE_KEYS, "left_semi")
@@ -151,7 +152,7 @@ def _revise_days(spark: SparkSession, articles: ChangeLog, days: ChangeLog,
         new_days = new_days.unionByName(old_days)
     affected = new_days.where(F.col("date").isNotNull()).distinct().persist()
     articles.write(touched, batch_id)
-    now = articles.current(upto=batch_id)
+    now = articles.current(upto=batch_id, buckets=buckets)
     scope = now.join(affected.withColumnRenamed("date", "publish_date"),
                      ["symbol", "publish_date"], "left_semi")
     revised = sent_ops.daily_sentiment(sent_ops.scored_news(scope, probabilities,
@@ -170,8 +171,8 @@ def daily_sentiment_job(spark: SparkSession, feed_folder: str, probabilities: Da
     """Stream the feed into current articles (``out/articles``) and revised
     daily sentiment (``out/daily_sentiment``).  ``on_days(days, batch_id)``
     is called with the touched days of each micro-batch."""
-    articles = ChangeLog(spark, f"{out}/articles", ARTICLE_KEYS)
-    days = ChangeLog(spark, f"{out}/daily_sentiment", DAY_KEYS)
+    articles = ChangeLog(spark, f"{out}/articles", ARTICLE_KEYS, bucket_by="symbol")
+    days = ChangeLog(spark, f"{out}/daily_sentiment", DAY_KEYS, bucket_by="symbol")
     feed = read_stream(spark, feed_folder, schemas.NEWS_FEED, pattern, files_per_batch)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -191,7 +192,7 @@ def streaming_daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
     run = run_folder(spark, "streaming_daily_sentiment", root)
     daily_sentiment_job(spark, root, inputs.probabilities(spark, root), run,
                         f"{run}/checkpoint", pattern="news_feed.parquet").awaitTermination()
-    return (ChangeLog(spark, f"{run}/daily_sentiment", DAY_KEYS).current()
+    return (ChangeLog(spark, f"{run}/daily_sentiment", DAY_KEYS, bucket_by="symbol").current()
             .select(*sent_ops.DAILY_SENTIMENT_COLUMNS))
 
 
@@ -225,9 +226,9 @@ def live_override_jobs(spark: SparkSession, signals_folder: str, feed_folder: st
     restated signals are re-adjusted with the current day sentiment, and
     revised sentiment days re-adjust the signals on those days.  Each write
     carries a commit sequence so the newest adjustment of a key wins."""
-    signals_log = ChangeLog(spark, f"{out}/signals", SIGNAL_KEYS)
-    days_log = ChangeLog(spark, f"{out}/news/daily_sentiment", DAY_KEYS)
-    adjusted_log = ChangeLog(spark, f"{out}/adjusted", SIGNAL_KEYS)
+    signals_log = ChangeLog(spark, f"{out}/signals", SIGNAL_KEYS, bucket_by="symbol")
+    days_log = ChangeLog(spark, f"{out}/news/daily_sentiment", DAY_KEYS, bucket_by="symbol")
+    adjusted_log = ChangeLog(spark, f"{out}/adjusted", SIGNAL_KEYS, bucket_by="symbol")
     sequence = {"n": max(adjusted_log.batches(), default=0)}
 
     def next_seq() -> int:
@@ -239,16 +240,18 @@ def live_override_jobs(spark: SparkSession, signals_folder: str, feed_folder: st
         signals_log.write(rows, batch_id)
         signals_log.maybe_compact(batch_id)
         seq = next_seq()
-        adjusted_log.write(adjusted_signals(rows, days_log.current()), seq)
+        days = days_log.current(buckets=days_log.buckets_of(rows))
+        adjusted_log.write(adjusted_signals(rows, days), seq)
         adjusted_log.maybe_compact(seq)
 
     def on_days(days: DataFrame, batch_id: int) -> None:
-        current = signals_log.current()
+        buckets = signals_log.buckets_of(days)
+        current = signals_log.current(buckets=buckets)
         if current is None:
             return
         touched = current.join(days, DAY_KEYS, "left_semi")
         seq = next_seq()
-        adjusted_log.write(adjusted_signals(touched, days_log.current()), seq)
+        adjusted_log.write(adjusted_signals(touched, days_log.current(buckets=buckets)), seq)
         adjusted_log.maybe_compact(seq)
 
     sig_stream = read_stream(spark, signals_folder, schemas.MODEL_SIGNALS, signals_pattern)
@@ -268,5 +271,5 @@ def live_signal_override(spark: SparkSession, root: str) -> DataFrame:
     for q in live_override_jobs(spark, root, root, inputs.probabilities(spark, root), run,
                                 "model_signals.parquet", "news_feed.parquet"):
         q.awaitTermination()
-    return ChangeLog(spark, f"{run}/adjusted", SIGNAL_KEYS).current().select(
+    return ChangeLog(spark, f"{run}/adjusted", SIGNAL_KEYS, bucket_by="symbol").current().select(
         *SIGNAL_KEYS, "predicted_signal", "sentiment_score", "adjusted_signal")

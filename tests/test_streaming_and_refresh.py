@@ -80,7 +80,8 @@ def test_streaming_daily_sentiment_equals_batch_in_several_batches(spark, odd, s
     land_in_parts(os.path.join(odd, "news_feed.parquet"), landing, 4, "feed")
     jobs.daily_sentiment_job(spark, landing, inputs.probabilities(spark, odd), scratch,
                              f"{scratch}/ckpt", files_per_batch=1).awaitTermination()
-    got = ChangeLog(spark, f"{scratch}/daily_sentiment", jobs.DAY_KEYS).current().select(
+    got = ChangeLog(spark, f"{scratch}/daily_sentiment", jobs.DAY_KEYS,
+                    bucket_by="symbol").current().select(
         *sent_ops.DAILY_SENTIMENT_COLUMNS)
     same(got, feed_only_daily(spark, odd), ["symbol", "date"], maps=("label_distribution",))
 
@@ -171,3 +172,19 @@ def test_change_log_snapshots_do_not_change_results(spark, scratch):
     log.write(spark.createDataFrame([("c", 5), ("b", 7)], schema), 3)
     assert sorted(map(tuple, log.current().collect())) == [("a", 2), ("b", 7), ("c", 5)]
     assert sorted(map(tuple, log.current(upto=1).collect())) == [("a", 2), ("b", 1)]
+
+
+def test_bucketed_change_log_reads_only_touched_buckets(spark, scratch):
+    log = ChangeLog(spark, f"{scratch}/blog", ["symbol", "k"], bucket_by="symbol", buckets=8)
+    schema = "symbol string, k string, v int"
+    rows = spark.createDataFrame([(f"S{i}", "x", i) for i in range(20)], schema)
+    log.write(rows, 0)
+    log.write(spark.createDataFrame([("S3", "x", 33)], schema), 1,
+              deleted=spark.createDataFrame([("S4", "x")], "symbol string, k string"))
+    full = {r.symbol: r.v for r in log.current().collect()}
+    assert full["S3"] == 33 and "S4" not in full and len(full) == 19
+    some = log.buckets_of(spark.createDataFrame([("S3", "x", 0)], schema))
+    part = {r.symbol: r.v for r in log.current(buckets=some).collect()}
+    assert part["S3"] == 33 and set(part) <= set(full) and len(part) < len(full)
+    log.compact(1)
+    assert {r.symbol: r.v for r in log.current().collect()} == full
