@@ -1,14 +1,17 @@
 """The current news table, maintained by upserting batches of deliveries.
 
-State is kept in generations: ``current/gen=<n>`` holds the current table
-after batch ``n`` (one row per symbol and article, with the winning
-delivery's ordering key and the delivery count), and ``seen/batch=<n>`` the
-identities (source, record id, position) of the deliveries batch ``n``
-applied.  A batch reads the newest committed generation before it, skips
-deliveries already seen, merges the rest per key and commits generation
-``n``.  Re-running batch ``n`` rebuilds the same generation from the same
-predecessor, and re-sending deliveries under a new batch id changes
-nothing, so upserts are idempotent and safe to retry after a failure.
+The store holds two keyed change logs bucketed by symbol: ``current`` (one
+row per symbol and article with the winning delivery's ordering key and the
+delivery count) and ``seen`` (the identities - source, record id, position -
+of every delivery applied).  Upserting batch ``n`` skips deliveries already
+seen, merges the rest with the stored rows of the touched articles, and
+records the changed rows as batch ``n``.  Only the buckets of the touched
+symbols are read, so an upsert costs in proportion to what it changes, not
+to the size of the table.
+
+Re-running batch ``n`` reads the same state (batches before ``n``) and
+rewrites the same rows, and re-sending deliveries under a new batch id
+changes nothing, so upserts are idempotent and safe to retry.
 """
 
 from __future__ import annotations
@@ -18,65 +21,57 @@ from pyspark.sql import functions as F
 
 from sentibar.functions.dates import written_date
 from sentibar.operators.news import CURRENT_COLUMNS, delivery_rank
-from sentibar.plans import storage
+from sentibar.streaming.changelog import ChangeLog
 
+ARTICLE = ["symbol", "article_id"]
 IDENTITY = ["symbol", "article_id", "source", "record_id", "position"]
-_GEN = "gen="
 
 
-def _winner(df: DataFrame):
-    return F.struct(delivery_rank().alias("k"), "publish_text", "title", "comment_count",
-                    "delivered_at", "source", "record_id", "position")
-
+def _logs(spark: SparkSession, store: str) -> tuple[ChangeLog, ChangeLog]:
+    return (ChangeLog(spark, f"{store}/current", ARTICLE, bucket_by="symbol"),
+            ChangeLog(spark, f"{store}/seen", IDENTITY, bucket_by="symbol"))
 
-def committed_generations(spark: SparkSession, store: str) -> list[int]:
-    gens = []
-    for name in storage.list_children(spark, f"{store}/current"):
-        if name.startswith(_GEN) and storage.is_complete(spark, f"{store}/current/{name}"):
-            gens.append(int(name[len(_GEN):]))
-    return sorted(gens)
 
-
-def _state(spark: SparkSession, store: str, gen: int) -> DataFrame:
-    return storage.read_table(spark, f"{store}/current/{_GEN}{gen}")
+def _winner():
+    return F.struct(delivery_rank().alias("k"), "publish_text", "title", "comment_count",
+                    "delivered_at", "source", "record_id", "position")
 
 
 def upsert_news(spark: SparkSession, store: str, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Apply a batch of deliveries (``news_deliveries`` columns) as generation
+    """Apply a batch of deliveries (``news_deliveries`` columns) as batch
     ``batch_id`` and return the current news table after it."""
-    earlier = [g for g in committed_generations(spark, store) if g < batch_id]
-    ident = batch.select(*IDENTITY, "delivered_at", "publish_text", "title", "comment_count")
-    fresh = ident.dropDuplicates(IDENTITY)
-    if earlier:
-        prev = earlier[-1]
-        seen = (storage.read_table(spark, f"{store}/seen")
-                .where(F.col("batch") <= prev).select(*IDENTITY))
-        fresh = fresh.join(seen, IDENTITY, "left_anti")
-        state = _state(spark, store, prev)
-    else:
-        state = None
-    storage.write_table(fresh.select(*IDENTITY), f"{store}/seen/batch={batch_id}")
-    update = (fresh.groupBy("symbol", "article_id")
-              .agg(F.max(_winner(fresh)).alias("w_new"), F.count(F.lit(1)).alias("n_new")))
-    if state is None:
-        merged = update.select("symbol", "article_id", F.col("w_new").alias("w"),
+    current, seen = _logs(spark, store)
+    fresh = (batch.select(*IDENTITY, "delivered_at", "publish_text", "title", "comment_count")
+             .dropDuplicates(IDENTITY).persist())
+    buckets = seen.buckets_of(fresh)
+    applied = seen.current(upto=batch_id - 1, buckets=buckets)
+    if applied is not None:
+        fresh = fresh.join(applied.select(*IDENTITY), IDENTITY, "left_anti")
+    update = (fresh.groupBy(*ARTICLE)
+              .agg(F.max(_winner()).alias("w_new"), F.count(F.lit(1)).alias("n_new")))
+    stored = current.current(upto=batch_id - 1, buckets=buckets)
+    if stored is None:
+        merged = update.select(*ARTICLE, F.col("w_new").alias("w"),
                                F.col("n_new").alias("deliveries"))
     else:
-        merged = (state.join(update, ["symbol", "article_id"], "full_outer")
-                  .select("symbol", "article_id",
-                          F.greatest("w", "w_new").alias("w"),
-                          (F.coalesce(F.col("deliveries"), F.lit(0))
-                           + F.coalesce(F.col("n_new"), F.lit(0))).alias("deliveries")))
-    storage.write_table(merged, f"{store}/current/{_GEN}{batch_id}", keys=("symbol",))
+        merged = (update.join(stored, ARTICLE, "left")
+                  .select(*ARTICLE, F.greatest("w", "w_new").alias("w"),
+                          (F.coalesce(F.col("deliveries"), F.lit(0)) + F.col("n_new"))
+                          .alias("deliveries")))
+    seen.write(fresh.select(*IDENTITY), batch_id)
+    current.write(merged, batch_id)
+    current.maybe_compact(batch_id)
+    seen.maybe_compact(batch_id)
+    fresh.unpersist()
     return current_view(spark, store)
 
 
 def current_view(spark: SparkSession, store: str) -> DataFrame:
-    """The current news table of the newest committed generation."""
-    gens = committed_generations(spark, store)
-    if not gens:
-        raise FileNotFoundError(f"no committed news generation below {store}")
-    return state_to_table(_state(spark, store, gens[-1]))
+    """The current news table after the last applied batch."""
+    state = _logs(spark, store)[0].current()
+    if state is None:
+        raise FileNotFoundError(f"no news batch applied below {store}")
+    return state_to_table(state)
 
 
 def state_to_table(state: DataFrame) -> DataFrame:

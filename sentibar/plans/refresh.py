@@ -68,9 +68,11 @@ def refresh_chain(spark: SparkSession, tables: Landed, out: str) -> DataFrame:
            ("symbol", "date"))
 
     news_store = f"{out}/current_news"
-    if not storage.is_complete(spark, f"{news_store}/current/gen=2"):
+    if not storage.is_complete(spark, f"{out}/current_news_done"):
         upsert_news(spark, news_store, news_ops.page_deliveries(tables.news_pages), 1)
         upsert_news(spark, news_store, news_ops.feed_deliveries(tables.news_feed), 2)
+        storage.write_table(spark.createDataFrame([(2,)], "last_batch int"),
+                            f"{out}/current_news_done")
     articles = current_view(spark, news_store)
     probs = _stage(spark, f"{out}/headline_probabilities",
                    lambda: sent_ops.headline_probabilities(tables.article_scores),
