@@ -30,6 +30,7 @@ from sentibar.plans import storage
 from sentibar.plans.inputs import SCORER
 from sentibar.plans.news_store import current_view, upsert_news
 from sentibar.session import run_folder
+from sentibar.streaming.changelog import ChangeLog
 from sentibar.sources import landed
 
 
@@ -172,31 +173,43 @@ def _only(tables: Landed, symbols: DataFrame) -> Landed:
                   tables.article_scores, keep(tables.model_signals), tables.override_grid)
 
 
+def _panel_log(spark: SparkSession, store: str) -> ChangeLog:
+    return ChangeLog(spark, f"{store}/rows", ["symbol", "date"], bucket_by="symbol")
+
+
 def update_panel(spark: SparkSession, tables: Landed, store: str, generation: int) -> DataFrame:
     """Merge the panel for ``tables`` into the panel store as ``generation``.
 
     The first generation is a full build.  Later ones recompute only the
-    changed symbols and keep every other symbol's rows; symbols whose rows
-    disappear are deleted.  Rerunning a generation rebuilds it from the same
+    changed symbols and record their new rows, plus deletions of their rows
+    that are no longer valid; every other symbol's rows are left untouched
+    and are not rewritten.  Rerunning a generation rebuilds it from the same
     predecessor, so it is idempotent.  Returns the panel after the update.
     """
-    done = sorted(int(n.split("=")[1]) for n in storage.list_children(spark, store)
-                  if n.startswith("gen=") and storage.is_complete(spark, f"{store}/{n}"))
-    before = [g for g in done if g < generation]
-    path = f"{store}/gen={generation}"
-    if not before:
-        panel = build_panel(tables)
+    log = _panel_log(spark, store)
+    done = [g for g in storage_generations(spark, f"{store}/watermarks") if g < generation]
+    if not done:
+        log.write(build_panel(tables), generation)
     else:
-        prev = before[-1]
-        old = storage.read_table(spark, f"{store}/gen={prev}")
-        marks = storage.read_table(spark, f"{store}/watermarks/gen={prev}")
+        marks = storage.read_table(spark, f"{store}/watermarks/gen={done[-1]}")
         symbols = storage.write_table(changed_symbols(tables, marks),
                                       f"{store}/changed/gen={generation}")
         fresh = build_panel(_only(tables, symbols))
-        kept = old.join(symbols, "symbol", "left_anti")
-        panel = kept.unionByName(fresh.select(*old.columns))
+        buckets = log.buckets_of(symbols)
+        old = log.current(upto=generation - 1, buckets=buckets)
+        gone = None
+        if old is not None:
+            gone = (old.join(symbols, "symbol", "left_semi").select("symbol", "date")
+                    .join(fresh.select("symbol", "date"), ["symbol", "date"], "left_anti"))
+        log.write(fresh, generation, deleted=gone)
     storage.write_table(_watermarks(tables), f"{store}/watermarks/gen={generation}")
-    return storage.write_table(panel, path, keys=("symbol", "date"))
+    return log.current().select(*align.PANEL_COLUMNS)
+
+
+def storage_generations(spark: SparkSession, folder: str) -> list[int]:
+    """Committed ``gen=<n>`` tables below ``folder``, in order."""
+    return sorted(int(n.split("=")[1]) for n in storage.list_children(spark, folder)
+                  if n.startswith("gen=") and storage.is_complete(spark, f"{folder}/{n}"))
 
 
 UPSERT_COLUMNS = ["symbol", "date", "existing_news", "article_count", "sentiment_score",
