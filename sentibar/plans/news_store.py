@@ -41,12 +41,15 @@ def upsert_news(spark: SparkSession, store: str, batch: DataFrame, batch_id: int
     """Apply a batch of deliveries (``news_deliveries`` columns) as batch
     ``batch_id`` and return the current news table after it."""
     current, seen = _logs(spark, store)
-    fresh = (batch.select(*IDENTITY, "delivered_at", "publish_text", "title", "comment_count")
-             .dropDuplicates(IDENTITY).persist())
-    buckets = seen.buckets_of(fresh)
-    applied = seen.current(upto=batch_id - 1, buckets=buckets)
-    if applied is not None:
-        fresh = fresh.join(applied.select(*IDENTITY), IDENTITY, "left_anti")
+    delivered = (batch.select(*IDENTITY, "delivered_at", "publish_text", "title",
+                              "comment_count").dropDuplicates(IDENTITY).persist())
+    fresh = delivered
+    buckets = None
+    if seen.batches():
+        buckets = seen.buckets_of(delivered)
+        applied = seen.current(upto=batch_id - 1, buckets=buckets)
+        if applied is not None:
+            fresh = delivered.join(applied.select(*IDENTITY), IDENTITY, "left_anti").persist()
     update = (fresh.groupBy(*ARTICLE)
               .agg(F.max(_winner()).alias("w_new"), F.count(F.lit(1)).alias("n_new")))
     stored = current.current(upto=batch_id - 1, buckets=buckets)
@@ -58,11 +61,13 @@ def upsert_news(spark: SparkSession, store: str, batch: DataFrame, batch_id: int
                   .select(*ARTICLE, F.greatest("w", "w_new").alias("w"),
                           (F.coalesce(F.col("deliveries"), F.lit(0)) + F.col("n_new"))
                           .alias("deliveries")))
+    merged = merged.persist()
     seen.write(fresh.select(*IDENTITY), batch_id)
     current.write(merged, batch_id)
     current.maybe_compact(batch_id)
     seen.maybe_compact(batch_id)
-    fresh.unpersist()
+    for df in (merged, fresh, delivered):
+        df.unpersist()
     return current_view(spark, store)
 
 

@@ -53,7 +53,9 @@ class ChangeLog:
     def _save(self, df: DataFrame, path: str) -> None:
         writer = df.write.mode("overwrite")
         if self.bucket_by is not None:
-            df = df.withColumn(BUCKET, self.bucket_of(self.bucket_by))
+            # Rebalancing by bucket lets AQE size the write tasks: small
+            # buckets share a task and file, large ones are split.
+            df = df.withColumn(BUCKET, self.bucket_of(self.bucket_by)).hint("rebalance", BUCKET)
             writer = df.write.mode("overwrite").partitionBy(BUCKET)
         writer.parquet(path)
 
