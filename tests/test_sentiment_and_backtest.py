@@ -184,3 +184,17 @@ def test_classification_report_on_known_pairs(spark):
     assert rows["accuracy"].f1 == 0.5 and rows["accuracy"].precision is None
     cells = evaluation.confusion_matrix(pairs, ["model"]).collect()
     assert len(cells) == 9 and sum(c["count"] for c in cells) == 4
+
+
+def test_ledger_properties_on_the_odd_tables(spark, odd):
+    from sentibar.plans import strategy as jobs
+    ledger = jobs.ledger(spark, odd)
+    bad = ledger.where((F.col("accum_strategy_returns_tc") > F.col("accum_strategy_returns")
+                        * (1 + 1e-12)) | (F.col("drawdown") > 1e-12)).count()
+    assert bad == 0
+    sweep = jobs.sweep(spark, odd)
+    base = sweep.where("strategy = 'base'").select("symbol", "model", "final_return_tc")
+    wide = sweep.where("strategy = 'pm100'").select("symbol", "model",
+                                                    F.col("final_return_tc").alias("w"))
+    pairs = base.join(wide, ["symbol", "model"]).collect()
+    assert pairs and all(r.final_return_tc == r.w for r in pairs)
