@@ -10,7 +10,7 @@ from sentibar.operators.features import FEATURE_COLUMNS
 from sentibar.operators.sentiment import DAILY_SENTIMENT_COLUMNS
 
 
-def _aligned(features: DataFrame, daily: DataFrame) -> DataFrame:
+def aligned_rows(features: DataFrame, daily: DataFrame) -> DataFrame:
     """Feature rows and daily rows of each symbol side by side: every row
     carries its symbol's price and news date ranges, and price rows carry
     their day's news columns.
@@ -59,7 +59,7 @@ def date_bounds(features: DataFrame, daily: DataFrame) -> DataFrame:
                                        "news_last", "clip_lower", "clip_upper")
 
 
-def _inside(df: DataFrame) -> DataFrame:
+def inside_window(df: DataFrame) -> DataFrame:
     return _window_bounds(df).where(
         F.col("clip_lower").isNotNull()
         & F.col("date").between(F.col("clip_lower"), F.col("clip_upper")))
@@ -69,7 +69,8 @@ def clip_to_overlap(features: DataFrame, daily: DataFrame) -> DataFrame:
     """Kept (side, symbol, date) rows of both sides after clipping each
     symbol to the dates both sides cover; symbols without a shared window
     keep nothing."""
-    kept = _inside(_aligned(features.select("symbol", "date"), daily.select("symbol", "date")))
+    kept = inside_window(aligned_rows(features.select("symbol", "date"),
+                                      daily.select("symbol", "date")))
     sides = F.filter(F.array(F.when(F.col("_price"), F.lit("price")),
                              F.when(F.col("_news"), F.lit("news"))), lambda x: x.isNotNull())
     return kept.select(F.explode(sides).alias("side"), "symbol", "date")
@@ -85,7 +86,7 @@ def sentiment_panel(features: DataFrame, daily: DataFrame) -> DataFrame:
     News on dates without a feature row is dropped (never moved to another
     day); days without news keep NULL sentiment columns except a score of 0.
     """
-    kept = _inside(_aligned(features, daily.select(*DAILY_SENTIMENT_COLUMNS)))
+    kept = inside_window(aligned_rows(features, daily.select(*DAILY_SENTIMENT_COLUMNS)))
     has_news = F.col("_day_has_news")
     return (kept.where(F.col("_price"))
             .withColumns({"existing_news": has_news,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentibar.functions.signals import changed, override_signal
+from sentibar.operators.align import aligned_rows, inside_window
 from sentibar.operators.backtest import (METRIC_COLUMNS, backtest_ledger, backtest_metrics,
                                          long_enough)
 
@@ -168,19 +169,17 @@ def news_only_strategy(clean: DataFrame, daily: DataFrame, lower: float = -10.0,
 
     Each symbol's clean bars are clipped to the dates both bars and daily
     sentiment cover; the signal is -1 below ``lower``, 1 above ``upper``,
-    else 0.  Returns one metrics row per symbol.
+    else 0.  Returns one metrics row per symbol.  Bars and daily rows are
+    aligned by symbol with one shuffle, and the backtest windows and metrics
+    reuse that partitioning.
     """
-    price = clean.groupBy("symbol").agg(F.min("date").alias("pf"), F.max("date").alias("pl"))
-    news = daily.groupBy("symbol").agg(F.min("date").alias("nf"), F.max("date").alias("nl"))
-    window = (price.join(news, "symbol", "inner")
-              .select("symbol", F.greatest("pf", "nf").alias("lo"),
-                      F.least("pl", "nl").alias("hi"))
-              .where(F.col("lo") <= F.col("hi")))
-    bars = (clean.select("symbol", "date", "close").join(window, "symbol", "inner")
-            .where(F.col("date").between(F.col("lo"), F.col("hi"))).drop("lo", "hi"))
-    scored = with_sentiment_score(bars, daily)
+    rows = aligned_rows(clean.select("symbol", "date", "close"),
+                        daily.select("symbol", "date", "sentiment_score"))
+    bars = (inside_window(rows).where(F.col("_price"))
+            .withColumn("sentiment_score", F.coalesce("sentiment_score", F.lit(0.0))))
     signal = override_signal(F.lit(0), "sentiment_score", lower, upper)
-    series = long_enough(scored.withColumn("predicted_signal", signal), ("symbol",))
+    series = long_enough(bars.select("symbol", "date", "close", signal.alias("predicted_signal")),
+                         ("symbol",))
     ledger = backtest_ledger(series, ("symbol",))
     return backtest_metrics(ledger, ("symbol",)).select("symbol", *METRIC_COLUMNS)
 
