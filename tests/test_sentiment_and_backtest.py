@@ -198,3 +198,21 @@ def test_ledger_properties_on_the_odd_tables(spark, odd):
                                                     F.col("final_return_tc").alias("w"))
     pairs = base.join(wide, ["symbol", "model"]).collect()
     assert pairs and all(r.final_return_tc == r.w for r in pairs)
+
+
+def test_rollups_do_not_depend_on_order_or_partitioning(spark, odd):
+    from sentibar.operators import news as news_ops
+    from sentibar.operators.sentiment import headline_probabilities, scored_news
+    from sentibar.sources import landed
+
+    def daily(pages, feed, scores):
+        arts = news_ops.current_articles(news_ops.news_deliveries(pages, feed))
+        return daily_sentiment(scored_news(arts, headline_probabilities(scores)))
+
+    pages = landed.read_news_pages(spark, odd)
+    feed = landed.read_news_feed(spark, odd)
+    scores = landed.read_article_scores(spark, odd)
+    one = sorted(map(tuple, daily(pages, feed, scores).collect()), key=str)
+    other = sorted(map(tuple, daily(pages.repartition(7), feed.orderBy(F.rand(3)).repartition(5),
+                                    scores.repartition(3)).collect()), key=str)
+    assert one == other
