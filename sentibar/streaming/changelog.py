@@ -59,19 +59,31 @@ class ChangeLog:
             writer = df.write.mode("overwrite").partitionBy(BUCKET)
         writer.parquet(path)
 
-    def _complete(self, prefix: str) -> list[int]:
-        out = []
-        for name in storage.list_children(self.spark, self.path):
-            if name.startswith(prefix) and storage.is_complete(self.spark,
-                                                               f"{self.path}/{name}"):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
+    def _ids(self, prefix: str) -> list[int]:
+        names = storage.list_children(self.spark, self.path)
+        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(prefix))
+
+    def _committed(self, prefix: str, ids: list[int]) -> list[int]:
+        return [i for i in ids if storage.is_complete(self.spark, f"{self.path}/{prefix}{i}")]
 
     def batches(self) -> list[int]:
-        return self._complete("batch=")
+        return self._committed("batch=", self._ids("batch="))
 
     def snapshots(self) -> list[int]:
-        return self._complete("snapshot=")
+        return self._committed("snapshot=", self._ids("snapshot="))
+
+    def _plan(self, upto: int | None) -> tuple[int | None, list[int]]:
+        """The newest committed snapshot at or before ``upto`` and the
+        committed batches after it; only those folders are checked, so a
+        long log costs one listing, not one check per old batch."""
+        base = None
+        for snap in reversed(self._ids("snapshot=")):
+            if (upto is None or snap <= upto) and self._committed("snapshot=", [snap]):
+                base = snap
+                break
+        later = [b for b in self._ids("batch=")
+                 if (upto is None or b <= upto) and (base is None or b > base)]
+        return base, self._committed("batch=", later)
 
     def write(self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
         """Record new current values (and optional deleted keys) for a batch."""
@@ -85,10 +97,7 @@ class ChangeLog:
 
     def _log(self, upto: int | None = None,
              buckets: list[int] | None = None) -> DataFrame | None:
-        snaps = [b for b in self.snapshots() if upto is None or b <= upto]
-        base = snaps[-1] if snaps else None
-        ids = [b for b in self.batches()
-               if (upto is None or b <= upto) and (base is None or b > base)]
+        base, ids = self._plan(upto)
         parts = []
         if base is not None:
             snap = f"{self.path}/snapshot={base}"
