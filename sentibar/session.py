@@ -2,8 +2,9 @@
 
 Jobs that write tables put them below the folder the cluster names in
 ``spark.checkpoint.dir`` (a shared, fault-tolerant file system on a real
-cluster).  The library never invents a machine-local folder: if no
-checkpoint folder is configured it raises, and callers such as tests set one.
+cluster), or, when none is named, below the session's SQL warehouse folder
+(``spark.sql.warehouse.dir``), where Spark keeps managed tables.  The library
+never invents a folder of its own.
 """
 
 from __future__ import annotations
@@ -59,11 +60,11 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def storage_root(spark: SparkSession) -> str:
-    """Root folder for tables written by jobs: ``<checkpoint dir>/sentibar``."""
-    root = checkpoint_dir(spark)
+    """Root folder for tables written by jobs: ``<checkpoint dir>/sentibar``,
+    else ``<warehouse dir>/sentibar``."""
+    root = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
+        raise RuntimeError("neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set")
     return root.rstrip("/") + "/sentibar"
 
 
