@@ -198,3 +198,12 @@ def strategy_turnover(spark: SparkSession, root: str) -> DataFrame:
 def rolling_sharpe(spark: SparkSession, root: str) -> DataFrame:
     """63-row rolling Sharpe ratio of every (symbol, model) signal series."""
     return bt.rolling_sharpe(ledger(spark, root), KEYS).select(*KEYS, "date", "rolling_sharpe")
+
+
+def sweep_rolling_sharpe(spark: SparkSession, root: str) -> DataFrame:
+    """63-row rolling Sharpe ratio of every series under every grid strategy."""
+    grid = landed.read_override_grid(spark, root)
+    ledger = sig.sweep_ledger(inputs.signal_bars(spark, root),
+                              inputs.daily_sentiment(spark, root), grid)
+    return bt.rolling_sharpe(ledger, list(sig.SWEEP_KEYS)).select(
+        *sig.SWEEP_KEYS, "date", "rolling_sharpe")

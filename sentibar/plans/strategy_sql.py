@@ -413,3 +413,24 @@ SELECT symbol, model, date, CASE WHEN n = 63 AND s <> 0 THEN sqrt(252) * m / s E
   AS rolling_sharpe
 FROM w
 """
+
+SWEEP_ROLLING_SHARPE_SQL = f"""
+WITH series AS ({_SWEEP_SERIES}),
+r AS (
+  SELECT *,
+    coalesce(CASE WHEN close > 0 AND lead(close) OVER w > 0
+                  THEN ln(lead(close) OVER w / close) END, 0.0) AS returns
+  FROM series WINDOW w AS (PARTITION BY symbol, model, strategy ORDER BY date)),
+x AS (
+  SELECT symbol, model, strategy, date,
+    coalesce(signal * returns, 0.0) - (pow(1.02, 1.0 / 252) - 1) AS x
+  FROM r),
+w AS (
+  SELECT symbol, model, strategy, date, count(*) OVER f AS n, avg(x) OVER f AS m,
+         stddev_samp(x) OVER f AS s
+  FROM x WINDOW f AS (PARTITION BY symbol, model, strategy ORDER BY date
+                      ROWS BETWEEN 62 PRECEDING AND CURRENT ROW))
+SELECT symbol, model, strategy, date,
+  CASE WHEN n = 63 AND s <> 0 THEN sqrt(252) * m / s END AS rolling_sharpe
+FROM w
+"""
