@@ -41,3 +41,20 @@ def test_json_pages_flatten_with_symbol_from_folder(spark, scratch):
     flat = flatten_news_pages(pages).orderBy("page_id", "position").collect()
     assert [(r.page_id, r.position, r.symbol, r.title) for r in flat] == [
         (7, 1, "QRTZ", 'Chips, "quoted"'), (7, 2, "QRTZ", 'Chips, "quoted"')]
+
+
+def test_scope_filter_keeps_symbols_and_inclusive_window(spark):
+    import datetime as dt
+
+    from sentibar.operators.news import news_in_scope
+
+    # Made-up article times for the test, on and around the window edges.
+    t0 = dt.datetime(2024, 1, 1, 0, 0, 0)
+    rows = [("QRTZ", "1", t0), ("QRTZ", "2", t0 + dt.timedelta(seconds=60)),
+            ("QRTZ", "3", t0 + dt.timedelta(seconds=61)), ("ZYX", "4", t0),
+            ("QRTZ", "5", t0 - dt.timedelta(seconds=1))]
+    df = spark.createDataFrame(rows, "symbol string, article_id string, published_at timestamp")
+    since = int((t0 - dt.datetime(1970, 1, 1)).total_seconds())
+    kept = news_in_scope(df, [" qrtz "], since, since + 60).collect()
+    assert sorted(r.article_id for r in kept) == ["1", "2"]
+    assert len(news_in_scope(df, None, since, since + 60).collect()) == 3
