@@ -65,3 +65,35 @@ def test_ema_equals_the_recursion(spark, closes, lead_gap, span):
             continue
         prev = x if prev is None else a * x + (1 - a) * prev
         assert math.isclose(g, prev, rel_tol=1e-9)
+
+
+@settings(max_examples=15, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.floats(-0.1, 0.1, allow_nan=False)),
+                min_size=1, max_size=40),
+       st.integers(1, 6))
+def test_fixed_barrier_labels_equal_the_definition(spark, ret, t):
+    from sentibar.operators.labels import fixed_barrier_labels
+
+    # Made-up returns for the test, with gaps.
+    upper, lower = 0.05, -0.03
+    df = spark.createDataFrame([("A", D0 + dt.timedelta(days=i), r) for i, r in enumerate(ret)],
+                               "symbol string, date date, ret double")
+    got = [r.label for r in fixed_barrier_labels(df, t=t, upper=upper, lower=lower)
+           .orderBy("date").collect()]
+    n = len(ret)
+    for i, g in enumerate(got):
+        window = ret[i:i + t]
+        if i > n - t - 2 or any(x is None for x in window):
+            assert g is None
+            continue
+        sums, s = [], 0.0
+        for x in window:
+            s += x
+            sums.append(s)
+        near = any(abs(v - b) <= 1e-9 for v in sums for b in (upper, lower))
+        if near:
+            continue
+        expected = 1 if any(v >= upper for v in sums) else (-1 if any(v <= lower for v in sums)
+                                                            else 0)
+        assert g == expected
