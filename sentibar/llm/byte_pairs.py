@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from functools import lru_cache
 from heapq import heappop, heappush
 
@@ -27,60 +28,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
                  r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+")
 
 #: Different pre-tokens a Python worker remembers between batches.
-REMEMBERED = 200_000
-
-
-class RankQueue:
-    """Positions waiting for a merge, by rank.
-
-    A bucket per rank holds positions, leftmost first.  A tree of 64-bit words
-    marks the ranks whose buckets are filled: each level has one bit per word
-    of the level below, so the smallest rank is found by taking the first set
-    bit once per level.
-    """
-
-    def __init__(self, ranks: int):
-        self.buckets: dict[int, list[int]] = {}
-        self.levels: list[list[int]] = []
-        words = max(1, ranks)
-        while not self.levels or words > 1:
-            words = (words + 63) // 64
-            self.levels.append([0] * words)
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is not None:
-            heappush(bucket, position)
-            return
-        self.buckets[rank] = [position]
-        for level in self.levels:
-            word = rank >> 6
-            known = level[word]
-            level[word] = known | 1 << (rank & 63)
-            if known:
-                return
-            rank = word
-
-    def pop(self) -> tuple[int, int]:
-        """The smallest rank and its leftmost position; (-1, -1) when empty."""
-        if not self.buckets:
-            return -1, -1
-        rank = 0
-        for level in reversed(self.levels):
-            bits = level[rank]
-            rank = rank << 6 | ((bits & -bits).bit_length() - 1)
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            at = rank
-            for level in self.levels:
-                word = at >> 6
-                level[word] &= ~(1 << (at & 63))
-                if level[word]:
-                    break
-                at = word
-        return rank, position
+REMEMBERED = 500_000
 
 
 class Vocabulary:
@@ -89,54 +37,68 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         size = max(ranks.values(), default=-1) + 1
-        self.queue = RankQueue(size)
         strings = [b""] * size
         for string, rank in ranks.items():
             strings[rank] = string
         self.strings = pa.array(strings, pa.large_binary())
+        self.words = [0] * (size // 256 + 1)
         self.known: dict[str, bytes] = {}
 
     def merge(self, piece: bytes) -> list[int]:
-        """Token ids of one pre-token."""
-        ranks = self.ranks
+        """Token ids of one pre-token.
+
+        Positions wait in one bucket per merge rank, leftmost first.  A bitmap in
+        words of 256 ranks marks filled buckets, and ``top`` marks filled words,
+        so the first set bits give the smallest rank.  A position whose parts
+        have been merged since it was queued is passed over.
+        """
+        ranks, words = self.ranks, self.words
         whole = ranks.get(piece)
         if whole is not None:
             return [whole]
-        n, queue = len(piece), self.queue
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        waiting = [-1] * n  # rank of the merge that starts here, else -1
-        for i in range(n - 1):
-            rank = ranks.get(piece[i:i + 2])
-            if rank is not None:
-                waiting[i] = rank
-                queue.push(rank, i)
+        n, top = len(piece), 0
+        after, before = list(range(1, n + 1)), list(range(-1, n))
+        waiting = [ranks.get(piece[i:i + 2], -1) for i in range(n - 1)]
+        waiting.append(-1)  # rank of the merge that starts at a position, else -1
+        buckets: dict[int, list[int]] = {}
+        fresh = list(enumerate(waiting))
         while True:
-            rank, i = queue.pop()
-            if i < 0:
+            for i, rank in fresh:
+                if rank < 0:
+                    continue
+                if rank in buckets:
+                    heappush(buckets[rank], i)
+                else:
+                    buckets[rank] = [i]
+                    words[rank >> 8] |= 1 << (rank & 255)
+                    top |= 1 << (rank >> 8)
+            fresh = ()
+            if not top:
                 break
+            at = (top & -top).bit_length() - 1
+            word = words[at]
+            bit = word & -word
+            rank = at << 8 | bit.bit_length() - 1
+            bucket = buckets[rank]
+            i = heappop(bucket)
+            if not bucket:
+                del buckets[rank]
+                words[at] = word ^ bit
+                if word == bit:
+                    top &= top - 1
             if waiting[i] != rank:
-                continue  # one of its parts has been merged since
+                continue
             gone = after[i]
-            end = after[gone]
-            after[i], waiting[gone] = end, -1
-            if end < n:
-                before[end] = i
-                rank = ranks.get(piece[i:after[end]])
-            else:
-                rank = None
-            if rank is None:
-                waiting[i] = -1
-            else:
-                waiting[i] = rank
-                queue.push(rank, i)
+            after[i] = end = after[gone]
+            waiting[gone] = -1
+            before[end] = i
+            waiting[i] = right = ranks.get(piece[i:after[end]], -1) if end < n else -1
             left = before[i]
             if left >= 0:
-                rank = ranks.get(piece[left:end])
-                if rank is None:
-                    waiting[left] = -1
-                else:
-                    waiting[left] = rank
-                    queue.push(rank, left)
+                waiting[left] = rank = ranks.get(piece[left:end], -1)
+                fresh = ((left, rank), (i, right))
+            else:
+                fresh = ((i, right),)
         ids, i = [], 0
         while i < n:
             ids.append(ranks[piece[i:after[i]]])
@@ -150,7 +112,7 @@ class Vocabulary:
         for piece in coded.dictionary.to_pylist():
             ids = known.get(piece)
             if ids is None:
-                ids = np.array(self.merge(piece.encode()), np.int32).tobytes()
+                ids = array("i", self.merge(piece.encode())).tobytes()
                 if len(known) < REMEMBERED and len(piece) <= 64:
                     known[piece] = ids
             found.append(ids)

@@ -41,10 +41,10 @@ def test_empty_table(spark, rank_file):
     assert byte_pairs.encoded_documents(df, rank_file).count() == 0
 
 
-def test_rank_queue_gives_smallest_rank_then_leftmost():
-    queue = byte_pairs.RankQueue(70_000)
-    entries = [(random.randrange(70_000), random.randrange(50)) for _ in range(3000)]
-    for entry in entries:
-        queue.push(*entry)
-    assert [queue.pop() for _ in entries] == sorted(entries)
-    assert queue.pop() == (-1, -1)
+def test_merges_equal_the_library_on_long_pieces(rank_file, library):
+    random.seed(8)
+    words = byte_pairs.vocabulary(byte_pairs.read_ranks(rank_file))
+    for letters in ("ab", "thean", "aeilnostr"):
+        for size in (1, 2, 7, 40, 3000):
+            piece = "".join(random.choice(letters) for _ in range(size))
+            assert words.merge(piece.encode()) == library.encode_ordinary(piece)
