@@ -100,7 +100,7 @@ def backtest_metrics(ledger: DataFrame, keys: Sequence[str],
         F.count_if(sr > 0).alias("winning_trades"),
         F.count_if(sr < 0).alias("losing_trades"),
         F.avg(x).alias("_mean_x"),
-        F.stddev_samp(x).alias("_sd_x"),
+        F.when(F.min(sr) < F.max(sr), F.stddev_samp(x)).alias("_sd_x"),
         F.min(F.struct("drawdown", "date")).alias("_trough"),
         F.max_by(F.struct("accum_strategy_returns", "accum_strategy_returns_tc",
                           "accum_buy_and_hold"), F.col("date")).alias("_last"),
@@ -137,7 +137,40 @@ def rolling_sharpe(ledger: DataFrame, keys: Sequence[str], rows: int = 63,
     frame = series_window(keys).rowsBetween(-(rows - 1), 0)
     x = F.col("strategy_returns") - F.lit(daily_rf)
     staged = ledger.withColumns({"_n": F.count(x).over(frame), "_m": F.avg(x).over(frame),
-                                 "_s": F.stddev_samp(x).over(frame)})
+                                 "_s": F.when(F.min(x).over(frame) < F.max(x).over(frame),
+                                              F.stddev_samp(x).over(frame))})
     value = F.when((F.col("_n") == rows) & (F.col("_s") != 0),
                    F.lit(math.sqrt(periods)) * F.col("_m") / F.col("_s"))
     return staged.withColumn("rolling_sharpe", value).drop("_n", "_m", "_s")
+
+
+def portfolio_days(ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Daily growth of equal money in every symbol of a ledger that has a row that
+    day, per ``keys`` and date: gross, net of costs, and by holding."""
+    return ledger.groupBy(*keys, "date").agg(
+        F.avg(F.exp("strategy_returns")).alias("growth"),
+        F.avg(F.exp("strategy_returns_tc")).alias("growth_tc"),
+        F.avg(F.exp("returns")).alias("growth_held"))
+
+
+def portfolio_equity(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Running product of a portfolio's daily growth and its drawdown."""
+    run = Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    rows = days.withColumns({out: F.exp(F.sum(F.log(c)).over(run)) for out, c in (
+        ("equity", "growth"), ("equity_tc", "growth_tc"), ("equity_held", "growth_held"))})
+    return rows.withColumn("drawdown", F.col("equity") / F.max("equity").over(run) - 1)
+
+
+def portfolio_metrics(equity: DataFrame, keys: Sequence[str], risk_free: float = RISK_FREE,
+                      periods: int = TRADING_DAYS) -> DataFrame:
+    """One row per portfolio, with the measures of a single series' backtest."""
+    x = F.log("growth") - F.lit((1.0 + risk_free) ** (1.0 / periods) - 1.0)
+    last = F.max_by(F.struct("equity", "equity_tc", "equity_held"), F.col("date"))
+    spread = F.when(F.min("growth") < F.max("growth"), F.stddev_samp(x))
+    return equity.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("days"),
+        last.alias("_last"), (math.sqrt(periods) * F.try_divide(F.avg(x), spread)).alias("sharpe_ratio"),
+        F.min("drawdown").alias("max_drawdown")).select(
+        *keys, "days", (F.col("_last.equity") - 1).alias("final_return"),
+        (F.col("_last.equity_tc") - 1).alias("final_return_tc"),
+        (F.col("_last.equity_held") - 1).alias("buy_hold_return"), "sharpe_ratio", "max_drawdown")

@@ -6,9 +6,10 @@ here reduces to the decayed sum ``S(x)[i] = sum_{j<=i} b**(i-j) * x[j]``.
 A single running sum of ``x * b**-i`` overflows on long series, so each
 series is cut into blocks of ``K`` rows with ``b**K <= 1e-16``.  Inside a block
 ``local[i] = b**p * (running sum of x * b**-p)`` with ``p`` the position in the
-block; the previous block's last ``local`` is carried in with weight
-``b**(p+1)``.  Anything older weighs below 1e-16 relative, far under double
-rounding of the terms.  Everything stays in JVM window expressions: O(n) per
+block; the last ``local`` of every earlier block, folded with weight ``b**K`` for
+each block in between, is carried in with weight ``b**(p+1)``.  Old terms are
+tiny but not lost: after a long flat stretch they are all that is left.
+Everything stays in JVM window expressions: O(n) per
 series, spillable, one shuffle by key.
 """
 
@@ -32,6 +33,10 @@ def block_rows(beta: float) -> int:
     return max(1, math.ceil(math.log(1e-16) / math.log(beta)))
 
 
+def _fold(weight: float):
+    return lambda total, x: total * F.lit(weight) + x
+
+
 def with_decayed_sums(df: DataFrame, sums: dict[str, tuple[Column, float]],
                       keys: Sequence[str] = SYMBOL, order: str = "date") -> DataFrame:
     """Add one column per entry of ``sums``: ``name -> (x, beta)`` gives
@@ -67,8 +72,9 @@ def with_decayed_sums(df: DataFrame, sums: dict[str, tuple[Column, float]],
             out[name] = locals_[name]
             continue
         local = F.col(f"_local_{name}")
-        carry = F.last(F.when(p == k - 1, local), ignorenulls=True).over(before)
-        out[name] = local + F.coalesce(carry, F.lit(0.0)) * F.pow(F.lit(float(beta)), p + 1)
+        ends = F.collect_list(F.when(p == k - 1, local)).over(before)  # one per block
+        carry = F.aggregate(ends, F.lit(0.0), _fold(beta ** k))
+        out[name] = local + carry * F.pow(F.lit(float(beta)), p + 1)
     staged = staged.withColumns(out)
     return staged.drop(_POS, _BLK, _P, *[f"_x_{n}" for n in sums],
                        *[n for n in locals_ if n.startswith("_local_")])

@@ -13,10 +13,6 @@ from sentibar.operators.backtest import (METRIC_COLUMNS, backtest_ledger, backte
 SERIES_KEYS = ("symbol", "model")
 SWEEP_KEYS = ("symbol", "model", "strategy")
 
-# Largest override grid evaluated in one job; the grid is a parameter table
-# whose rows multiply every signal series, so its size is checked up front.
-MAX_STRATEGIES = 1000
-
 
 def current_model_signals(signals: DataFrame) -> DataFrame:
     """One row per (symbol, model, date): the latest-issued record (ties to the
@@ -70,25 +66,11 @@ def sentiment_override(series: DataFrame, daily: DataFrame, lower: float | None
 def with_strategies(scored: DataFrame, grid: DataFrame) -> DataFrame:
     """One copy of each series row per override strategy of ``grid``.
 
-    The grid is a small parameter table: it is size-checked, read once and
-    expanded as a literal array, so every series row fans out locally with no
-    join or shuffle.
+    Evaluating every strategy on every series is the purpose, so each pair of
+    them is made, for a grid of any length.  Spark sends the grid to the series
+    while it is small, and rows then fan out where they are.
     """
-    rows = grid.select("strategy", "lower", "upper").limit(MAX_STRATEGIES + 1).collect()
-    if len(rows) > MAX_STRATEGIES:
-        raise ValueError(f"override grid has more than {MAX_STRATEGIES} strategies")
-    if not rows:
-        return scored.limit(0).withColumns({
-            "strategy": F.lit(None).cast("string"), "lower": F.lit(None).cast("double"),
-            "upper": F.lit(None).cast("double")})
-    literal = F.array(*[
-        F.struct(F.lit(r["strategy"]).alias("strategy"),
-                 F.lit(r["lower"]).cast("double").alias("lower"),
-                 F.lit(r["upper"]).cast("double").alias("upper")) for r in rows])
-    return (scored.withColumn("_g", F.explode(literal))
-            .withColumns({"strategy": F.col("_g.strategy"), "lower": F.col("_g.lower"),
-                          "upper": F.col("_g.upper")})
-            .drop("_g"))
+    return scored.crossJoin(grid.select("strategy", "lower", "upper"))
 
 
 def threshold_sweep(series: DataFrame, daily: DataFrame, grid: DataFrame) -> DataFrame:
@@ -215,3 +197,29 @@ def strategy_turnover(ledger: DataFrame, periods: int = 252) -> DataFrame:
         .alias("changes_per_year"),
         (F.col("_last.accum_strategy_returns") - F.col("_last.accum_strategy_returns_tc"))
         .alias("cost_drag"))
+
+
+def override_event_study(clean: DataFrame, daily: DataFrame, grid: DataFrame) -> DataFrame:
+    """Per symbol and threshold: mean log returns one and five bars after days whose
+    sentiment lies beyond it.
+
+    Thresholds are the distinct limits of ``grid``; a day is an event for every
+    one it crosses.  Events without a positive close on either end don't count
+    for that mean; it is NULL when none are left.
+    """
+    w = Window.partitionBy("symbol").orderBy("date")
+
+    def later(bars: int):
+        end = F.lead("close", bars).over(w)
+        return F.when((F.col("close") > 0) & (end > 0), F.log(end / F.col("close")))
+
+    returns = clean.select("symbol", "date", later(1).alias("one"), later(5).alias("five"))
+    days = returns.join(daily.select("symbol", "date", "sentiment_score"), ["symbol", "date"])
+    sides = F.array(*[F.struct(F.lit(side).alias("side"), F.col(side).alias("threshold"))
+                      for side in ("lower", "upper")])
+    limits = grid.select(F.inline(sides)).where("threshold is not null").distinct()
+    score, limit = F.col("sentiment_score"), F.col("threshold")
+    crossed = F.when(F.col("side") == "lower", score < limit).otherwise(score > limit)
+    return (days.crossJoin(limits).where(crossed).groupBy("symbol", "side", "threshold")
+            .agg(F.count(F.lit(1)).alias("events"), F.avg("one").alias("next_day_return"),
+                 F.avg("five").alias("five_day_return")))

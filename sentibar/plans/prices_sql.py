@@ -107,7 +107,7 @@ FROM clean
 
 # Every clean bar with its series columns.  The exponentially weighted sums
 # use blocks of 369 rows (0.9047...**369 < 1e-16 for span 20) with the
-# previous block's sum carried in, exactly as the Spark operator defines them.
+# sums of all earlier blocks carried in, exactly as the Spark operator defines them.
 SERIES_SQL = f"""
 WITH clean AS ({CLEAN_BARS_SQL}),
 f AS (
@@ -141,15 +141,20 @@ loc AS (
                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
 s AS (
   SELECT *,
-    lw + coalesce(last_value(CASE WHEN p = 368 THEN lw END IGNORE NULLS) OVER prev, 0)
+    lw + coalesce(list_reduce(list(lw) FILTER (p = 368) OVER prev,
+                             lambda total, x: total * pow(b, 369) + x), 0)
       * pow(b, p + 1) AS sw,
-    lq + coalesce(last_value(CASE WHEN p = 368 THEN lq END IGNORE NULLS) OVER prev, 0)
+    lq + coalesce(list_reduce(list(lq) FILTER (p = 368) OVER prev,
+                             lambda total, x: total * pow(b * b, 369) + x), 0)
       * pow(b * b, p + 1) AS sq,
-    la + coalesce(last_value(CASE WHEN p = 368 THEN la END IGNORE NULLS) OVER prev, 0)
+    la + coalesce(list_reduce(list(la) FILTER (p = 368) OVER prev,
+                             lambda total, x: total * pow(b, 369) + x), 0)
       * pow(b, p + 1) AS sa,
-    lb + coalesce(last_value(CASE WHEN p = 368 THEN lb END IGNORE NULLS) OVER prev, 0)
+    lb + coalesce(list_reduce(list(lb) FILTER (p = 368) OVER prev,
+                             lambda total, x: total * pow(b, 369) + x), 0)
       * pow(b, p + 1) AS sb,
-    le + coalesce(last_value(CASE WHEN p = 368 THEN le END IGNORE NULLS) OVER prev, 0)
+    le + coalesce(list_reduce(list(le) FILTER (p = 368) OVER prev,
+                             lambda total, x: total * pow(b, 369) + x), 0)
       * pow(b, p + 1) AS se,
     count(ret) OVER (PARTITION BY symbol ORDER BY pos
                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n_ret

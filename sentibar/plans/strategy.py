@@ -207,3 +207,25 @@ def sweep_rolling_sharpe(spark: SparkSession, root: str) -> DataFrame:
                               inputs.daily_sentiment(spark, root), grid)
     return bt.rolling_sharpe(ledger, list(sig.SWEEP_KEYS)).select(
         *sig.SWEEP_KEYS, "date", "rolling_sharpe")
+
+
+def override_event_study(spark: SparkSession, root: str) -> DataFrame:
+    """Returns after days of strong news, for every threshold of the grid."""
+    return sig.override_event_study(inputs.clean_bars(spark, root, columns=("close",)),
+                                    inputs.daily_sentiment(spark, root),
+                                    landed.read_override_grid(spark, root))
+
+
+def portfolio_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Each model and override strategy traded equally over all its symbols; writes
+    the portfolios' daily equity and returns their metrics."""
+    keys, out_dir = ["model", "strategy"], run_folder(spark, "portfolio_backtest", root)
+    ledger = sig.sweep_ledger(inputs.signal_bars(spark, root), inputs.daily_sentiment(spark, root),
+                              landed.read_override_grid(spark, root))
+    rows = write_table(ledger.select("symbol", *keys, "date", "returns", "strategy_returns",
+                                     "strategy_returns_tc"), f"{out_dir}/ledger")
+    equity = write_table(bt.portfolio_equity(bt.portfolio_days(rows, keys), keys),
+                         f"{out_dir}/daily_equity", keys=(*keys, "date"))
+    symbols = (rows.select(*keys, "symbol").distinct().groupBy(*keys)
+               .agg(F.count(F.lit(1)).alias("symbols")))
+    return symbols.join(bt.portfolio_metrics(equity, keys), keys)

@@ -56,6 +56,8 @@ def read_vendor_bars_csv(spark: SparkSession, path: str) -> DataFrame:
     ``symbol=<SYMBOL>`` folders; returns the ``bars`` columns, with the file's
     modification time as ``ingested_at`` so later deliveries win."""
     schema = T.StructType([T.StructField(name, T.StringType()) for name, _ in VENDOR_BAR_COLUMNS])
+    # The folder's symbol is declared too: guessed, ``0700`` would become a number.
+    schema = schema.add("symbol", T.StringType())
     raw = (spark.read.option("header", "true").option("mode", "PERMISSIVE")
            .schema(schema).csv(path)
            .withColumn("ingested_at", F.col("_metadata.file_modification_time")))

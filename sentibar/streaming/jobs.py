@@ -38,8 +38,8 @@ DAY_KEYS = ["symbol", "date"]
 
 def read_stream(spark: SparkSession, folder: str, schema, pattern: str | None = None,
                 files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet file stream over ``folder`` (optionally only files matching
-    ``pattern``) with a declared schema."""
+    """A Parquet file stream over ``folder``, or one file (optionally only files
+    matching ``pattern``), with a declared schema."""
     reader = spark.readStream.schema(schema)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
@@ -48,6 +48,12 @@ def read_stream(spark: SparkSession, folder: str, schema, pattern: str | None =
     return reader.parquet(folder)
 
 
+def _table(root: str, name: str) -> str:
+    """Path of a landed table, be it one file or a folder of files: a file stream
+    takes a single file only through a pattern."""
+    return f"{root}/{{{name}.parquet}}"
+
+
 def _start(agg: DataFrame, sink, checkpoint: str, available_now: bool,
            name: str) -> StreamingQuery:
     writer = (agg.writeStream.outputMode("update").queryName(name)
@@ -96,8 +102,8 @@ def news_feed_job(spark: SparkSession, feed_folder: str, table: str, checkpoint:
 def stream_news_feed(spark: SparkSession, root: str) -> DataFrame:
     """Current per-symbol feed articles after consuming the whole feed."""
     run = run_folder(spark, "stream_news_feed", root)
-    news_feed_job(spark, root, f"{run}/current_feed", f"{run}/checkpoint",
-                  pattern="news_feed.parquet").awaitTermination()
+    news_feed_job(spark, _table(root, "news_feed"), f"{run}/current_feed",
+                  f"{run}/checkpoint").awaitTermination()
     return ChangeLog(spark, f"{run}/current_feed", ARTICLE_KEYS).current()
 
 
@@ -130,8 +136,7 @@ def bars_job(spark: SparkSession, bars_folder: str, table: str, checkpoint: str,
 def stream_bars_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The clean bars table after streaming every delivery."""
     run = run_folder(spark, "stream_bars_upsert", root)
-    bars_job(spark, root, f"{run}/clean_bars", f"{run}/checkpoint",
-             pattern="bars.parquet").awaitTermination()
+    bars_job(spark, _table(root, "bars"), f"{run}/clean_bars", f"{run}/checkpoint").awaitTermination()
     return ChangeLog(spark, f"{run}/clean_bars", BAR_KEYS).current().select(*CLEAN_BAR_COLUMNS)
 
 
@@ -190,8 +195,8 @@ def daily_sentiment_job(spark: SparkSession, feed_folder: str, probabilities: Da
 def streaming_daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Daily sentiment of the current feed articles after consuming the feed."""
     run = run_folder(spark, "streaming_daily_sentiment", root)
-    daily_sentiment_job(spark, root, inputs.probabilities(spark, root), run,
-                        f"{run}/checkpoint", pattern="news_feed.parquet").awaitTermination()
+    daily_sentiment_job(spark, _table(root, "news_feed"), inputs.probabilities(spark, root), run,
+                        f"{run}/checkpoint").awaitTermination()
     return (ChangeLog(spark, f"{run}/daily_sentiment", DAY_KEYS, bucket_by="symbol").current()
             .select(*sent_ops.DAILY_SENTIMENT_COLUMNS))
 
@@ -268,8 +273,8 @@ def live_override_jobs(spark: SparkSession, signals_folder: str, feed_folder: st
 def live_signal_override(spark: SparkSession, root: str) -> DataFrame:
     """Adjusted current signals after both streams are consumed."""
     run = run_folder(spark, "live_signal_override", root)
-    for q in live_override_jobs(spark, root, root, inputs.probabilities(spark, root), run,
-                                "model_signals.parquet", "news_feed.parquet"):
+    for q in live_override_jobs(spark, _table(root, "model_signals"), _table(root, "news_feed"),
+                                inputs.probabilities(spark, root), run):
         q.awaitTermination()
     return ChangeLog(spark, f"{run}/adjusted", SIGNAL_KEYS, bucket_by="symbol").current().select(
         *SIGNAL_KEYS, "predicted_signal", "sentiment_score", "adjusted_signal")
