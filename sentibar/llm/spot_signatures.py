@@ -114,8 +114,10 @@ def with_next(documents: DataFrame, columns: dict[str, Column]) -> DataFrame:
     if cuts:
         rows = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="id",
                           outputCol="range").transform(rows)
+        # Windows normalise floating keys first, which would move all texts again.
+        rows = rows.withColumn("range", F.col("range").cast("int"))
     else:
-        rows = rows.withColumn("range", F.lit(0.0))
+        rows = rows.withColumn("range", F.lit(0))
     by_range = Window.orderBy("range")
     ends = by_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     firsts = (rows.groupBy("range").agg(F.max("doc_id").alias("doc_id"))
