@@ -4,8 +4,8 @@ A document is its set of word shingles.  One hash of every shingle fills a
 sketch (one-permutation hashing); empty bins borrow from filled ones in an
 order fixed for each bin.  Sketches are cut into bands, and documents that
 share a band meet in a bucket.  Within a bucket all are compared with one
-centre instead of with each other; only documents that no centre links are
-then compared with the rest.
+centre instead of with each other; documents that it doesn't link find others
+by the shingles in which both differ from it.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentibar.llm.tables import keep, landed
@@ -116,14 +116,64 @@ def components(links: DataFrame) -> DataFrame:
         labels = labels.select("id", "label")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Of the pairs ``a, b`` those whose full sets are alike."""
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` with ``linked``, whether their full sets are alike."""
     a = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
     b = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
     common = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - common
-    return (pairs.join(a, "a").join(b, "b").where(100 * common >= percent * union)
-            .select("a", "b"))
+    return (pairs.join(a, "a").join(b, "b")
+            .select("a", "b", (100 * common >= percent * union).alias("linked")))
+
+
+def _pairs_beside_centres(stars: DataFrame, sets: DataFrame, labels: DataFrame,
+                          percent: int) -> DataFrame:
+    """Pairs ``a, b`` of different labels that may be linked though their centre links
+    at most one of them; ``stars`` has each centre ``a`` with its members ``b``.
+
+    Sets of sizes m and n are linked when they differ in at most
+    ``(m + n) * share`` shingles.  So if a set is too far from the centre, any
+    set linked to it differs from the centre in some of the same shingles, and
+    the two sizes say in how many.  Each set therefore files only the rarest of
+    its differences, as many as a linked set cannot all lack.  Copies with
+    edits of their own don't meet, however many they are.
+    """
+    share = (100 - percent) / (100 + percent) + 1e-12
+    label = lambda key: labels.select(F.col("id").alias(key), F.col("label").alias(f"label_{key}"))
+    members = (stars.join(label("a"), "a", "left").join(label("b"), "b", "left")
+               .select(F.col("a").alias("centre"), F.col("b").alias("id"),
+                       F.coalesce("label_b", "b").alias("label"),
+                       (F.coalesce("label_b", "b") != F.coalesce("label_a", "a")).alias("apart")))
+    unsettled = (members.groupBy("centre").agg(F.max("apart").alias("any"), F.count("*").alias("n"))
+                 .where("any and n > 1").select("centre"))
+    around = sets.select(F.col("id").alias("centre"), F.col("shingles").alias("core"))
+    differing = F.concat(F.array_except("shingles", "core"), F.array_except("core", "shingles"))
+    filed = (members.join(unsettled, "centre").join(around, "centre").join(sets, "id")
+             .select("centre", "id", "label", "apart", F.size("shingles").alias("n"),
+                     F.size("core").alias("m"), differing.alias("differing"))
+             .select("*", F.size("differing").alias("d"), F.explode("differing").alias("shingle"))
+             .drop("differing"))
+    filed = keep(filed, "differences")
+    counts = filed.where("apart").groupBy("centre", "shingle").agg(F.count("*").alias("holders"))
+    rarest = Window.partitionBy("centre", "id").orderBy("holders", "shingle")
+    placed = (filed.join(counts, ["centre", "shingle"], "left")
+              .withColumn("holders", F.coalesce("holders", F.lit(0)))
+              .withColumn("place", F.row_number().over(rarest)).where("holders > 0"))
+    # At least so many differences are shared with a linked set: by one that is
+    # apart from the centre, and by any that is linked to one apart.
+    apart_shares = (F.col("d") - share * (F.col("n") + F.col("m"))) / 2
+    other_shares = (F.col("d") + share * (F.col("m") - F.col("n"))) / 2
+    files = lambda shares: F.col("place") <= F.col("d") - F.greatest(F.ceil(shares - 1e-6), F.lit(1)) + 1
+    placed = keep(placed.withColumn("asks", F.col("apart") & files(apart_shares))
+                  .withColumn("answers", files(other_shares)).where("asks or answers"),
+                  "rare_differences")
+    x, y = placed.where("asks").alias("x"), placed.where("answers").alias("y")
+    left = F.least(F.col("x.d") - F.col("x.place"), F.col("y.d") - F.col("y.place")) + 1
+    needed = F.col("x.d") + F.col("y.d") - share * (F.col("x.n") + F.col("y.n"))
+    same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("centre", "shingle")]
+    return (x.join(y, [*same, F.col("x.label") != F.col("y.label"), 2 * left >= needed - 1e-6])
+            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+            .distinct())
 
 
 def group_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -139,8 +189,8 @@ def group_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> Dat
     found = keep(texts.select("doc_id", _sketches(F.col("text"), words).alias("s"))
                  .select("doc_id", "s.*"), "sketches")
     unique = (found.where("n > 0").groupBy("digest")
-              .agg(F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("bands").alias("bands")))
-    placed = unique.select("id", "n", F.explode("bands").alias("bucket"))
+              .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")))
+    placed = unique.select("id", F.explode("bands").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = keep(placed.join(shared, "bucket"), "bucket_members")
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
@@ -151,30 +201,14 @@ def group_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> Dat
     # The document that meets most others is likeliest the one they were copied from.
     fame = members.groupBy("id").agg(F.sum("size").alias("fame"))
     centres = (members.join(fame, "id").groupBy("bucket")
-               .agg(F.max(F.struct("fame", "id", "n")).alias("centre")))
-    ratio = percent / 100 - 1e-9
-    fits = lambda n, m: (n >= m * ratio) & (m >= n * ratio)
-    stars = (members.join(centres, "bucket")
-             .where((F.col("id") != F.col("centre.id")) & fits(F.col("n"), F.col("centre.n")))
-             .select(F.col("centre.id").alias("a"), F.col("id").alias("b")).distinct())
-    links = keep(_confirmed(stars, sets, percent), "star_links")
-
-    # In each bucket, members outside its largest component meet those of others.
+               .agg(F.max_by("id", F.struct("fame", "id")).alias("centre")))
+    stars = keep(members.join(centres, "bucket").where("id != centre")
+                 .select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct(), "stars")
+    links = keep(_compared(stars, sets, percent).where("linked").select("a", "b"), "star_links")
     labels = components(links)
-    labelled = keep(members.join(labels, "id", "left").select(
-        "bucket", "id", "n", F.coalesce("label", "id").alias("label")), "labelled_members")
-    main = (labelled.groupBy("bucket", "label").agg(F.count("*").alias("size")).groupBy("bucket")
-            .agg(F.max(F.struct("size", "label")).alias("main"), F.count("*").alias("parts"))
-            .where("parts > 1").select("bucket", F.col("main.label").alias("main")))
-    outside = (labelled.join(main, "bucket").where("label != main")
-               .select("bucket", F.col("id").alias("a"), F.col("n").alias("m"),
-                       F.col("label").alias("label_a")))
-    rest = (outside.join(labelled, "bucket")
-            .where((F.col("label") != F.col("label_a")) & fits(F.col("n"), F.col("m")))
-            .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
-    rest = rest.join(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")),
-                     ["a", "b"], "left_anti")
-    more = keep(_confirmed(rest, sets, percent), "other_links")
+
+    others = _pairs_beside_centres(stars, sets, labels, percent)
+    more = keep(_compared(others, sets, percent).where("linked").select("a", "b"), "other_links")
     if not more.isEmpty():
         labels = components(links.unionAll(more))
 
