@@ -2,8 +2,8 @@
 
 Spark splits each text into pre-tokens with the vocabulary's pattern; a task
 then encodes every different pre-token of an Arrow batch once.  Merging works
-on a linked list of byte positions and a queue of merge ranks, so a pre-token
-of n bytes takes O(n log n) steps however long it is.
+on a linked list of byte positions and a queue of merge ranks that many
+pre-tokens share, so the steps for n bytes hardly depend on how they are divided.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ import base64
 import os
 from array import array
 from functools import lru_cache
-from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +29,9 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
 #: Different pre-tokens a Python worker remembers between batches.
 REMEMBERED = 500_000
 
+#: Characters of different pre-tokens that share one queue; a longer one has its own.
+MERGED_TOGETHER = 500_000
+
 
 class Vocabulary:
     """Byte strings with their merge ranks, which are also the token ids."""
@@ -42,80 +44,126 @@ class Vocabulary:
             strings[rank] = string
         self.strings = pa.array(strings, pa.large_binary())
         self.words = [0] * (size // 256 + 1)
+        self.bytes = np.array([ranks.get(bytes([x]), -1) for x in range(256)], np.int32)
+        self.pairs = np.full(65536, -1, np.int32)
+        for string, rank in ranks.items():
+            if len(string) == 2:
+                self.pairs[string[0] << 8 | string[1]] = rank
         self.known: dict[str, bytes] = {}
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Token ids of one pre-token.
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Token ids of each pre-token, as the bytes of 32-bit numbers.
 
-        Positions wait in one bucket per merge rank, leftmost first.  A bitmap in
-        words of 256 ranks marks filled buckets, and ``top`` marks filled words,
-        so the first set bits give the smallest rank.  A position whose parts
-        have been merged since it was queued is passed over.
+        The pre-tokens, none empty, lie end to end in one linked list of
+        positions and never merge with each other.  Positions wait in one
+        bucket per merge rank, the leftmost last, to be taken first; a bucket is
+        sorted again when its turn comes and it has grown.  A bitmap in words of 256 ranks
+        marks filled buckets, and ``top`` marks filled words, so the first set
+        bits give the smallest rank.  A position whose parts have been merged
+        since it was queued is passed over.
         """
-        ranks, words = self.ranks, self.words
-        whole = ranks.get(piece)
-        if whole is not None:
-            return [whole]
-        n, top = len(piece), 0
-        after, before = list(range(1, n + 1)), list(range(-1, n))
-        waiting = [ranks.get(piece[i:i + 2], -1) for i in range(n - 1)]
-        waiting.append(-1)  # rank of the merge that starts at a position, else -1
-        buckets: dict[int, list[int]] = {}
-        fresh = list(enumerate(waiting))
-        while True:
-            for i, rank in fresh:
-                if rank < 0:
-                    continue
-                if rank in buckets:
-                    heappush(buckets[rank], i)
-                else:
-                    buckets[rank] = [i]
-                    words[rank >> 8] |= 1 << (rank & 255)
-                    top |= 1 << (rank >> 8)
-            fresh = ()
-            if not top:
-                break
+        data, ranks, words = b"".join(pieces), self.ranks, self.words
+        n = len(data)
+        begins = np.cumsum([0, *map(len, pieces)])
+        codes = np.frombuffer(data, np.uint8).astype(np.int32)
+        ids = self.bytes[codes]
+        pairs = np.full(n, -1, np.int32)
+        pairs[:-1] = self.pairs[codes[:-1] << 8 | codes[1:]]
+        pairs[begins[1:] - 1] = -1
+        for at, piece in zip(begins.tolist(), pieces):
+            whole = ranks.get(piece)
+            if whole is not None:  # one token, whatever its merges would give
+                pairs[at:at + len(piece)] = -1
+                ids[at:at + len(piece)] = -1
+                ids[at] = whole
+
+        order = np.argsort(pairs, kind="stable")
+        order = order[np.searchsorted(pairs[order], 0):]
+        found, firsts = np.unique(pairs[order], return_index=True)
+        buckets = {rank: places[::-1].tolist() for rank, places in
+                   zip(found.tolist(), np.split(order, firsts[1:]))}
+        top = 0
+        for rank in buckets:
+            words[rank >> 8] |= 1 << (rank & 255)
+            top |= 1 << (rank >> 8)
+
+        border = bytearray(n + 1)  # where a pre-token begins
+        np.frombuffer(border, np.uint8)[begins] = 1
+        token, waiting = array("i", ids.tobytes()), array("i", pairs.tobytes())
+        after, before = array("q", range(1, n + 2)), array("q", range(-1, n))
+        before.append(n - 1)
+        get, unsorted = ranks.get, set()
+        while top:
             at = (top & -top).bit_length() - 1
             word = words[at]
-            bit = word & -word
-            rank = at << 8 | bit.bit_length() - 1
+            rank = at << 8 | (word & -word).bit_length() - 1
             bucket = buckets[rank]
-            i = heappop(bucket)
+            if rank in unsorted:
+                unsorted.discard(rank)
+                bucket.sort(reverse=True)
+            lower = False  # whether a smaller rank has come up
+            while bucket and not lower:
+                i = bucket.pop()
+                if waiting[i] != rank:
+                    continue
+                gone = after[i]
+                after[i] = end = after[gone]
+                before[end] = i
+                token[i] = rank
+                token[gone] = waiting[i] = waiting[gone] = -1
+                if not border[end]:
+                    new = get(data[i:after[end]])
+                    if new is not None:
+                        waiting[i] = new
+                        if new in buckets:
+                            buckets[new].append(i)
+                            unsorted.add(new)
+                        else:
+                            buckets[new] = [i]
+                            words[new >> 8] |= 1 << (new & 255)
+                            top |= 1 << (new >> 8)
+                        lower = new < rank
+                if not border[i]:
+                    i = before[i]
+                    new = get(data[i:end])
+                    if new is None:
+                        waiting[i] = -1
+                    else:
+                        waiting[i] = new
+                        if new in buckets:
+                            buckets[new].append(i)
+                            unsorted.add(new)
+                        else:
+                            buckets[new] = [i]
+                            words[new >> 8] |= 1 << (new & 255)
+                            top |= 1 << (new >> 8)
+                        lower = lower or new < rank
             if not bucket:
                 del buckets[rank]
-                words[at] = word ^ bit
-                if word == bit:
-                    top &= top - 1
-            if waiting[i] != rank:
-                continue
-            gone = after[i]
-            after[i] = end = after[gone]
-            waiting[gone] = -1
-            before[end] = i
-            waiting[i] = right = ranks.get(piece[i:after[end]], -1) if end < n else -1
-            left = before[i]
-            if left >= 0:
-                waiting[left] = rank = ranks.get(piece[left:end], -1)
-                fresh = ((left, rank), (i, right))
-            else:
-                fresh = ((i, right),)
-        ids, i = [], 0
-        while i < n:
-            ids.append(ranks[piece[i:after[i]]])
-            i = after[i]
-        return ids
+                words[at] ^= 1 << (rank & 255)
+                if not words[at]:
+                    top ^= 1 << at
+        ids = np.frombuffer(token, np.int32)
+        left = ids >= 0
+        ends = 4 * np.concatenate([[0], np.cumsum(left)])[begins]
+        packed = ids[left].tobytes()
+        return [packed[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())]
 
     def encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pre-tokens laid end to end, and the number of ids of each."""
         coded = pieces.dictionary_encode()
-        known, found = self.known, []
-        for piece in coded.dictionary.to_pylist():
-            ids = known.get(piece)
-            if ids is None:
-                ids = array("i", self.merge(piece.encode())).tobytes()
-                if len(known) < REMEMBERED and len(piece) <= 64:
-                    known[piece] = ids
-            found.append(ids)
+        strings = coded.dictionary.to_pylist()
+        found = list(map(self.known.get, strings))
+        new = [k for k, ids in enumerate(found) if ids is None]
+        while new:
+            size, group = 0, []
+            while new and size < MERGED_TOGETHER:
+                group.append(new.pop())
+                size += len(strings[group[-1]])
+            for k, ids in zip(group, self.merge([strings[k].encode() for k in group])):
+                found[k] = ids
+                if len(self.known) < REMEMBERED and len(strings[k]) <= 64:
+                    self.known[strings[k]] = ids
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         starts = np.cumsum(sizes) - sizes
         flat = np.frombuffer(b"".join(found), np.int32)

@@ -1,5 +1,6 @@
 import os
 import random
+from array import array
 
 import pytest
 import tiktoken
@@ -44,7 +45,10 @@ def test_empty_table(spark, rank_file):
 def test_merges_equal_the_library_on_long_pieces(rank_file, library):
     random.seed(8)
     words = byte_pairs.vocabulary(byte_pairs.read_ranks(rank_file))
-    for letters in ("ab", "thean", "aeilnostr"):
-        for size in (1, 2, 7, 40, 3000):
-            piece = "".join(random.choice(letters) for _ in range(size))
-            assert words.merge(piece.encode()) == library.encode_ordinary(piece)
+    pieces = ["".join(random.choice(letters) for _ in range(size))
+              for letters in ("a", "ab", "thean", "aeilnostr", "éß日本")
+              for size in (1, 2, 7, 40, 3000)]
+    merged = words.merge([piece.encode() for piece in pieces])
+    for piece, ids in zip(pieces, merged):
+        assert array("i", ids).tolist() == library.encode_ordinary(piece)
+    assert words.merge([piece.encode() for piece in reversed(pieces)]) == merged[::-1]
