@@ -8,7 +8,7 @@ on the map side and no group is ever collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentibar.functions import sentiment as S
@@ -50,13 +50,16 @@ def scored_news(articles: DataFrame, probabilities: DataFrame,
     return arts.join(probs, "article_id", "inner")
 
 
+def _exact_sum(column: str) -> Column:
+    """Sum of probabilities that doesn't depend on the order of the rows."""
+    return F.sum(F.col(column).try_cast("decimal(20,18)")).cast("double").alias(f"sum_{column}")
+
+
 def _daily_aggregates(scored: DataFrame) -> DataFrame:
     label = F.col("label")
     return (scored.groupBy("symbol", "date")
             .agg(F.count(F.lit(1)).alias("article_count"),
-                 F.sum("positive").alias("sum_positive"),
-                 F.sum("negative").alias("sum_negative"),
-                 F.sum("neutral").alias("sum_neutral"),
+                 *[_exact_sum(c) for c in ("positive", "negative", "neutral")],
                  F.coalesce(F.sum("comment_count"), F.lit(0)).cast("bigint")
                  .alias("total_comments"),
                  *[F.count_if(label == c).alias(f"n_{c}") for c in CLASSES_ALPHABETICAL]))

@@ -26,7 +26,7 @@ def _feed(spark: SparkSession, root: str) -> DataFrame:
 def flatten_pages(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Write the flat page-article table below ``out_dir`` and return it."""
     flat = news_ops.flatten_news_pages(_pages(spark, root))
-    return write_table(flat, f"{out_dir}/page_articles", keys=("page_id", "position"))
+    return write_table(flat, f"{out_dir}/page_articles")
 
 
 def flatten_news_pages(spark: SparkSession, root: str) -> DataFrame:

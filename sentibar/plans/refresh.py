@@ -93,7 +93,7 @@ def refresh_chain(spark: SparkSession, tables: Landed, out: str) -> DataFrame:
         sig_ops.current_model_signals(tables.model_signals), clean), ("symbol", "model", "date"))
     ledger = _stage(spark, f"{out}/strategy_ledger", lambda: sig_ops.sweep_ledger(
         series, daily, tables.override_grid).select(
-        *sig_ops.SWEEP_KEYS, "date", *LEDGER_COLUMNS, "changed"), sig_ops.SWEEP_KEYS)
+        *sig_ops.SWEEP_KEYS, "date", *LEDGER_COLUMNS, "changed"))  # series are together already
     return _stage(spark, f"{out}/strategy_metrics", lambda: sig_ops.sweep_metrics(ledger),
                   sig_ops.SWEEP_KEYS)
 
@@ -121,47 +121,30 @@ def build_panel(tables: Landed) -> DataFrame:
     return align.sentiment_panel(price_features(clean), daily)
 
 
-def _watermarks(tables: Landed) -> DataFrame:
-    """Latest delivery times (and bar date) an update has seen."""
-    parts = [
-        tables.bars.agg(F.max("ingested_at").alias("t"), F.max("date").alias("d"))
-        .select(F.lit("bars").alias("source"), "t", "d"),
-        tables.news_feed.agg(F.max("received_at").alias("t"))
-        .select(F.lit("feed").alias("source"), "t", F.lit(None).cast("date").alias("d")),
-        tables.news_pages.agg(F.max("fetched_at").alias("t"))
-        .select(F.lit("pages").alias("source"), "t", F.lit(None).cast("date").alias("d")),
-        tables.article_scores.agg(F.max("scored_at").alias("t"))
-        .select(F.lit("scores").alias("source"), "t", F.lit(None).cast("date").alias("d")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def changed_symbols(tables: Landed, marks: DataFrame) -> DataFrame:
-    """Symbols with any input delivered after the watermarks: new or late
-    bars, feed records, pages, or rescored articles (mapped to symbols)."""
-    m = {r["source"]: (r["t"], r["d"]) for r in marks.collect()}
-    bt, bd = m.get("bars", (None, None))
-    bars = tables.bars.where(
-        (F.col("ingested_at") > F.lit(bt)) | (F.col("date") > F.lit(bd))
-        if bt is not None else F.lit(True)).select("symbol")
-    ft = m.get("feed", (None, None))[0]
-    feed = tables.news_feed.where(
-        F.col("received_at") > F.lit(ft) if ft is not None else F.lit(True)).select(
-        news_ops.normalize_symbol("symbol").alias("symbol"))
-    pt = m.get("pages", (None, None))[0]
-    pages = tables.news_pages.where(
-        F.col("fetched_at") > F.lit(pt) if pt is not None else F.lit(True)).select(
-        news_ops.normalize_symbol("symbol").alias("symbol"))
-    st = m.get("scores", (None, None))[0]
-    rescored = tables.article_scores.where(
-        F.col("scored_at") > F.lit(st) if st is not None else F.lit(True)).select(
-        F.col("article_id"))
-    deliveries = news_ops.news_deliveries(tables.news_pages, tables.news_feed)
-    by_score = deliveries.join(rescored, "article_id", "left_semi").select("symbol")
-    return bars.unionByName(feed).unionByName(pages).unionByName(by_score).distinct()
+def input_digests(tables: Landed) -> DataFrame:
+    """``source, symbol, n, digest``: what each symbol's rows of each input hold,
+    whatever their order and delivery times."""
+    def digest(df: DataFrame, source: str, symbol) -> DataFrame:
+        content = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+        return (df.select(symbol.alias("symbol"), content.alias("content"))
+                .where("symbol is not null").groupBy("symbol")
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("content").alias("digest"))
+                .select(F.lit(source).alias("source"), "symbol", "n", "digest"))
+
+    listed = (news_ops.news_deliveries(tables.news_pages, tables.news_feed)
+              .select("symbol", "article_id").distinct())
+    normal = news_ops.normalize_symbol("symbol")
+    return (digest(tables.bars, "bars", F.col("symbol"))
+            .unionByName(digest(tables.news_feed, "feed", normal))
+            .unionByName(digest(tables.news_pages, "pages", normal))
+            .unionByName(digest(tables.article_scores.join(listed, "article_id"), "scores",
+                                F.col("symbol"))))
+
+
+def changed_symbols(digests: DataFrame, seen: DataFrame) -> DataFrame:
+    """Symbols of which any input differs from what the last update has seen:
+    new, late, restated or withdrawn rows, however old their delivery times."""
+    return digests.exceptAll(seen).unionAll(seen.exceptAll(digests)).select("symbol").distinct()
 
 
 def _only(tables: Landed, symbols: DataFrame) -> Landed:
@@ -187,12 +170,13 @@ def update_panel(spark: SparkSession, tables: Landed, store: str, generation: in
     predecessor, so it is idempotent.  Returns the panel after the update.
     """
     log = _panel_log(spark, store)
-    done = [g for g in storage_generations(spark, f"{store}/watermarks") if g < generation]
+    done = [g for g in storage_generations(spark, f"{store}/seen") if g < generation]
+    digests = storage.write_table(input_digests(tables), f"{store}/digests/gen={generation}")
     if not done:
         log.write(build_panel(tables), generation)
     else:
-        marks = storage.read_table(spark, f"{store}/watermarks/gen={done[-1]}")
-        symbols = storage.write_table(changed_symbols(tables, marks),
+        seen = storage.read_table(spark, f"{store}/seen/gen={done[-1]}")
+        symbols = storage.write_table(changed_symbols(digests, seen),
                                       f"{store}/changed/gen={generation}")
         fresh = build_panel(_only(tables, symbols))
         buckets = log.buckets_of(symbols)
@@ -202,7 +186,7 @@ def update_panel(spark: SparkSession, tables: Landed, store: str, generation: in
             gone = (old.join(symbols, "symbol", "left_semi").select("symbol", "date")
                     .join(fresh.select("symbol", "date"), ["symbol", "date"], "left_anti"))
         log.write(fresh, generation, deleted=gone)
-    storage.write_table(_watermarks(tables), f"{store}/watermarks/gen={generation}")
+    storage.write_table(digests, f"{store}/seen/gen={generation}")
     return log.current().select(*align.PANEL_COLUMNS)
 
 

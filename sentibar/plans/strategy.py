@@ -56,7 +56,7 @@ def drawdown(spark: SparkSession, root: str) -> DataFrame:
 
 def write_ledger(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     out = ledger(spark, root).select(*KEYS, "date", *bt.LEDGER_COLUMNS)
-    return write_table(out, f"{out_dir}/ledger", keys=(*KEYS, "date"))
+    return write_table(out, f"{out_dir}/ledger")  # the windows left each series together, in order
 
 
 def backtest_ledger(spark: SparkSession, root: str) -> DataFrame:

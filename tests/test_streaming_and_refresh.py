@@ -4,6 +4,7 @@ batch equivalents, also after a stop and restart."""
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -144,6 +145,16 @@ def test_panel_upsert_equals_full_rebuild_and_reruns_cleanly(spark, odd, scratch
     same(again.select(*refresh.UPSERT_COLUMNS), expected, ["symbol", "date"])
 
 
+def test_panel_update_finds_rows_that_land_late_with_early_delivery_times(spark, odd, scratch):
+    full = refresh.Landed.read(spark, odd)
+    half = replace(full, news_feed=full.news_feed.where("pmod(xxhash64(id), 2) = 0"))
+    store = f"{scratch}/late"
+    refresh.update_panel(spark, half, store, 1)
+    updated = refresh.update_panel(spark, full, store, 2).select(*refresh.UPSERT_COLUMNS)
+    expected = panel.panel(spark, odd).select(*refresh.UPSERT_COLUMNS)
+    same(updated, expected, ["symbol", "date"])
+
+
 def test_daily_refresh_resumes_after_a_stop(spark, odd, monkeypatch):
     def stop(*args, **kwargs):
         raise RuntimeError("stopped")
