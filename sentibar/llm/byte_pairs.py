@@ -32,6 +32,9 @@ REMEMBERED = 500_000
 #: Characters of different pre-tokens that share one queue; a longer one has its own.
 MERGED_TOGETHER = 500_000
 
+#: Pre-tokens whose ids are laid end to end at a time; bounds the memory that takes.
+LAID_TOGETHER = 500_000
+
 
 class Vocabulary:
     """Byte strings with their merge ranks, which are also the token ids."""
@@ -168,11 +171,15 @@ class Vocabulary:
         starts = np.cumsum(sizes) - sizes
         flat = np.frombuffer(b"".join(found), np.int32)
         which = coded.indices.to_numpy(zero_copy_only=False)
-        counts = sizes[which]
-        ends = np.cumsum(counts)
-        total = int(ends[-1]) if len(ends) else 0
-        at = np.repeat(starts[which] - (ends - counts), counts) + np.arange(total)
-        return flat[at], counts
+        laid = [np.empty(0, np.int32)]
+        for at in range(0, len(which), LAID_TOGETHER):
+            some = which[at:at + LAID_TOGETHER]
+            counts = sizes[some]
+            ends = np.cumsum(counts)
+            places = np.repeat(starts[some] - (ends - counts), counts)
+            places += np.arange(len(places))
+            laid.append(flat[places])
+        return np.concatenate(laid), sizes.astype(np.int32)[which]
 
 
 @lru_cache(maxsize=2)
