@@ -1,159 +1,65 @@
-"""Distributed headline scoring with a pluggable model.
+"""Scoring headlines with a classifier learnt from headlines already labelled.
 
-``score_headlines`` streams titles to Python workers in Arrow batches
-(``mapInPandas``), calls a scorer that maps a list of titles to an (n, 3)
-array of logits in the order positive, negative, neutral, and turns logits
-into probabilities and a label with the same JVM expressions used for
-landed scorer output.  The scorer is built once per Python worker by a
-picklable factory, so a large model is loaded once per executor, not per
-row or per batch.
-
-Two factories ship:
-
-* ``onnx_scorer(model_path, tokenizer_path)`` - a pretrained sequence
-  classifier exported to ONNX with its ``tokenizer.json`` (for example a
-  financial-news sentiment model).  Long titles are scored in full: token
-  windows are scored separately and their logits averaged.
-* ``lexicon_scorer`` - a small deterministic word-list scorer.  It is a
-  stand-in for tests and offline runs, not equivalent to a trained model.
-
-NULL and blank titles get NULL scores.
+Words are hashed into a sparse count vector and weighed by a multinomial
+logistic regression.  Fitting and scoring run inside Spark over whole titles.
 """
 
 from __future__ import annotations
 
-import re
-import sys
-import types
-from collections.abc import Callable, Iterator
-from functools import partial
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.ml import PipelineModel, Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from sentibar.functions.sentiment import article_label, softmax3
-
-Scorer = Callable[[list], np.ndarray]
-
-# Word lists of the stand-in scorer (lower case, matched as whole words).
-POSITIVE_WORDS = frozenset("""
-beat beats climb climbs gain gains growth higher jump jumps lift lifts outperform
-profit profits raise raises rally rallies record rise rises rising soar soars strong
-surge surges upgrade upgraded upgrades win wins boost boosts expand expands
-""".split())
-NEGATIVE_WORDS = frozenset("""
-cut cuts decline declines downgrade downgraded downgrades drop drops exit fall falls
-fraud lawsuit loss losses lower miss misses plunge plunges probe recall shrink shrinks
-sink sinks slump slumps tumble tumbles warning weak weakness layoffs
-""".split())
-
-_WORD = re.compile(r"[^\W\d_]+", re.UNICODE)
-
-
-def _lexicon_logits(titles: list) -> np.ndarray:
-    out = np.full((len(titles), 3), np.nan)
-    for i, title in enumerate(titles):
-        if title is None or not str(title).strip():
-            continue
-        words = [w.lower() for w in _WORD.findall(str(title))]
-        pos = sum(w in POSITIVE_WORDS for w in words)
-        neg = sum(w in NEGATIVE_WORDS for w in words)
-        out[i] = (float(pos), float(neg), 0.5)
-    return out
-
-
-def lexicon_scorer() -> Scorer:
-    """Factory of the word-list stand-in scorer."""
-    return _lexicon_logits
-
-
-def _onnx_build(model_path: str, tokenizer_path: str, max_tokens: int) -> Scorer:
-    import onnxruntime as ort
-    from tokenizers import Tokenizer
-
-    session = ort.InferenceSession(model_path, providers=["CPUExecutionProvider"])
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    inputs = {i.name for i in session.get_inputs()}
-    body = max_tokens - 2
-    cls_id = tokenizer.token_to_id("[CLS]")
-    sep_id = tokenizer.token_to_id("[SEP]")
-
-    def run(ids: list[int]) -> np.ndarray:
-        seq = np.array([[cls_id, *ids, sep_id]], dtype=np.int64)
-        feed = {"input_ids": seq, "attention_mask": np.ones_like(seq)}
-        if "token_type_ids" in inputs:
-            feed["token_type_ids"] = np.zeros_like(seq)
-        return session.run(None, {k: v for k, v in feed.items() if k in inputs})[0][0]
-
-    def score(titles: list) -> np.ndarray:
-        out = np.full((len(titles), 3), np.nan)
-        for i, title in enumerate(titles):
-            if title is None or not str(title).strip():
-                continue
-            ids = tokenizer.encode(str(title), add_special_tokens=False).ids
-            windows = [ids[k:k + body] for k in range(0, max(len(ids), 1), body)]
-            out[i] = np.mean([run(w) for w in windows], axis=0)[:3]
-        return out
-
-    return score
-
-
-def onnx_scorer(model_path: str, tokenizer_path: str, max_tokens: int = 512):
-    """Factory of an ONNX sequence-classifier scorer (logits in the order
-    positive, negative, neutral)."""
-    return partial(_onnx_build, model_path, tokenizer_path, max_tokens)
-
-
-def _scorer_for(factory) -> Scorer:
-    """The scorer built by ``factory``, built at most once per Python worker
-    (workers are reused across tasks, and the cache lives in the worker's
-    module table)."""
-    cache = sys.modules.setdefault("_headline_scorers", types.ModuleType("_headline_scorers"))
-    loaded = cache.__dict__.setdefault("loaded", {})
-    key = repr(factory)
-    if key not in loaded:
-        loaded[key] = factory()
-    return loaded[key]
-
-
-LOGIT_SCHEMA = T.StructType([
-    T.StructField("symbol", T.StringType()),
-    T.StructField("article_id", T.StringType()),
-    T.StructField("logit_positive", T.DoubleType()),
-    T.StructField("logit_negative", T.DoubleType()),
-    T.StructField("logit_neutral", T.DoubleType()),
-])
-
-
-def headline_logits(articles: DataFrame, factory=lexicon_scorer) -> DataFrame:
-    """Logits of every article title, computed in Arrow batches."""
-
-    def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        scorer = _scorer_for(factory)
-        for pdf in frames:
-            logits = np.asarray(scorer(pdf["title"].tolist()), dtype=float).reshape(-1, 3)
-            yield pd.DataFrame({
-                "symbol": pdf["symbol"], "article_id": pdf["article_id"],
-                "logit_positive": logits[:, 0], "logit_negative": logits[:, 1],
-                "logit_neutral": logits[:, 2]})
-
-    return articles.select("symbol", "article_id", "title").mapInPandas(batches, LOGIT_SCHEMA)
-
-
-# Ship this module's functions to Python workers by value, so scoring runs
-# on executors where the library itself is not installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
-def score_headlines(articles: DataFrame, factory=lexicon_scorer) -> DataFrame:
-    """Positive, negative and neutral probabilities and a label per article,
-    from its title only."""
-    logits = headline_logits(articles, factory)
-    probs = logits.withColumn("p", softmax3("logit_positive", "logit_negative", "logit_neutral"))
-    p = [F.col("p.positive"), F.col("p.negative"), F.col("p.neutral")]
-    return probs.select("symbol", "article_id", p[0].alias("positive"), p[1].alias("negative"),
-                        p[2].alias("neutral"), article_label(*p).alias("label"))
+from sentibar.functions.sentiment import article_label
+
+#: Order of the classifier's classes.
+CLASSES = ("positive", "negative", "neutral")
+
+
+def _has_words() -> Column:
+    return F.coalesce(F.regexp_like("title", F.lit(r"[\p{L}\p{N}]")), F.lit(False))
+
+
+def fit_scorer(labelled: DataFrame, cells: int = 1 << 16, penalty: float = 1e-3,
+               iterations: int = 50) -> PipelineModel | None:
+    """Learn the ``label`` (positive, negative or neutral) of ``title``.
+
+    Rows with another label or a title without words are ignored; None when no
+    row is left.  ``cells`` bounds the size of the model, whatever the number
+    of different words.
+    """
+    number = F.array_position(F.array(*map(F.lit, CLASSES)), F.col("label")) - 1
+    rows = (labelled.where(_has_words()).select("title", number.cast("double").alias("_class"))
+            .where(F.col("_class") >= 0))
+    if rows.isEmpty():
+        return None
+    return Pipeline(stages=[
+        RegexTokenizer(inputCol="title", outputCol="_words", pattern=r"[^\p{L}\p{N}]+"),
+        HashingTF(inputCol="_words", outputCol="_counts", numFeatures=cells),
+        LogisticRegression(featuresCol="_counts", labelCol="_class", predictionCol="_found",
+                           rawPredictionCol="_raw", probabilityCol="_chances",
+                           family="multinomial", regParam=penalty, maxIter=iterations),
+    ]).fit(rows)
+
+
+def score_headlines(articles: DataFrame, scorer: PipelineModel | None) -> DataFrame:
+    """``symbol, article_id``, the probability of each class and the likeliest as
+    ``label``, from the title alone.  Titles that are NULL or without words get
+    NULLs, as do all without a ``scorer``."""
+    rows = articles.select("symbol", "article_id", "title")
+    if scorer is None:
+        chances = F.lit(None).cast("array<double>")
+    else:
+        known = _has_words()
+        rows = scorer.transform(rows.withColumn("_known", known)
+                                .withColumn("title", F.coalesce("title", F.lit(""))))
+        chances = F.when(F.col("_known"), vector_to_array("_chances"))
+    rows = rows.select("symbol", "article_id", chances.alias("p"))
+    # A class that no labelled headline had may be missing at the end.
+    found = [F.when(F.col("p").isNotNull(), F.coalesce(F.get("p", F.lit(i)), F.lit(0.0))).alias(name)
+             for i, name in enumerate(CLASSES)]
+    return (rows.select("symbol", "article_id", *found)
+            .withColumn("label", article_label(*CLASSES)))

@@ -81,15 +81,19 @@ def threshold_sweep(series: DataFrame, daily: DataFrame, grid: DataFrame) -> Dat
 
 
 def sweep_ledger(series: DataFrame, daily: DataFrame, grid: DataFrame) -> DataFrame:
-    """Ledger of every (symbol, model) series under every grid strategy.
+    """Ledger of every (symbol, model) series under every grid strategy."""
+    return strategy_ledger(with_sentiment_score(series, daily), grid)
+
+
+def strategy_ledger(scored: DataFrame, grid: DataFrame) -> DataFrame:
+    """As ``sweep_ledger``, for series that hold the day's ``sentiment_score``.
 
     Rows are clustered by (symbol, model) once, before the strategy fan-out:
     the short-series filter, the ledger windows over (symbol, model,
     strategy) and the metrics aggregate all reuse that partitioning, so the
     fanned-out rows are never shuffled.
     """
-    scored = with_sentiment_score(series, daily).repartition(*SERIES_KEYS)
-    scored = with_strategies(long_enough(scored, SERIES_KEYS), grid)
+    scored = with_strategies(long_enough(scored.repartition(*SERIES_KEYS), SERIES_KEYS), grid)
     adjusted = override_signal("predicted_signal", "sentiment_score",
                                F.col("lower"), F.col("upper"))
     staged = (scored.withColumn("model_signal", F.col("predicted_signal"))

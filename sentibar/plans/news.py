@@ -4,6 +4,7 @@ current article table, headline probabilities and daily sentiment."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sentibar.operators import news as news_ops
 from sentibar.operators import scoring
@@ -98,10 +99,13 @@ def sentiment_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return sent_ops.sentiment_score_quantiles(inputs.daily_sentiment(spark, root))
 
 
-def score_headlines(spark: SparkSession, root: str, factory=None) -> DataFrame:
-    """Score the title of every current article in distributed batches with
-    ``factory``'s model (the word-list stand-in when None)."""
-    articles = inputs.current_news(spark, root)
-    if factory is None:
-        return scoring.score_headlines(articles)
-    return scoring.score_headlines(articles, factory)
+def score_headlines(spark: SparkSession, root: str) -> DataFrame:
+    """Score the title of every current article, those never scored before
+    included, with a classifier learnt from all titles that the landed scorer
+    has labelled."""
+    out_dir = run_folder(spark, "score_headlines", root)
+    articles = write_table(inputs.current_news(spark, root).select("symbol", "article_id", "title"),
+                           f"{out_dir}/titles")
+    labels = (inputs.probabilities(spark, root).where(F.col("model") == inputs.SCORER)
+              .select("article_id", "label"))
+    return scoring.score_headlines(articles, scoring.fit_scorer(articles.join(labels, "article_id")))

@@ -20,6 +20,16 @@ def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
+def version(spark: SparkSession, root: str, names: tuple[str, ...]) -> str:
+    """Changes when a file of the tables ``names`` is added, replaced or removed.
+    Only the list of files is read, not what they hold."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([table_path(root, name) for name in names]))
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    found = files.agg(F.count(F.lit(1)).alias("files"), F.sum(each).alias("digest")).first()
+    return f"{found.files}_{found.digest}"
+
+
 def read_bars(spark: SparkSession, root: str) -> DataFrame:
     return read_landed(spark, root, "bars")
 

@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sentibar.operators import model as mdl
+from sentibar.operators.backtest import backtest_ledger, backtest_metrics
 from sentibar.plans import modeling
 from sentibar.schemas import MODEL_FEATURES
+from sentibar.sources import landed
 
 
 def planted(spark, symbols=("A", "B"), n=120, seed=5):
@@ -73,3 +75,27 @@ def test_report_rows_are_complete(spark, odd):
     for r in report:
         for value in (r.precision, r.recall, r.f1):
             assert value is None or 0.0 <= value <= 1.0
+
+
+def test_forest_is_fitted_once_and_its_signals_are_traded(spark, small, monkeypatch):
+    fits = []
+    fit = mdl.train_signal_model
+    monkeypatch.setattr(mdl, "train_signal_model",
+                        lambda scaled, **params: fits.append(1) or fit(scaled, trees=5, max_depth=4))
+    swept = modeling.forest_strategy_backtest(spark, small).toPandas()
+    predicted = modeling.predict_signals(spark, small)
+    assert len(fits) <= 1  # none when another test has fitted it
+    grid = landed.read_override_grid(spark, small).count()
+    assert len(swept) == grid * swept.symbol.nunique()
+
+    _, _, days = modeling.fitted_model(spark, small)
+    series = predicted.join(days.select("symbol", "date", "close"), ["symbol", "date"])
+    direct = backtest_metrics(backtest_ledger(series, ["symbol"]), ["symbol"]).toPandas()
+    base = swept[swept.strategy == "base"].set_index("symbol")
+    for row in direct.itertuples():
+        assert base.final_return_tc[row.symbol] == pytest.approx(row.final_return_tc, abs=1e-12)
+    assert (base.changed == 0).all()
+
+    report = modeling.forest_threshold_report(spark, small).toPandas()
+    assert len(report) == 6 * grid
+    assert len(fits) <= 1

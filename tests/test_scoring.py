@@ -1,23 +1,50 @@
-"""Distributed headline scoring with the stand-in word-list model."""
+"""Headline scoring: agreement on articles kept out of fitting, and odd titles."""
 
 from __future__ import annotations
 
-from sentibar.operators.scoring import score_headlines
+from pyspark.sql import functions as F
 
+from sentibar.operators.scoring import fit_scorer, score_headlines
+from sentibar.plans import inputs, news
 
-def test_scores_whole_titles_and_leaves_blank_ones_empty(spark):
+
+def test_held_out_labels_are_found_better_than_by_the_most_frequent_one(spark, medium):
+    labels = inputs.probabilities(spark, medium).where(F.col("model") == inputs.SCORER)
+    rows = (inputs.current_news(spark, medium).select("symbol", "article_id", "title")
+            .join(labels.select("article_id", F.col("label").alias("truth")), "article_id")
+            .where("truth is not null").cache())
+    held_out = F.crc32(F.col("article_id").cast("binary")) % 5 == 0
+    scorer = fit_scorer(rows.where(~held_out).withColumnRenamed("truth", "label"))
+    found = score_headlines(rows.where(held_out), scorer)
+    both = found.join(rows.select("symbol", "article_id", "truth"), ["symbol", "article_id"])
+    agreed = both.select(F.avg((F.col("label") == F.col("truth")).cast("int"))).first()[0]
+    counts = [r["count"] for r in both.groupBy("truth").count().collect()]
+    assert agreed > max(counts) / sum(counts) + 0.1
+
+
+def test_whole_titles_count_and_blank_ones_stay_empty(spark):
     # Made-up headlines for the test; the long one only turns negative at its end.
-    long_title = " ".join(["steady"] * 5000) + " plunges"
-    rows = [("QRTZ", "1", "Quartz Labs surges after record quarter"),
-            ("QRTZ", "2", "Quartz Labs slumps after guidance cut"),
-            ("QRTZ", "3", "Quartz Labs files quarterly report"),
-            ("QRTZ", "4", None), ("QRTZ", "5", "   "), ("QRTZ", "6", long_title)]
-    articles = spark.createDataFrame(rows, "symbol string, article_id string, title string")
-    out = {r.article_id: r for r in score_headlines(articles.repartition(3)).collect()}
-    assert out["1"].label == "positive" and out["2"].label == "negative"
-    assert out["3"].label == "neutral"
-    assert out["4"].positive is None and out["5"].label is None
-    assert out["6"].label == "negative"
-    for r in out.values():
-        if r.positive is not None:
-            assert abs(r.positive + r.negative + r.neutral - 1) < 1e-12
+    labelled = [("Quartz surges", "positive"), ("Quartz slumps", "negative"), ("Quartz meets", "neutral"),
+                ("Quartz", None), (None, "positive")] * 5
+    scorer = fit_scorer(spark.createDataFrame(labelled, "title string, label string"))
+    rows = [("1", "Labs SURGES"), ("2", " ".join(["steady"] * 5000) + " slumps"), ("3", "Labs meets"),
+            ("4", None), ("5", " - "), ("6", "")]
+    articles = spark.createDataFrame([("QRTZ", *r) for r in rows],
+                                     "symbol string, article_id string, title string")
+    out = {r.article_id: r for r in score_headlines(articles, scorer).collect()}
+    assert [out[k].label for k in "123456"] == ["positive", "negative", "neutral", None, None, None]
+    assert out["4"].positive is None
+    for k in "123":
+        assert abs(out[k].positive + out[k].negative + out[k].neutral - 1) < 1e-9
+
+
+def test_without_labelled_titles_all_scores_are_null(spark):
+    none = spark.createDataFrame([], "title string, label string")
+    assert fit_scorer(none) is None
+    articles = spark.createDataFrame([("A", "1", "Labs")], "symbol string, article_id string, title string")
+    assert score_headlines(articles, None).first().label is None
+
+
+def test_every_current_article_is_scored(spark, odd):
+    out = news.score_headlines(spark, odd)
+    assert out.count() == inputs.current_news(spark, odd).count()
