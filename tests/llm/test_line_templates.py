@@ -32,6 +32,26 @@ def test_drops_boilerplate_with_varying_fields_and_keeps_copies(spark):
     assert line_templates.drop_recurring_lines(df.limit(0)).count() == 0
 
 
+def dropped(spark, texts):
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.n_dropped for r in line_templates.drop_recurring_lines(df).collect()}
+    return [got[i] for i in range(len(texts))]
+
+
+def prose(lines):
+    word = lambda: "".join(random.choice("abcdefghijklmnop") for _ in range(7))
+    return [" ".join(word() for _ in range(random.randint(4, 12))) for _ in range(lines)]
+
+
+def test_drops_blocks_and_lines_between_blanks(spark):
+    # All texts below are made up for the test.
+    random.seed(6)
+    block = ["Home News Sport Weather", "Sign in to your account now", "Choose a language from this list"]
+    rows = [("\n".join(block + prose(5)), 3) for _ in range(20)]
+    rows += [("\n".join(["This site uses cookies to work", "", *prose(4)]), 1) for _ in range(20)]
+    assert dropped(spark, [text for text, _ in rows]) == [lost for _, lost in rows]
+
+
 def test_license_lines_leave_and_prose_stays(spark, medium):
     rows = line_templates.cleaned_documents(spark, medium).collect()
     assert not any("licensed under the Apache License" in r.text for r in rows)
