@@ -52,6 +52,18 @@ def test_drops_blocks_and_lines_between_blanks(spark):
     assert dropped(spark, [text for text, _ in rows]) == [lost for _, lost in rows]
 
 
+def test_copies_and_long_documents_hide_no_boilerplate(spark):
+    # All texts below are made up for the test.
+    random.seed(7)
+    footer, link = "All rights reserved by the owners", "Back to the top of the page"
+    rows = [("\n".join([*prose(5), footer, link]), 2) for _ in range(20)]
+    rows.append(("\n".join(x for line in prose(100) for x in (line, link)), 100))
+    rows += [("\n".join([*copied, footer]), 1) for copied in [prose(8)] for _ in range(200)]
+    edited = prose(8)
+    rows += [("\n".join(edited[:i % 8] + prose(1) + edited[i % 8 + 1:]), 0) for i in range(100)]
+    assert dropped(spark, [text for text, _ in rows]) == [lost for _, lost in rows]
+
+
 def test_license_lines_leave_and_prose_stays(spark, medium):
     rows = line_templates.cleaned_documents(spark, medium).collect()
     assert not any("licensed under the Apache License" in r.text for r in rows)
