@@ -10,7 +10,9 @@ search all texts.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import product
+from operator import or_
 from re import _constants as ops
 from re import _parser
 
@@ -125,17 +127,15 @@ def postings(documents: DataFrame, trigrams: list[str]) -> DataFrame:
 
 def candidates(documents: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """``doc_id`` with the ``kinds`` of the rules whose trigrams the text holds."""
-    needs = [(rule.kind, no, gram, len(grams)) for rule in rules
-             for no, grams in enumerate(sorted(map(sorted, required_trigrams(rule.pattern))))
-             for gram in grams]
-    trigrams = sorted({need[2] for need in needs})
+    needs = {rule.kind: sorted(map(sorted, required_trigrams(rule.pattern))) for rule in rules}
+    trigrams = sorted({gram for words in needs.values() for word in words for gram in word})
     index = keep(postings(documents, trigrams), "trigram_index")
-    asked = F.create_map(*[x for gram in trigrams for x in (F.lit(gram), F.array(*[
-        F.struct(F.lit(kind).alias("kind"), F.lit(no).alias("word"), F.lit(n).alias("needed"))
-        for kind, no, g, n in needs if g == gram]))])
-    return (index.select("doc_id", F.explode(asked[F.col("trigram")]).alias("ask"))
-            .groupBy("doc_id", "ask").count().where("count = ask.needed")
-            .groupBy("doc_id").agg(F.collect_set("ask.kind").alias("kinds")))
+    # A set, as rows may be repeated.
+    held = index.groupBy("doc_id").agg(F.collect_set("trigram").alias("held"))
+    kinds = F.array_compact(F.array(*[
+        F.when(reduce(or_, [F.size(F.array_except(F.array(*map(F.lit, word)), "held")) == 0
+                            for word in words]), F.lit(kind)) for kind, words in needs.items()]))
+    return held.select("doc_id", kinds.alias("kinds")).where(F.size("kinds") > 0)
 
 
 def _spans(text: Column, rule: Rule, no: int) -> Column:
