@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from sentibar.llm.tables import keep, landed
 
@@ -76,16 +77,9 @@ def apportion(df: DataFrame, weight: str, seats: Column, within: list[str], tie:
             .drop("_base", "_missing", "_changed"))
 
 
-def mix(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block_words: int = 64,
-        shards: int = 1024, max_repeats: int = 3, seed: int = 17) -> DataFrame:
-    """Words that the mix takes of each document: ``doc_id, size, source_size,
-    target, taken``.
-
-    Sources in code point order, NULL last, weigh ``weights`` in turn.
-    ``shards`` (over all sources, by size) sets the parallel work and should be
-    a few times the cluster's cores.  Texts that are NULL or empty have size 0
-    and give nothing.  The same rows, parameters and seed give the same mix.
-    """
+def _placed(documents: DataFrame, weights: tuple[int, ...], block_words: int, shards: int,
+            max_repeats: int, seed: int) -> DataFrame:
+    """Documents with their size, their source's figures and their shard of it."""
     sizes = keep(documents.select("doc_id", "source", F.regexp_count(
         F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size")), "document_sizes")
     by_code = Window.orderBy(F.col("source").asc_nulls_last())
@@ -102,9 +96,28 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block_words:
                         "target", blocks, [], "source_no", "source_blocks")
     sources = keep(sources, "mix_sources")
 
-    placed = (sizes.join(sources.withColumnRenamed("source", "_source"),
-                         F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-              .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), "source_shards")))
+    return (sizes.join(sources.withColumnRenamed("source", "_source"),
+                       F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+            .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), "source_shards")))
+
+
+def _in_shard(seed: int) -> WindowSpec:
+    """The seeded order of a shard's documents."""
+    return (Window.partitionBy("source_no", "shard")
+            .orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id"))
+
+
+def mix(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block_words: int = 64,
+        shards: int = 1024, max_repeats: int = 3, seed: int = 17) -> DataFrame:
+    """Words that the mix takes of each document: ``doc_id, size, source_size,
+    target, taken``.
+
+    Sources in code point order, NULL last, weigh ``weights`` in turn.
+    ``shards`` (over all sources, by size) sets the parallel work and should be
+    a few times the cluster's cores.  Texts that are NULL or empty have size 0
+    and give nothing.  The same rows, parameters and seed give the same mix.
+    """
+    placed = _placed(documents, weights, block_words, shards, max_repeats, seed)
     cells = (placed.groupBy("source_no", "shard", "source_blocks", "capped")
              .agg(F.sum("size").alias("shard_size")))
     cells = apportion(cells, "shard_size", F.col("source_blocks"), ["source_no"], "shard", "quota")
@@ -118,15 +131,13 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block_words:
              .select("source_no", "shard", "shard_size", "rounds", "rest", start.alias("first")))
     cells = keep(cells, "mix_shards")
 
-    order = (Window.partitionBy("source_no", "shard")
-             .orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id"))
     end, begin = F.col("end"), F.col("end") - F.col("size")
 
     def overlap(low: Column, high: Column) -> Column:
         return F.greatest(F.lit(0), F.least(end, high) - F.greatest(begin, low))
 
     last = F.col("first") + F.col("rest")  # beyond the shard's end it goes on at the start
-    return (placed.withColumn("end", F.sum("size").over(order))
+    return (placed.withColumn("end", F.sum("size").over(_in_shard(seed)))
             .join(cells, ["source_no", "shard"])
             .withColumn("taken", (F.col("rounds") * F.col("size")
                                   + overlap(F.col("first"), F.least(last, F.col("shard_size")))
@@ -134,12 +145,34 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block_words:
             .select("doc_id", "size", "source_size", "target", "taken"))
 
 
-def mixed_documents(documents: DataFrame, **options) -> DataFrame:
+def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3),
+                    block_words: int = 64, shards: int = 1024, max_repeats: int = 3,
+                    seed: int = 17) -> DataFrame:
     """The mixed corpus in the columns of ``documents``: whole documents, each as
-    often as the mix takes it, a part counting as one when it is half or more.
-    Documents of which nothing is taken leave.  ``options`` are those of ``mix``."""
-    taken = mix(documents, **options).where("taken > 0").select(
-        "doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies"))
+    often as the mix takes it.  The parameters are those of ``mix``.
+
+    A source's documents lie end to end in seeded order, as on a ring.  What its
+    target holds beyond full rounds is a run from a seeded start, and documents
+    that begin in it are taken once more.  So long documents are as likely to
+    stay as short ones, and a source misses its target by less than one document.
+    """
+    placed = _placed(documents, weights, block_words, shards, max_repeats, seed).where("size > 0")
+    before = (Window.partitionBy("source_no").orderBy("shard")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    start = F.pmod(F.xxhash64(F.lit(seed), "source_no"), "source_size")
+    cells = (placed.groupBy("source_no", "shard", "source_size", "target")
+             .agg(F.sum("size").alias("shard_size"))
+             .withColumn("before", F.coalesce(F.sum("shard_size").over(before), F.lit(0)))
+             .withColumn("words", F.round("target").cast("long"))
+             .select("source_no", "shard", "before", start.alias("first"),
+                     F.floor(F.col("words") / F.col("source_size")).alias("rounds"),
+                     (F.col("words") % F.col("source_size")).alias("rest")))
+    cells = keep(cells, "mix_runs")
+    begin = F.col("before") + F.sum("size").over(_in_shard(seed)) - F.col("size")
+    into = F.pmod(F.col("begin") - F.col("first"), F.col("source_size"))
+    taken = (placed.join(cells, ["source_no", "shard"]).withColumn("begin", begin)
+             .select("doc_id", (F.col("rounds") + (into < F.col("rest")).cast("int"))
+                     .cast("int").alias("_copies")))
     return (documents.join(taken.where("_copies > 0"), "doc_id")
             .withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
             .select(*documents.columns))

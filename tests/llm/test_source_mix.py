@@ -58,3 +58,15 @@ def test_odd_rows(spark):
     assert source_mix.mixed_documents(df).columns == df.columns
     assert source_mix.mixed_documents(df).where("doc_id = 3").count() == 3
     assert source_mix.mix(df.limit(0)).count() == 0
+
+
+def test_whole_documents_meet_targets_and_long_ones_stay(spark):
+    # Every tenth document is twenty times as long; a is to give four ninths of its words.
+    rows = [(i, "w " * (2000 if i % 10 == 0 else 100), "a" if i < 900 else "b") for i in range(1200)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    target = {r.source: r.target for r in source_mix.mix(df).join(df, "doc_id")
+              .select("source", "target").distinct().collect()}
+    got = source_mix.mixed_documents(df).selectExpr("source", "size(split(trim(text), ' ')) n").collect()
+    for source in "ab":
+        assert abs(sum(r.n for r in got if r.source == source) - target[source]) < 2000
+    assert 25 <= sum(r.n == 2000 for r in got if r.source == "a") <= 55
