@@ -18,8 +18,6 @@ from sentibar.llm.tables import keep, landed
 #: Verdict, then host and start of the path.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"),
          ("allow", "org/fr/"))
-#: Cells in the table of character sequences of each length; bounds its size.
-CELLS = 1 << 16
 
 
 def _parts(url: Column) -> tuple[Column, Column]:
@@ -55,13 +53,12 @@ def characters(addresses: DataFrame, order: int) -> DataFrame:
 
 
 def fit(labelled: DataFrame, order: int = 3, weight: float = 2.0) -> DataFrame:
-    """Log-likelihood differences by character sequence: ``length, cell, gain``.
+    """Log-likelihood differences by character sequence: ``length, sequence, gain``.
 
     ``labelled`` has ``spelling`` and ``verdict``.  Probabilities of a character
     after its predecessors are smoothed towards those after one predecessor
     less, which count as ``weight`` observations.  ``gain`` is positive for
-    sequences typical of blocked addresses.  Sequences share ``CELLS`` cells
-    for each length.
+    sequences typical of blocked addresses.
     """
     blocked = F.col("verdict") == "block"
     seen = characters(labelled.select("spelling", "verdict"), order)
@@ -85,10 +82,8 @@ def fit(labelled: DataFrame, order: int = 3, weight: float = 2.0) -> DataFrame:
         shorter = rows.select("sequence", "block", "allow", *[
             ((F.col(c) + weight * F.col(f"less_{c}")) / (F.col(f"all_{c}") + weight)).alias(f"p_{c}")
             for c in ("block", "allow")])
-        times = F.col("block") + F.col("allow")
-        gain = F.sum(times * (F.log("p_block") - F.log("p_allow"))) / F.sum(times)
-        tables.append(shorter.groupBy(F.pmod(F.hash("sequence"), F.lit(CELLS)).alias("cell"))
-                      .agg(gain.alias("gain")).select(F.lit(k).alias("length"), "cell", "gain"))
+        gain = F.log("p_block") - F.log("p_allow")
+        tables.append(shorter.select(F.lit(k).alias("length"), "sequence", gain.alias("gain")))
     model = tables[0]
     for table in tables[1:]:
         model = model.unionAll(table)
@@ -97,16 +92,18 @@ def fit(labelled: DataFrame, order: int = 3, weight: float = 2.0) -> DataFrame:
 
 def score(addresses: DataFrame, model: DataFrame, order: int = 3) -> DataFrame:
     """``page_id, likeness``: mean gain per character, each taken from the longest
-    known sequence that ends there.  The model's tables have at most ``CELLS``
-    rows a length and are broadcast."""
-    rows = characters(addresses.select("page_id", "spelling"), order)
+    known sequence that ends there.  Gains are looked up once for every different
+    sequence of the addresses."""
+    longest = f"seq{order}"
+    rows = characters(addresses.select("page_id", "spelling"), order).select("page_id", longest)
+    gains = rows.select(longest).distinct()
     for k in range(order + 1):
         table = model.where(F.col("length") == k).select(
-            F.col("cell").alias(f"cell{k}"), F.col("gain").alias(f"gain{k}"))
-        rows = (rows.withColumn(f"cell{k}", F.pmod(F.hash(f"seq{k}"), F.lit(CELLS)))
-                .join(F.broadcast(table), f"cell{k}", "left"))
+            F.col("sequence").alias(f"end{k}"), F.col("gain").alias(f"gain{k}"))
+        gains = gains.join(table, F.substring(longest, order - k + 1, k + 1) == F.col(f"end{k}"), "left")
     gain = F.coalesce(*[F.col(f"gain{k}") for k in reversed(range(order + 1))], F.lit(0.0))
-    return rows.groupBy("page_id").agg(F.avg(gain).alias("likeness"))
+    gains = keep(gains.select(longest, gain.alias("gain")), "url_gains")
+    return rows.join(gains, longest).groupBy("page_id").agg(F.avg("gain").alias("likeness"))
 
 
 def threshold(scored: DataFrame) -> float:

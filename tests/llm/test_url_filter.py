@@ -48,3 +48,13 @@ def test_spelling_decides_where_no_rule_does(spark):
     got = url_filter.judge(spark.createDataFrame(rows, "page_id long, url string")).where("page_id >= 200")
     right = sum((r.verdict == "allow") == (r.page_id % 2 == 0) for r in got.collect())
     assert right >= 195
+
+
+def test_unseen_characters_say_nothing_however_many_sequences_are_known(spark):
+    # Addresses below are made up for the test.
+    random.seed(3)
+    word = lambda: "".join(chr(0x4E00 + random.randrange(300)) for _ in range(40))
+    rows = [(word(), "block" if i % 2 else "allow") for i in range(4000)]
+    model = url_filter.fit(spark.createDataFrame(rows, "spelling string, verdict string"))
+    unseen = spark.createDataFrame([(1, "abcdefghijklmnopqrstuvwxyz")], "page_id long, spelling string")
+    assert abs(url_filter.score(unseen, model).first().likeness) < 1e-12
