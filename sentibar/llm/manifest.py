@@ -9,7 +9,7 @@ The tree is stored as rows that name the run above them.  A recursive query clim
 them: it collects the other digests of every run on its way, which prove a
 document's place, and folds in the document's digest of today.  Only unchanged
 documents arrive at the stored root.  Leaves of one run share all that lies above
-it and climb in one row.  Texts are read once and never moved.
+it and climb together.  Texts are read once and never moved.
 """
 
 from __future__ import annotations
@@ -24,23 +24,26 @@ WIDTH = 16
 #: The tree over all subroots.  Names of sources' own trees start with ``-`` or ``=``.
 TOP = "*"
 
-#: Climbs from the lowest runs to the root, a level in each step.
+#: Climbs from the lowest runs to the root, a level in each step, and appends the
+#: digests found beside the way.  ``folds`` are the different digests that a run's
+#: documents of today lead to.
 CLIMB_SQL = """
 WITH RECURSIVE climb AS (
-  SELECT members, parent, slot, digest, '' AS siblings, CAST(NULL AS STRING) AS subroot
+  SELECT id AS run, 0 AS steps, tree, parent, slot, digest, folds, '' AS siblings
   FROM {families}
   UNION ALL
-  SELECT transform(members, m -> named_struct('doc_id', m.doc_id, 'leaf', m.leaf, 'folded',
-                                              sha2(concat(before, m.folded, after), 256))),
-         parent, slot, digest, concat(siblings, before, after), subroot
-  FROM (SELECT c.members, n.parent, n.slot, n.digest, c.siblings,
+  SELECT run, steps + 1, tree, parent, slot, digest,
+         transform(folds, fold -> sha2(concat(before, fold, after), 256)), concat(before, after)
+  FROM (SELECT c.run, c.steps, n.tree, n.parent, n.slot, n.digest, c.folds,
                array_join(slice(n.children, 1, c.slot), '') AS before,
-               array_join(slice(n.children, c.slot + 2, size(n.children)), '') AS after,
-               coalesce(c.subroot, CASE WHEN n.tree = '*' THEN c.digest END) AS subroot
+               array_join(slice(n.children, c.slot + 2, size(n.children)), '') AS after
         FROM climb c JOIN {nodes} n ON c.parent = n.id)
 )
-SELECT members, siblings, coalesce(subroot, digest) AS subroot, digest AS root
-FROM climb WHERE parent IS NULL
+SELECT run AS id, max_by(digest, steps) FILTER (WHERE tree <> '*') AS subroot,
+       max_by(digest, steps) AS root, max(CASE WHEN parent IS NULL THEN folds END) AS folds,
+       array_join(transform(array_sort(collect_list(struct(steps, siblings))), s -> s.siblings), '')
+         AS siblings
+FROM climb GROUP BY run
 """
 
 
@@ -98,8 +101,8 @@ def _upper_levels(rows: DataFrame, level: int) -> DataFrame | None:
 
 
 def _linked(nodes: DataFrame, subroots: DataFrame) -> DataFrame:
-    """``nodes`` with the run above each (``parent``) and their ``slot`` in it.  Above
-    a subroot is a run of the top tree; nothing is above the root."""
+    """``nodes`` with an ``id``, that of the run above each (``parent``) and their
+    ``slot`` in it.  Above a subroot is a run of the top tree, above the root nothing."""
 
     def name(tree, level, place) -> Column:
         return F.concat_ws("/", tree, level, F.expr(f"{place} div {WIDTH}"))
@@ -113,7 +116,7 @@ def _linked(nodes: DataFrame, subroots: DataFrame) -> DataFrame:
     above = F.when(F.col("_sources") > 1, name(F.lit(TOP), F.lit(1), "_top"))
     outer = nodes.where("peers = 1").join(tops, "tree", "left").select(
         *nodes.columns, above.alias("parent"), slot("_top"))
-    return inner.unionByName(outer)
+    return inner.unionByName(outer).withColumn("id", F.concat_ws("/", "tree", "level", "place"))
 
 
 def build(leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -132,14 +135,17 @@ def build(leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
     def folded(member: Column, slot: Column) -> Column:
         whole = F.concat(F.slice("leaves", F.lit(1), slot), F.array(member.found),
                          F.slice("leaves", slot + 2, F.size("leaves")))
-        return F.struct(member.doc_id.alias("doc_id"), member.leaf.alias("leaf"), F.when(
-            F.col("below") == 1, member.found).otherwise(F.sha2(F.array_join(whole, ""), 256))
-            .alias("folded"))
+        return F.when(F.col("below") == 1, member.found).otherwise(F.sha2(F.array_join(whole, ""), 256))
 
     digest = F.when(F.col("below") == 1, F.col("leaves")[0]).otherwise(
         F.sha2(F.array_join("leaves", ""), 256))
-    families = keep(runs.select("tree", F.lit(1).alias("level"), "place", "peers", digest.alias("digest"),
-                                F.transform("members", folded).alias("members")), "manifest_runs")
+    runs = runs.withColumn("folded", F.transform("members", folded))
+    runs = runs.withColumn("folds", F.array_distinct("folded"))
+    members = F.transform("members", lambda m, slot: F.struct(
+        m.doc_id.alias("doc_id"), m.leaf.alias("leaf"),
+        F.array_position("folds", F.col("folded")[slot]).cast("int").alias("fold")))
+    families = keep(runs.select("tree", F.lit(1).alias("level"), "place", "peers", "folds",
+                                digest.alias("digest"), members.alias("members")), "manifest_runs")
     nodes = families.select("tree", "level", "place", "peers", "digest",
                             F.lit(None).cast("array<string>").alias("children"))
     upper = _upper_levels(nodes, 1)
@@ -152,8 +158,7 @@ def build(leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
     stored = upper[0] if upper else every.limit(0)
     for level in upper[1:]:
         stored = stored.unionByName(level)
-    stored = _linked(stored, subroots).withColumn("id", F.concat_ws("/", "tree", "level", "place"))
-    return _linked(families, subroots), keep(stored, "manifest_nodes")
+    return _linked(families, subroots), keep(_linked(stored, subroots), "manifest_nodes")
 
 
 def prove(families: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -161,13 +166,14 @@ def prove(families: DataFrame, nodes: DataFrame) -> DataFrame:
     ``proof`` (the joined digests beside the way, from below) and ``folded_root``,
     to which the record of today leads."""
     spark = families.sparkSession
-    climbed = spark.sql(CLIMB_SQL, families=families, nodes=nodes)
+    climbed = families.select("id", "members").join(
+        spark.sql(CLIMB_SQL, families=families, nodes=nodes), "id")
 
     def proved(member: Column, slot: Column) -> Column:
         beside = F.concat(F.slice("leaves", F.lit(1), slot), F.slice("leaves", slot + 2, F.size("leaves")))
         return F.struct(member.doc_id.alias("doc_id"), member.leaf.alias("leaf"),
                         F.concat(F.array_join(beside, ""), "siblings").alias("proof"),
-                        member.folded.alias("folded_root"))
+                        F.col("folds")[member.fold - 1].alias("folded_root"))
 
     rows = climbed.withColumn("leaves", F.transform("members", lambda m: m.leaf))
     return rows.select("subroot", "root", F.inline(F.transform("members", proved)))
