@@ -31,3 +31,11 @@ def iso_instant(text: Column | str) -> Column:
     as TIMESTAMP; NULL for NULL or any other format."""
     t = F.col(text) if isinstance(text, str) else text
     return F.when(t.rlike(_ISO_INSTANT), t.try_cast("timestamp"))
+
+
+def closing_day(instant: Column, zone: str = "America/New_York", close: int = 16) -> Column:
+    """The first calendar day whose ``close`` o'clock in ``zone``, daylight saving
+    included, is at or after ``instant``."""
+    local = F.convert_timezone(None, F.lit(zone), instant)
+    rest_of_day = F.expr(f"INTERVAL '{24 - close}' HOUR - INTERVAL '0.000001' SECOND")
+    return F.to_date(local + rest_of_day)

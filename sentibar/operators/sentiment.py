@@ -38,15 +38,16 @@ def headline_probabilities(scores: DataFrame) -> DataFrame:
 
 
 def scored_news(articles: DataFrame, probabilities: DataFrame,
-                scorer: str = "headline-v1") -> DataFrame:
+                scorer: str = "headline-v1", extra: tuple[str, ...] = ()) -> DataFrame:
     """Current articles with a publish date, joined to one scorer's
     probabilities on article id; unmatched or unscored articles are left out.
-    An article listed under two symbols counts once for each."""
+    An article listed under two symbols counts once for each.  ``extra`` names
+    further columns of the articles to carry."""
     probs = (probabilities.where((F.col("model") == scorer) & F.col("positive").isNotNull())
              .select("article_id", "positive", "negative", "neutral", "label"))
     arts = (articles.where(F.col("publish_date").isNotNull())
             .select("symbol", "article_id", F.col("publish_date").alias("date"),
-                    "comment_count"))
+                    "comment_count", *extra))
     return arts.join(probs, "article_id", "inner")
 
 

@@ -85,21 +85,23 @@ def sweep_ledger(series: DataFrame, daily: DataFrame, grid: DataFrame) -> DataFr
     return strategy_ledger(with_sentiment_score(series, daily), grid)
 
 
-def strategy_ledger(scored: DataFrame, grid: DataFrame) -> DataFrame:
+def strategy_ledger(scored: DataFrame, grid: DataFrame,
+                    keys: tuple[str, ...] = SERIES_KEYS) -> DataFrame:
     """As ``sweep_ledger``, for series that hold the day's ``sentiment_score``.
+    ``keys`` tell series apart.
 
-    Rows are clustered by (symbol, model) once, before the strategy fan-out:
-    the short-series filter, the ledger windows over (symbol, model,
-    strategy) and the metrics aggregate all reuse that partitioning, so the
+    Rows are clustered by those keys once, before the strategy fan-out:
+    the short-series filter, the ledger windows over them and the
+    strategy and the metrics aggregate all reuse that partitioning, so the
     fanned-out rows are never shuffled.
     """
-    scored = with_strategies(long_enough(scored.repartition(*SERIES_KEYS), SERIES_KEYS), grid)
+    scored = with_strategies(long_enough(scored.repartition(*keys), keys), grid)
     adjusted = override_signal("predicted_signal", "sentiment_score",
                                F.col("lower"), F.col("upper"))
     staged = (scored.withColumn("model_signal", F.col("predicted_signal"))
               .withColumn("predicted_signal", adjusted)
               .withColumn("changed", changed("model_signal", "predicted_signal")))
-    return backtest_ledger(staged, SWEEP_KEYS)
+    return backtest_ledger(staged, (*keys, "strategy"))
 
 
 def sweep_metrics(ledger: DataFrame) -> DataFrame:
@@ -108,6 +110,31 @@ def sweep_metrics(ledger: DataFrame) -> DataFrame:
     return out.select(*SWEEP_KEYS, "changed", *METRIC_COLUMNS)
 
 
+def compare_timing(series: DataFrame, daily: DataFrame, aligned: DataFrame,
+                   grid: DataFrame) -> DataFrame:
+    """What the sweep earns when news counts from the first close after it (``aligned``)
+    and on the day it was published (``daily``).
+
+    One row per (symbol, model, strategy): signals changed by aligned scores and the
+    net return under either timing.  Both scores are traded in one pass, as series of
+    their own.
+    """
+    scored = with_sentiment_score(series, daily).withColumnRenamed("sentiment_score", "_publish_day")
+    scored = with_sentiment_score(scored, aligned)
+    timings = F.array(*[F.struct(F.lit(name).alias("timing"), F.col(score).alias("sentiment_score"))
+                        for name, score in (("close", "sentiment_score"), ("publish_day", "_publish_day"))])
+    both = scored.select("symbol", "model", "date", "close", "predicted_signal", F.inline(timings))
+    ledger = strategy_ledger(both, grid, (*SERIES_KEYS, "timing"))
+    metrics = backtest_metrics(ledger, (*SWEEP_KEYS, "timing"),
+                               extra=[F.count_if(F.col("changed")).alias("changed")])
+    at_close = F.col("timing") == "close"
+    net = F.col("final_return_tc")
+    return metrics.groupBy(*SWEEP_KEYS).agg(
+        F.max(F.when(at_close, F.col("changed"))).alias("changed"),
+        F.max(F.when(at_close, net)).alias("tradable_return_tc"),
+        F.max(F.when(~at_close, net)).alias("publish_day_return_tc"))
+
+
 def signal_markers(bars_with_signals: DataFrame) -> DataFrame:
     """Chart markers: buys priced at low x 0.99, sells at high x 1.01."""
     s = F.col("predicted_signal")

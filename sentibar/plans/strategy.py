@@ -6,8 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sentibar.functions.dates import iso_instant
 from sentibar.operators import backtest as bt
+from sentibar.operators import closes
 from sentibar.operators import evaluation as ev
+from sentibar.operators import sentiment as sent
 from sentibar.operators import signals as sig
 from sentibar.functions.signals import override_signal
 from sentibar.plans import inputs
@@ -229,3 +232,20 @@ def portfolio_backtest(spark: SparkSession, root: str) -> DataFrame:
     symbols = (rows.select(*keys, "symbol").distinct().groupBy(*keys)
                .agg(F.count(F.lit(1)).alias("symbols")))
     return symbols.join(bt.portfolio_metrics(equity, keys), keys)
+
+
+def close_aligned_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """The override sweep with each article counted only from the first market close
+    after it appeared, next to the sweep by publish day: a gain that vanishes rested on
+    news too late to trade.  Writes the aligned daily sentiment by symbol and trading day.
+    """
+    out_dir = run_folder(spark, "close_aligned_sweep", root)
+    bars = inputs.clean_bars(spark, root, columns=("close",))
+    scored = write_table(
+        sent.scored_news(inputs.current_news(spark, root), inputs.probabilities(spark, root),
+                         inputs.SCORER, extra=("publish_text",)), f"{out_dir}/scored_news")
+    aligned = sent.daily_sentiment(closes.on_trading_days(scored, bars, iso_instant("publish_text")))
+    aligned = write_table(aligned, f"{out_dir}/aligned_sentiment", keys=("symbol", "date"))
+    return sig.compare_timing(sig.signal_bars(inputs.current_signals(spark, root), bars),
+                              sent.daily_sentiment(scored), aligned,
+                              landed.read_override_grid(spark, root))

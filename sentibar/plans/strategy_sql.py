@@ -2,7 +2,8 @@
 over the landed tables registered as views under their names.  Tests compare
 the Spark jobs with them."""
 
-from sentibar.plans.news_sql import DAILY_SENTIMENT_SQL, FEED_DAILY_SENTIMENT_SQL
+from sentibar.plans.news_sql import (CURRENT_NEWS_SQL, DAILY_SENTIMENT_SQL, FEED_DAILY_SENTIMENT_SQL,
+                                     daily_aggregates_sql, daily_full_sql, daily_sentiment_sql)
 from sentibar.plans.prices_sql import CLEAN_BARS_SQL, SERIES_SQL
 
 CURRENT_SIGNALS_SQL = """
@@ -200,11 +201,13 @@ FROM d GROUP BY {keys}
 """
 
 
-_SWEEP_SERIES = f"""
+def _sweep_series_sql(daily: str) -> str:
+    """Signal series under every strategy of the grid, with the scores of ``daily``."""
+    return f"""
 WITH sb AS ({SIGNAL_BARS_SQL}),
 series AS (
   SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY symbol, model) AS n FROM sb) WHERE n >= 2),
-daily AS ({DAILY_SENTIMENT_SQL}),
+daily AS ({daily}),
 s AS (
   SELECT series.*, coalesce(daily.sentiment_score, 0.0) AS score
   FROM series LEFT JOIN daily ON daily.symbol = series.symbol AND daily.date = series.date)
@@ -218,6 +221,9 @@ SELECT s.symbol, s.model, g.strategy, s.date, s.close,
 FROM s CROSS JOIN override_grid g
 """
 
+
+_SWEEP_SERIES = _sweep_series_sql(DAILY_SENTIMENT_SQL)
+
 THRESHOLD_SWEEP_SQL = f"""
 WITH m AS ({_backtest_sql(_SWEEP_SERIES, "symbol, model, strategy")})
 SELECT symbol, model, strategy, changed, win_loss_ratio, sharpe_ratio, max_drawdown,
@@ -434,3 +440,31 @@ SELECT symbol, model, strategy, date,
   CASE WHEN n = 63 AND s <> 0 THEN sqrt(252) * m / s END AS rolling_sharpe
 FROM w
 """
+
+# Current articles dated by their symbol's first close at or after their instant,
+# without those up to its first close.
+_NEWS_AT_CLOSE = f"""
+WITH cur AS ({CURRENT_NEWS_SQL}),
+news AS (
+  SELECT *, CASE WHEN regexp_full_match(publish_text,
+      '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]+)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})')
+    THEN try_cast(publish_text AS TIMESTAMPTZ) END AS instant
+  FROM cur),
+closes AS (
+  SELECT symbol, date, timezone('America/New_York', date + TIME '16:00:00') AS closed,
+         row_number() OVER (PARTITION BY symbol ORDER BY date) AS number
+  FROM ({CLEAN_BARS_SQL}))
+SELECT n.* REPLACE (c.date AS publish_date)
+FROM news n ASOF JOIN closes c ON n.symbol = c.symbol AND n.instant <= c.closed
+WHERE c.number > 1
+"""
+
+_ALIGNED_SENTIMENT = daily_sentiment_sql(daily_full_sql(daily_aggregates_sql(_NEWS_AT_CLOSE)))
+
+CLOSE_ALIGNED_SWEEP_SQL = f"""
+WITH aligned AS ({_backtest_sql(_sweep_series_sql(_ALIGNED_SENTIMENT), "symbol, model, strategy")}),
+published AS ({_backtest_sql(_SWEEP_SERIES, "symbol, model, strategy")})
+SELECT symbol, model, strategy, a.changed, a.final_return_tc AS tradable_return_tc,
+       p.final_return_tc AS publish_day_return_tc
+FROM aligned a JOIN published p USING (symbol, model, strategy)
+"""
