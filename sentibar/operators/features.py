@@ -47,6 +47,15 @@ def price_features(clean: DataFrame, t: int = 10, devs: float = 2.5, span: int =
     return complete_rows(full.select(*FEATURE_COLUMNS), FEATURE_COLUMNS[2:])
 
 
+def latest_complete_bars(series: DataFrame) -> DataFrame:
+    """Each symbol's newest bar with all prices, volume and indicators.  It needs no
+    label: the rows that would decide it lie ahead."""
+    values = [*CLEAN_BAR_COLUMNS[2:], *INDICATORS]
+    newest = F.max_by(F.struct("date", *values), F.col("date")).alias("bar")
+    return (complete_rows(series.select("symbol", "date", *values), values)
+            .groupBy("symbol").agg(newest).select("symbol", "bar.*"))
+
+
 def label_balance(features: DataFrame) -> DataFrame:
     """Per symbol: row count, rows per label and the share of up labels."""
     label = F.col("label")

@@ -110,6 +110,17 @@ def sweep_metrics(ledger: DataFrame) -> DataFrame:
     return out.select(*SWEEP_KEYS, "changed", *METRIC_COLUMNS)
 
 
+def forced_sweep(series: DataFrame, grid: DataFrame) -> DataFrame:
+    """Backtest one signal series per symbol under every strategy of ``grid``, with the
+    number of its days, of signals set by a threshold and of signals so changed."""
+    ledger = strategy_ledger(series, grid, ("symbol",))
+    score = F.col("sentiment_score")
+    forced = (score < F.col("lower")) | (score > F.col("upper"))
+    counts = [F.count_if(forced).alias("forced"), F.count_if(F.col("changed")).alias("changed")]
+    return backtest_metrics(ledger, ("symbol", "strategy"), extra=counts).select(
+        "symbol", "strategy", "days", "forced", "changed", *METRIC_COLUMNS)
+
+
 def compare_timing(series: DataFrame, daily: DataFrame, aligned: DataFrame,
                    grid: DataFrame) -> DataFrame:
     """What the sweep earns when news counts from the first close after it (``aligned``)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from sentibar.operators import model as mdl
 from sentibar.operators.backtest import backtest_ledger, backtest_metrics
-from sentibar.plans import modeling
+from sentibar.operators.features import INDICATORS, latest_complete_bars
+from sentibar.plans import inputs, modeling, storage
 from sentibar.schemas import MODEL_FEATURES
 from sentibar.sources import landed
 
@@ -77,25 +78,71 @@ def test_report_rows_are_complete(spark, odd):
             assert value is None or 0.0 <= value <= 1.0
 
 
-def test_forest_is_fitted_once_and_its_signals_are_traded(spark, small, monkeypatch):
-    fits = []
-    fit = mdl.train_signal_model
-    monkeypatch.setattr(mdl, "train_signal_model",
-                        lambda scaled, **params: fits.append(1) or fit(scaled, trees=5, max_depth=4))
-    swept = modeling.forest_strategy_backtest(spark, small).toPandas()
-    predicted = modeling.predict_signals(spark, small)
-    assert len(fits) <= 1  # none when another test has fitted it
-    grid = landed.read_override_grid(spark, small).count()
-    assert len(swept) == grid * swept.symbol.nunique()
+FEW_TREES = {"trees": 5, "max_depth": 4}
+
 
-    _, _, days = modeling.fitted_model(spark, small)
-    series = predicted.join(days.select("symbol", "date", "close"), ["symbol", "date"])
+def test_forest_is_fitted_once_and_its_signals_are_traded(spark, small, monkeypatch):
+    fits, folders = [], []
+    fit, written = mdl.train_signal_model, storage.write_table
+    monkeypatch.setattr(mdl, "train_signal_model", lambda *a, **k: fits.append(1) or fit(*a, **k))
+    monkeypatch.setattr(storage, "write_table",
+                        lambda df, path, *a, **k: folders.append(path) or written(df, path, *a, **k))
+    swept = modeling.forest_strategy_backtest(spark, small, **FEW_TREES).toPandas()
+    stored = {path.rsplit("/", 1)[1]: storage.read_table(spark, path) for path in folders[-2:]}
+    assert sorted(stored) == ["metrics", "predictions"]
+    assert stored["metrics"].count() == len(swept)
+
+    grid = landed.read_override_grid(spark, small).collect()
+    assert len(swept) == len(grid) * swept.symbol.nunique()
+    series = stored["predictions"]
     direct = backtest_metrics(backtest_ledger(series, ["symbol"]), ["symbol"]).toPandas()
     base = swept[swept.strategy == "base"].set_index("symbol")
     for row in direct.itertuples():
         assert base.final_return_tc[row.symbol] == pytest.approx(row.final_return_tc, abs=1e-12)
-    assert (base.changed == 0).all()
-
-    report = modeling.forest_threshold_report(spark, small).toPandas()
-    assert len(report) == 6 * grid
-    assert len(fits) <= 1
+        assert base.days[row.symbol] == row.days
+    days = series.toPandas()
+    for row in swept.itertuples():
+        limits = next(g for g in grid if g.strategy == row.strategy)
+        mine = days[days.symbol == row.symbol]
+        low = mine.sentiment_score < (-np.inf if limits.lower is None else limits.lower)
+        high = mine.sentiment_score > (np.inf if limits.upper is None else limits.upper)
+        assert row.forced == (low | high).sum()
+        assert row.changed == (low & (mine.predicted_signal != -1)).sum() + (
+            ~low & high & (mine.predicted_signal != 1)).sum()
+        if row.forced == 0:
+            assert row.final_return_tc == base.final_return_tc[row.symbol]
+    assert (swept.groupby("symbol").buy_hold_return.nunique() == 1).all()
+
+    assert modeling.predict_signals(spark, small, **FEW_TREES).count() == len(days)
+    assert modeling.forest_threshold_report(spark, small, **FEW_TREES).count() == 6 * len(grid)
+    assert len(fits) <= 1  # none when another test has fitted it
+    modeling.feature_importances(spark, small, trees=4, max_depth=4)
+    assert fits  # other parameters, another forest
+
+
+def test_latest_signals_use_the_newest_complete_bar(spark, odd, small):
+    for folder in (odd, small):
+        model = modeling.fitted_model(spark, folder, **FEW_TREES)
+        got = modeling.latest_signals(spark, folder, **FEW_TREES).toPandas().set_index("symbol")
+        values = ["adj_close", "close", "high", "low", "open", "volume", "sma_20", "sma_50", "ema_20",
+                  "volatility_20", "rsi", "momentum_10"]
+        bars = inputs.series(spark, folder).toPandas()
+        whole = bars.dropna(subset=values).sort_values("date").groupby("symbol").last()
+        trained = {r.symbol for r in model.scaling.collect()}
+        assert set(got.index) == set(whole.index) & trained
+        scores = {(r.symbol, r.date): r.sentiment_score for r in inputs.daily_sentiment(spark, folder).collect()}
+        for symbol, row in got.iterrows():
+            assert (row.date, row.close) == (whole.date[symbol], whole.close[symbol])
+            assert row.sentiment_score == (scores.get((symbol, row.date)) or 0.0)
+            forced = -1 if row.sentiment_score < -10 else 1 if row.sentiment_score > 10 else None
+            assert row.adjusted_signal == (row.predicted_signal if forced is None else forced)
+            assert row.predicted_signal in (-1, 0, 1)
+
+
+def test_an_incomplete_last_bar_is_passed_over(spark):
+    rows = [("A", dt.date(2024, 1, 1), 1.0), ("A", dt.date(2024, 1, 2), 2.0), ("A", dt.date(2024, 1, 3), None),
+            ("B", dt.date(2024, 1, 1), None)]
+    series = spark.createDataFrame(rows, "symbol string, date date, close double")
+    others = [c for c in ("adj_close", "high", "low", "open", "volume", *INDICATORS)]
+    series = series.withColumns({c: F.lit(1.0) for c in others}).withColumn("label", F.lit(None).cast("int"))
+    assert [(r.symbol, r.date.day, r.close) for r in latest_complete_bars(series).collect()] == [("A", 2, 2.0)]
