@@ -99,13 +99,20 @@ def sentiment_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return sent_ops.sentiment_score_quantiles(inputs.daily_sentiment(spark, root))
 
 
-def score_headlines(spark: SparkSession, root: str) -> DataFrame:
-    """Score the title of every current article, those never scored before
-    included, with a classifier learnt from all titles that the landed scorer
-    has labelled."""
+def score_headlines(spark: SparkSession, root: str,
+                    load_model: scoring.ModelLoader | None = None) -> DataFrame:
+    """Score the title of every current article, those never scored before included.
+
+    ``load_model`` gives a model of the caller's own; without one, words are learnt
+    from all titles that the landed scorer has labelled."""
     out_dir = run_folder(spark, "score_headlines", root)
     articles = write_table(inputs.current_news(spark, root).select("symbol", "article_id", "title"),
                            f"{out_dir}/titles")
+    if load_model is not None:
+        return scoring.score_headlines(articles, load_model)
     labels = (inputs.probabilities(spark, root).where(F.col("model") == inputs.SCORER)
               .select("article_id", "label"))
-    return scoring.score_headlines(articles, scoring.fit_scorer(articles.join(labels, "article_id")))
+    scorer = scoring.fit_scorer(articles.join(labels, "article_id"))
+    if scorer is not None:
+        scorer = scorer._replace(words=write_table(scorer.words, f"{out_dir}/words"))
+    return scoring.score_headlines(articles, scorer)

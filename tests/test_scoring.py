@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
+import numpy as np
 from pyspark.sql import functions as F
 
 from sentibar.operators.scoring import fit_scorer, score_headlines
@@ -48,3 +52,42 @@ def test_without_labelled_titles_all_scores_are_null(spark):
 def test_every_current_article_is_scored(spark, odd):
     out = news.score_headlines(spark, odd)
     assert out.count() == inputs.current_news(spark, odd).count()
+
+
+def test_a_model_of_the_caller_gets_each_title_once(spark, scratch):
+    def load():
+        open(os.path.join(scratch, f"load-{os.getpid()}-{uuid.uuid4().hex}"), "w").close()
+
+        def predict(titles):
+            with open(os.path.join(scratch, f"batch-{uuid.uuid4().hex}"), "w") as file:
+                file.write("\n".join(titles))
+            up = np.array([title.count("up") for title in titles], float)
+            return np.stack([up, np.ones(len(titles)), np.zeros(len(titles))], axis=1)
+
+        return predict
+
+    # Made-up headlines; every one is shared by three symbols.
+    rows = [(symbol, str(i), f"stock {i} " + "up " * (i % 3)) for i in range(500) for symbol in "ABC"]
+    rows += [("A", "none", None), ("A", "blank", "  ")]
+    articles = spark.createDataFrame(rows, "symbol string, article_id string, title string").repartition(8)
+    out = {(r.symbol, r.article_id): r for r in score_headlines(articles, load, batch_size=50).collect()}
+    assert len(out) == len(rows)
+    for (_, number), r in out.items():
+        up = int(number) % 3 if number.isdigit() else None
+        assert r.positive == (None if up is None else up / (up + 1))
+        assert r.label == (None if up is None else "positive" if up else "negative")
+    files = os.listdir(scratch)
+    batches = [open(os.path.join(scratch, f)).read().split("\n") for f in files if f.startswith("batch")]
+    assert sorted(t for batch in batches for t in batch) == sorted({r[2] for r in rows[:1500]})
+    assert 1 < max(map(len, batches)) <= 50
+    workers = [f.split("-")[1] for f in files if f.startswith("load")]
+    assert len(workers) == len(set(workers))
+
+
+def test_the_learnt_table_holds_every_word(spark):
+    rows = spark.range(70_000).select(F.concat(F.lit("word"), "id").alias("title"), F.when(
+        F.col("id") % 2 == 0, "positive").otherwise("negative").alias("label"))
+    scorer = fit_scorer(rows)
+    assert scorer.words.count() == 70_000
+    asked = rows.select(F.lit("A").alias("symbol"), F.col("label").alias("article_id"), "title")
+    assert score_headlines(asked, scorer).where("label <> article_id").count() == 0
