@@ -6,8 +6,8 @@ start with the return *into* row ``i`` and add simple returns in row order
 whole window first, so it wins even when the lower barrier was touched
 earlier), else -1 if any ``S_k <= lower``, else 0.  Only rows with at least
 ``t + 1`` rows after them are labelled; a NULL partial sum or barrier gives
-NULL.  Partial sums are ``lead`` expressions over one per-symbol window, so
-the whole label is a single window stage with no Python.
+NULL.  A window frame holds the returns ahead of each row and one pass over them
+adds them up, so the plan is the same for any ``t``.
 
 Labels look ``t - 1`` rows ahead and include the day's own return, so a
 model trained on them must treat the last training rows as overlapping the
@@ -30,29 +30,21 @@ def with_barrier_label(df: DataFrame, ret_col: str, t: int, upper: Column, lower
     if t < 1:
         raise ValueError("look-ahead t must be at least 1")
     w = series_window(keys)
-    r = F.col(ret_col)
-    ahead = {f"_bl_r{k}": F.lead(r, k).over(w) for k in range(1, t)}
-    ahead["_bl_more"] = F.lead(F.lit(1), t + 1).over(w)
-    staged = df.withColumns(ahead)
-    # Partial sums added left to right, each named once.
-    sums = {"_bl_s0": r}
-    for k in range(1, t):
-        sums[f"_bl_s{k}"] = F.col(f"_bl_s{k - 1}") + F.col(f"_bl_r{k}")
-    for name, expr in sums.items():
-        staged = staged.withColumn(name, expr)
-    parts = [F.col(n) for n in sums]
-    hit_upper = parts[0] >= upper
-    hit_lower = parts[0] <= lower
-    for s_k in parts[1:]:
-        hit_upper = hit_upper | (s_k >= upper)
-        hit_lower = hit_lower | (s_k <= lower)
-    # The last partial sum is NULL iff any return in the window is NULL.
-    undefined = parts[-1].isNull() | upper.isNull() | lower.isNull()
-    label = (F.when(F.col("_bl_more").isNull() | undefined, F.lit(None).cast("int"))
-             .when(hit_upper, F.lit(1))
-             .when(hit_lower, F.lit(-1))
-             .otherwise(F.lit(0))).cast("int")
-    return staged.withColumn(out, label).drop(*ahead, *sums)
+    staged = df.withColumns({
+        "_bl_ahead": F.collect_list(ret_col).over(w.rowsBetween(0, t - 1)),  # without NULLs
+        "_bl_more": F.lead(F.lit(1), t + 1).over(w)})
+
+    def add(state: Column, ret: Column) -> Column:
+        total = state.total + ret
+        return F.struct(total.alias("total"), (state.rose | (total >= upper)).alias("rose"),
+                        (state.fell | (total <= lower)).alias("fell"))
+
+    start = F.struct(F.lit(0.0).alias("total"), F.lit(False).alias("rose"), F.lit(False).alias("fell"))
+    hit = F.aggregate("_bl_ahead", start, add,
+                      lambda state: F.when(state.rose, 1).when(state.fell, -1).otherwise(0))
+    defined = (F.col("_bl_more").isNotNull() & (F.size("_bl_ahead") == t)
+               & upper.isNotNull() & lower.isNotNull())
+    return staged.withColumn(out, F.when(defined, hit).cast("int")).drop("_bl_ahead", "_bl_more")
 
 
 def triple_barrier_labels(df: DataFrame, ret_col: str = "ret", vol_col: str = "vol",
