@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -37,7 +36,7 @@ def trigrams(text: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Trigram codes with their IDF weights, and one unit centroid per row."""
+    """Ascending trigram codes with their IDF weights, and one unit centroid per row."""
 
     codes: bytes
     idf: bytes
@@ -47,22 +46,18 @@ class LanguageModel:
     min_cosine: float
 
 
-@lru_cache(maxsize=2)
-def _arrays(codes: bytes) -> np.ndarray:
-    """Column of every trigram code; unknown ones share the last."""
-    known = np.frombuffer(codes, np.int32)
-    columns = np.full(1 << 24, len(known), np.int16)
-    columns[known] = np.arange(len(known))
-    return columns
-
-
-def vector(text: str, columns: np.ndarray, idf: np.ndarray, unknown_idf: float) -> np.ndarray:
-    """Unit TF-IDF vector over the known trigrams.  Unknown trigrams lengthen the
-    vector before it is scaled, so strange texts lie far from every centroid."""
-    counts = np.bincount(columns[trigrams(text)], minlength=len(idf) + 1).astype(np.float32)
-    weights = counts[:-1] * idf
-    length = float(np.sqrt(weights @ weights + (counts[-1] * unknown_idf) ** 2))
-    return weights / length if length else weights
+def weights(text: str, codes: np.ndarray, idf: np.ndarray,
+            unknown_idf: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``codes`` (ascending) of the text's known trigrams and their weights in
+    its unit TF-IDF vector.  Unknown trigrams lengthen the vector before it is scaled, so
+    strange texts lie far from every centroid."""
+    found, counts = np.unique(trigrams(text), return_counts=True)
+    places = np.searchsorted(codes, found)
+    known = np.isin(found, codes, assume_unique=True)
+    places = places[known]
+    values = (counts[known] * idf[places]).astype(np.float32)
+    length = float(np.sqrt(values @ values + (counts[~known].sum() * unknown_idf) ** 2))
+    return places, values / length if length else values
 
 
 def _clusters(vectors: np.ndarray, wanted: int, rounds: int = 12) -> np.ndarray:
@@ -81,14 +76,16 @@ def _clusters(vectors: np.ndarray, wanted: int, rounds: int = 12) -> np.ndarray:
 
 
 def fit(labelled: DataFrame, text: str = "text", label: str = "lang",
-        sample_per_label: int = 300, vocabulary: int = 8000, centroids: int = 3,
+        sample_per_label: int = 300, centroids: int = 3,
         min_cosine: float = 0.03) -> LanguageModel | None:
     """Learn the labels of ``labelled``; rows without text or label are ignored.
 
     The model is fitted on a bounded sample: about ``sample_per_label`` rows of
-    each label, chosen by a hash of the text, so reruns choose the same.  The
-    driver receives trigram counts and ``centroids`` vectors per label, never
-    texts.  None when no row has both text and label.
+    each label, chosen by a hash of the text, so reruns choose the same; a repeated
+    text counts once.  Trigrams of a single text tell nothing about a language and
+    count as unknown.  The driver receives the sample's trigram counts and
+    ``centroids`` vectors per label, never texts.  None when no row has both text and
+    label.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(label).alias("label")).where(
         "text is not null and label is not null")
@@ -98,7 +95,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "lang",
         return None
     part = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     limits = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])
-    sample = keep(rows.where(part < limits[F.col("label")]), "language_sample")
+    sample = keep(rows.where(part < limits[F.col("label")]).distinct(), "language_sample")
 
     def document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,19 +108,22 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "lang",
     size = sample.count()
     top = (sample.select("text").mapInArrow(document_counts, "code int, docs long")
            .groupBy("code").agg(F.sum("docs").alias("docs"))
-           .orderBy(F.desc("docs"), "code").limit(vocabulary).toPandas())
-    codes = top["code"].to_numpy(np.int32).tobytes()
+           .where(F.col("docs") >= min(2, size)).toPandas().sort_values("code"))
+    codes = top["code"].to_numpy(np.int32)
     idf = np.log((1 + size) / (1 + top["docs"].to_numpy(float))).astype(np.float32) + 1
     unknown = float(np.log(1 + size) + 1)
 
     def centres(rows: pd.DataFrame) -> pd.DataFrame:
-        found = np.stack([vector(t, _arrays(codes), idf, unknown) for t in rows["text"]])
+        found = np.zeros((len(rows), len(codes)), np.float32)
+        for row, text in zip(found, rows["text"]):
+            places, values = weights(text, codes, idf, unknown)
+            row[places] = values
         made = _clusters(found, centroids)
         return pd.DataFrame({"label": rows["label"].iloc[0], "centre": [c.tobytes() for c in made]})
 
     made = sample.groupBy("label").applyInPandas(centres, "label string, centre binary").toPandas()
     made = made.sort_values(["label", "centre"])
-    return LanguageModel(codes, idf.tobytes(), b"".join(made["centre"]), tuple(made["label"]),
+    return LanguageModel(codes.tobytes(), idf.tobytes(), b"".join(made["centre"]), tuple(made["label"]),
                          unknown, min_cosine)
 
 
@@ -141,7 +141,7 @@ def predict(text: Column, model: LanguageModel | None) -> Column:
 
     @F.arrow_udf("struct<lang:string,score:double,rejected:boolean>")
     def nearest(texts: pa.Array) -> pa.Array:
-        columns, idf = _arrays(model.codes), np.frombuffer(model.idf, np.float32)
+        codes, idf = np.frombuffer(model.codes, np.int32), np.frombuffer(model.idf, np.float32)
         centres = np.frombuffer(model.centroids, np.float32).reshape(len(model.labels), -1)
         langs, scores = [], []
         for scalar in texts:
@@ -150,7 +150,8 @@ def predict(text: Column, model: LanguageModel | None) -> Column:
                 langs.append("und")
                 scores.append(0.0)
                 continue
-            cosines = centres @ vector(value, columns, idf, model.unknown_idf)
+            places, values = weights(value, codes, idf, model.unknown_idf)
+            cosines = centres[:, places] @ values
             best = int(cosines.argmax())
             langs.append(model.labels[best])
             scores.append(min(1.0, max(0.0, float(cosines[best]))))
@@ -159,7 +160,8 @@ def predict(text: Column, model: LanguageModel | None) -> Column:
             [pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
              pa.array(rejected, pa.bool_())], ["lang", "score", "rejected"])
 
-    return nearest(text)
+    # Spark copies a deterministic function into a filter on its result, and runs it twice.
+    return nearest.asNondeterministic()(text)
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:

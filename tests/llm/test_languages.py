@@ -29,3 +29,21 @@ def test_no_training_rows_and_empty_table(spark):
     assert languages.fit(empty) is None
     one = spark.createDataFrame([("abc",)], "text string")
     assert one.select(languages.predict(F.col("text"), None).lang).first()[0] == "und"
+
+
+def test_texts_without_a_common_trigram_and_repeated_rows(spark):
+    rows = [("abcabc", "a"), ("xyzxyz", "b")]
+    model = languages.fit(spark.createDataFrame(rows, "text string, lang string"))
+    found = spark.createDataFrame(rows, "text string, lang string").select(
+        languages.predict(F.col("text"), model).alias("r")).select("r.*").collect()
+    assert all(r.rejected for r in found)
+    model = languages.fit(spark.createDataFrame(rows * 50 + [("abcab", "a"), ("xyzx", "b")], "text string, lang string"))
+    found = spark.createDataFrame([("bcabc",), ("zxyz",)] * 2, "text string").select(
+        languages.predict(F.col("text"), model).alias("r")).select("r.*").collect()
+    assert [r.lang for r in found] == ["a", "b"] * 2
+
+
+def test_a_filter_on_the_result_predicts_once(spark, medium):
+    docs = spark.read.parquet(f"{medium}/documents.parquet")
+    kept = docs.withColumn("r", languages.predict(F.col("text"), languages.fit(docs))).where("not r.rejected")
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
