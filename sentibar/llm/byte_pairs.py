@@ -196,48 +196,59 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
+def _merged(pieces: pa.Array, rank_lines: bytes) -> pa.Array:
+    """Token ids of texts given as lists of ``pieces``."""
+    ids, counts = vocabulary(rank_lines).encode(pieces.flatten())
+    ends = np.concatenate([[0], np.cumsum(counts)])
+    offsets = pieces.offsets.to_numpy()
+    offsets = ends[offsets - offsets[0]].astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
+
+
+def _joined(ids: pa.Array, rank_lines: bytes) -> pa.Array:
+    """Bytes of lists of token ids."""
+    strings = vocabulary(rank_lines).strings.take(ids.flatten())
+    starts = np.frombuffer(strings.buffers()[1], np.int64)[:len(strings) + 1]
+    data = strings.buffers()[2]
+    offsets = ids.offsets.to_numpy()
+    ends = starts[offsets - offsets[0]].astype(np.int32)
+    made = pa.Array.from_buffers(pa.binary(), len(ids),
+                                 [None, pa.py_buffer(ends), data or pa.py_buffer(b"")])
+    return made if not ids.null_count else pa.array(
+        [None if x is None else y for x, y in zip(ids.to_pylist(), made.to_pylist())], pa.binary())
+
+
+def _pieces(text: Column, pattern: str) -> Column:
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), F.lit(0))
+
+
 def encode(text: Column, rank_lines: bytes, pattern: str = SPLIT_PATTERN) -> Column:
     """Token ids (``array<int>``) of ``text``; no special tokens.  NULL and empty
     texts give an empty array."""
-
-    @F.arrow_udf("array<int>")
-    def merged(pieces: pa.Array) -> pa.Array:
-        strings = pieces.flatten()
-        ids, counts = vocabulary(rank_lines).encode(strings)
-        ends = np.concatenate([[0], np.cumsum(counts)])
-        offsets = pieces.offsets.to_numpy()
-        offsets = ends[offsets - offsets[0]].astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
-
-    return merged(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), F.lit(0)))
+    merged = F.arrow_udf(lambda pieces: _merged(pieces, rank_lines), "array<int>")
+    return merged(_pieces(text, pattern))
 
 
 def decode(ids: Column, rank_lines: bytes) -> Column:
     """Bytes that the token ids stand for; they need not be valid UTF-8 when ids
     were cut.  NULL gives NULL."""
-
-    @F.arrow_udf("binary")
-    def joined(ids: pa.Array) -> pa.Array:
-        strings = vocabulary(rank_lines).strings.take(ids.flatten())
-        starts = np.frombuffer(strings.buffers()[1], np.int64)[:len(strings) + 1]
-        data = strings.buffers()[2]
-        offsets = ids.offsets.to_numpy()
-        ends = starts[offsets - offsets[0]].astype(np.int32)
-        made = pa.Array.from_buffers(pa.binary(), len(ids),
-                                     [None, pa.py_buffer(ends), data or pa.py_buffer(b"")])
-        return made if not ids.null_count else pa.array(
-            [None if x is None else y for x, y in zip(ids.to_pylist(), made.to_pylist())],
-            pa.binary())
-
-    return joined(ids)
+    return F.arrow_udf(lambda ids: _joined(ids, rank_lines), "binary")(ids)
 
 
 def encoded_documents(documents: DataFrame, ranks: str) -> DataFrame:
     """``documents`` with ``token_ids`` and their ``decoded`` bytes; ``ranks`` is
     the path of a rank file.  Columns of those names are replaced."""
     lines = read_ranks(ranks)
-    return (documents.withColumn("token_ids", encode(F.col("text"), lines))
-            .withColumn("decoded", decode(F.col("token_ids"), lines)))
+
+    @F.arrow_udf("struct<token_ids array<int>, decoded binary>")
+    def coded(pieces: pa.Array) -> pa.Array:
+        ids = _merged(pieces, lines)
+        return pa.StructArray.from_arrays([ids, _joined(ids, lines)], ["token_ids", "decoded"])
+
+    # Spark copies a deterministic function to each place that uses its result.
+    both = coded.asNondeterministic()(_pieces(F.col("text"), SPLIT_PATTERN))
+    others = [c for c in documents.columns if c not in ("token_ids", "decoded")]
+    return documents.select(*others, both.alias("_coded")).select(*others, "_coded.*")
 
 
 def token_digests(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
