@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentibar import schemas
 from sentibar.operators import align, bars as bar_ops, news as news_ops
 from sentibar.operators import sentiment as sent_ops
 from sentibar.operators import signals as sig_ops
@@ -103,8 +104,11 @@ REFRESH_COLUMNS = ["symbol", "model", "strategy", "final_return", "final_return_
 
 
 def daily_refresh(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
-    """Whole-chain refresh over the landed tables in ``root``; pass the same
-    ``run_id`` to resume a stopped run."""
+    """Whole-chain refresh over the landed tables in ``root``.
+
+    A run is named by the version of the tables unless ``run_id`` names it: calling it
+    again after a stop finishes that run, and new data starts another."""
+    run_id = run_id or landed.version(spark, root, tuple(schemas.LANDED))
     out = run_folder(spark, "daily_refresh", root, run_id)
     return refresh_chain(spark, Landed.read(spark, root), out).select(*REFRESH_COLUMNS)
 

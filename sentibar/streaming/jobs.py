@@ -10,7 +10,8 @@ late records, even weeks late, still replace older versions.
 The ``*_job`` functions take explicit folders and return the running
 ``StreamingQuery`` (or run to completion with ``available_now``); the
 functions of (spark, root) run a job over the landed tables and return the
-resulting current table.
+resulting current table.  These keep one folder for each ``root``: called
+again, after a stop or when files were added, they go on where they were.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from sentibar.functions.numeric import nan_to_null
 from sentibar.functions.signals import override_signal
 from sentibar.operators import sentiment as sent_ops
 from sentibar.operators.news import normalize_symbol
-from sentibar.plans import inputs
+from sentibar.plans import inputs, storage
 from sentibar.schemas import CLEAN_BAR_COLUMNS, PRICE_COLUMNS
 from sentibar.session import run_folder
 from sentibar.streaming.changelog import ChangeLog
@@ -34,6 +35,8 @@ ARTICLE_KEYS = ["symbol", "article_id"]
 BAR_KEYS = ["symbol", "date"]
 SIGNAL_KEYS = ["symbol", "model", "date"]
 DAY_KEYS = ["symbol", "date"]
+#: Names the one run of a stream over a landing folder.
+LIVE = "live"
 
 
 def read_stream(spark: SparkSession, folder: str, schema, pattern: str | None = None,
@@ -101,7 +104,7 @@ def news_feed_job(spark: SparkSession, feed_folder: str, table: str, checkpoint:
 
 def stream_news_feed(spark: SparkSession, root: str) -> DataFrame:
     """Current per-symbol feed articles after consuming the whole feed."""
-    run = run_folder(spark, "stream_news_feed", root)
+    run = run_folder(spark, "stream_news_feed", root, LIVE)
     news_feed_job(spark, _table(root, "news_feed"), f"{run}/current_feed",
                   f"{run}/checkpoint").awaitTermination()
     return ChangeLog(spark, f"{run}/current_feed", ARTICLE_KEYS).current()
@@ -135,13 +138,18 @@ def bars_job(spark: SparkSession, bars_folder: str, table: str, checkpoint: str,
 
 def stream_bars_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The clean bars table after streaming every delivery."""
-    run = run_folder(spark, "stream_bars_upsert", root)
+    run = run_folder(spark, "stream_bars_upsert", root, LIVE)
     bars_job(spark, _table(root, "bars"), f"{run}/clean_bars", f"{run}/checkpoint").awaitTermination()
     return ChangeLog(spark, f"{run}/clean_bars", BAR_KEYS).current().select(*CLEAN_BAR_COLUMNS)
 
 
 # ---------------------------------------------------------- daily sentiment
 
+def _probabilities(spark: SparkSession, root: str, run: str) -> DataFrame:
+    """Headline probabilities, written once so that batches only look them up."""
+    return storage.write_table(inputs.probabilities(spark, root), f"{run}/probabilities")
+
+
 def _revise_days(spark: SparkSession, articles: ChangeLog, days: ChangeLog,
                  probabilities: DataFrame, touched: DataFrame, batch_id: int) -> DataFrame:
     """Recompute daily sentiment of every (symbol, date) touched by this
@@ -158,12 +166,15 @@ def _revise_days(spark: SparkSession, articles: ChangeLog, days: ChangeLog,
     affected = new_days.where(F.col("date").isNotNull()).distinct().persist()
     articles.write(touched, batch_id)
     now = articles.current(upto=batch_id, buckets=buckets)
+    if now is None:  # no article has come yet
+        return affected
     scope = now.join(affected.withColumnRenamed("date", "publish_date"),
                      ["symbol", "publish_date"], "left_semi")
     revised = sent_ops.daily_sentiment(sent_ops.scored_news(scope, probabilities,
-                                                            inputs.SCORER))
+                                                            inputs.SCORER)).persist()
     gone = affected.join(revised.select(*DAY_KEYS), DAY_KEYS, "left_anti")
     days.write(revised, batch_id, deleted=gone)
+    revised.unpersist()
     articles.maybe_compact(batch_id)
     days.maybe_compact(batch_id)
     return affected
@@ -171,21 +182,17 @@ def _revise_days(spark: SparkSession, articles: ChangeLog, days: ChangeLog,
 
 def daily_sentiment_job(spark: SparkSession, feed_folder: str, probabilities: DataFrame,
                         out: str, checkpoint: str, pattern: str | None = None,
-                        available_now: bool = True, files_per_batch: int | None = None,
-                        on_days=None) -> StreamingQuery:
+                        available_now: bool = True,
+                        files_per_batch: int | None = None) -> StreamingQuery:
     """Stream the feed into current articles (``out/articles``) and revised
-    daily sentiment (``out/daily_sentiment``).  ``on_days(days, batch_id)``
-    is called with the touched days of each micro-batch."""
+    daily sentiment (``out/daily_sentiment``)."""
     articles = ChangeLog(spark, f"{out}/articles", ARTICLE_KEYS, bucket_by="symbol")
     days = ChangeLog(spark, f"{out}/daily_sentiment", DAY_KEYS, bucket_by="symbol")
     feed = read_stream(spark, feed_folder, schemas.NEWS_FEED, pattern, files_per_batch)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         touched = _article_rows(batch).persist()
-        affected = _revise_days(spark, articles, days, probabilities, touched, batch_id)
-        if on_days is not None:
-            on_days(affected, batch_id)
-        affected.unpersist()
+        _revise_days(spark, articles, days, probabilities, touched, batch_id).unpersist()
         touched.unpersist()
 
     return _start(current_feed_articles(feed), sink, checkpoint, available_now,
@@ -194,8 +201,8 @@ def daily_sentiment_job(spark: SparkSession, feed_folder: str, probabilities: Da
 
 def streaming_daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Daily sentiment of the current feed articles after consuming the feed."""
-    run = run_folder(spark, "streaming_daily_sentiment", root)
-    daily_sentiment_job(spark, _table(root, "news_feed"), inputs.probabilities(spark, root), run,
+    run = run_folder(spark, "streaming_daily_sentiment", root, LIVE)
+    daily_sentiment_job(spark, _table(root, "news_feed"), _probabilities(spark, root, run), run,
                         f"{run}/checkpoint").awaitTermination()
     return (ChangeLog(spark, f"{run}/daily_sentiment", DAY_KEYS, bucket_by="symbol").current()
             .select(*sent_ops.DAILY_SENTIMENT_COLUMNS))
@@ -203,11 +210,6 @@ def streaming_daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------ live signal override
 
-def current_signals_stream(signals: DataFrame) -> DataFrame:
-    best = F.struct("issued_at", "signal_id", "predicted_signal")
-    return signals.groupBy(*SIGNAL_KEYS).agg(F.max(best).alias("v"))
-
-
 def adjusted_signals(signals: DataFrame, days: DataFrame | None, lower: float = -10.0,
                      upper: float = 10.0) -> DataFrame:
     """Signals with the day's sentiment score (0 without a row) and the
@@ -223,58 +225,73 @@ def adjusted_signals(signals: DataFrame, days: DataFrame | None, lower: float =
         *SIGNAL_KEYS, "predicted_signal", "sentiment_score", "adjusted_signal")
 
 
-def live_override_jobs(spark: SparkSession, signals_folder: str, feed_folder: str,
-                       probabilities: DataFrame, out: str, signals_pattern: str | None = None,
-                       feed_pattern: str | None = None,
-                       available_now: bool = True) -> list[StreamingQuery]:
-    """Two streams feeding one adjusted-signal table at ``out/adjusted``:
-    restated signals are re-adjusted with the current day sentiment, and
-    revised sentiment days re-adjust the signals on those days.  Each write
-    carries a commit sequence so the newest adjustment of a key wins."""
-    signals_log = ChangeLog(spark, f"{out}/signals", SIGNAL_KEYS, bucket_by="symbol")
-    days_log = ChangeLog(spark, f"{out}/news/daily_sentiment", DAY_KEYS, bucket_by="symbol")
-    adjusted_log = ChangeLog(spark, f"{out}/adjusted", SIGNAL_KEYS, bucket_by="symbol")
-    sequence = {"n": max(adjusted_log.batches(), default=0)}
-
-    def next_seq() -> int:
-        sequence["n"] += 1
-        return sequence["n"]
-
-    def on_signals(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*SIGNAL_KEYS, F.col("v.predicted_signal").alias("predicted_signal"))
-        signals_log.write(rows, batch_id)
-        signals_log.maybe_compact(batch_id)
-        seq = next_seq()
-        days = days_log.current(buckets=days_log.buckets_of(rows))
-        adjusted_log.write(adjusted_signals(rows, days), seq)
-        adjusted_log.maybe_compact(seq)
-
-    def on_days(days: DataFrame, batch_id: int) -> None:
-        buckets = signals_log.buckets_of(days)
-        current = signals_log.current(buckets=buckets)
-        if current is None:
-            return
-        touched = current.join(days, DAY_KEYS, "left_semi")
-        seq = next_seq()
-        adjusted_log.write(adjusted_signals(touched, days_log.current(buckets=buckets)), seq)
-        adjusted_log.maybe_compact(seq)
-
-    sig_stream = read_stream(spark, signals_folder, schemas.MODEL_SIGNALS, signals_pattern)
-    q1 = _start(current_signals_stream(sig_stream), on_signals, f"{out}/checkpoint_signals",
-                available_now, "signals")
-    if available_now:
-        q1.awaitTermination()
-    q2 = daily_sentiment_job(spark, feed_folder, probabilities, f"{out}/news",
-                             f"{out}/checkpoint_news", feed_pattern, available_now,
-                             on_days=on_days)
-    return [q1, q2]
+def current_records(signals: DataFrame, feed: DataFrame) -> DataFrame:
+    """Stateful current version of every signal and every article, in one stream.
+
+    Both are keyed records of which the latest version counts.  ``name`` is a signal's
+    model or an article's id; ``v`` holds the version's order first, then its values.
+    """
+    values = {"predicted_signal": "int", "title": "string", "comment_count": "long",
+              "publish_text": "string"}
+
+    def records(df: DataFrame, kind: str, symbol, name: str, date, time: str, number: str,
+                **given) -> DataFrame:
+        payload = [given.get(v, F.lit(None)).cast(t).alias(v) for v, t in values.items()]
+        return df.select(F.lit(kind).alias("kind"), symbol.alias("symbol"), F.col(name).alias("name"),
+                         date.alias("date"), F.struct(F.col(time).alias("received_at"),
+                                                      F.col(number).alias("feed_offset"), *payload).alias("v"))
+
+    both = records(signals, "signal", F.col("symbol"), "model", F.col("date"), "issued_at", "signal_id",
+                   predicted_signal=F.col("predicted_signal")).unionByName(
+        records(feed, "article", normalize_symbol("symbol"), "id", F.lit(None).cast("date"),
+                "received_at", "feed_offset", title=F.col("attributes.title"),
+                comment_count=F.col("attributes.commentCount"), publish_text=F.col("attributes.publishOn")))
+    return both.groupBy("kind", "symbol", "name", "date").agg(F.max("v").alias("v"))
+
+
+def live_override_job(spark: SparkSession, signals_folder: str, feed_folder: str,
+                      probabilities: DataFrame, out: str, signals_pattern: str | None = None,
+                      feed_pattern: str | None = None, available_now: bool = True,
+                      files_per_batch: int | None = None) -> StreamingQuery:
+    """Stream signals and feed news into the adjusted signals at ``out/adjusted``.
+
+    One query reads both inputs and is the only writer, so its batch numbers order all
+    changes: each batch first revises sentiment days, then adjusts its own signals and
+    all current ones on revised days.  A replayed batch writes the same rows again.
+    """
+    articles = ChangeLog(spark, f"{out}/articles", ARTICLE_KEYS, bucket_by="symbol")
+    days = ChangeLog(spark, f"{out}/daily_sentiment", DAY_KEYS, bucket_by="symbol")
+    signals = ChangeLog(spark, f"{out}/signals", SIGNAL_KEYS, bucket_by="symbol")
+    adjusted = ChangeLog(spark, f"{out}/adjusted", SIGNAL_KEYS, bucket_by="symbol")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = storage.write_table(batch, f"{out}/last_batch")
+        news = _article_rows(batch.where("kind = 'article'").withColumnRenamed("name", "article_id"))
+        revised = _revise_days(spark, articles, days, probabilities, news, batch_id)
+        issued = batch.where("kind = 'signal'").select(
+            "symbol", F.col("name").alias("model"), "date", "v.predicted_signal")
+        signals.write(issued, batch_id)
+        touched = issued.select(*DAY_KEYS).unionByName(revised).distinct().persist()
+        buckets = signals.buckets_of(touched)
+        current = signals.current(upto=batch_id, buckets=buckets)
+        if current is not None:
+            scores = days.current(upto=batch_id, buckets=buckets)
+            adjusted.write(adjusted_signals(current.join(touched, DAY_KEYS, "left_semi"), scores), batch_id)
+        for log in (signals, adjusted):
+            log.maybe_compact(batch_id)
+        touched.unpersist()
+        revised.unpersist()
+
+    records = current_records(
+        read_stream(spark, signals_folder, schemas.MODEL_SIGNALS, signals_pattern, files_per_batch),
+        read_stream(spark, feed_folder, schemas.NEWS_FEED, feed_pattern, files_per_batch))
+    return _start(records, sink, f"{out}/checkpoint", available_now, "live_override")
 
 
 def live_signal_override(spark: SparkSession, root: str) -> DataFrame:
     """Adjusted current signals after both streams are consumed."""
-    run = run_folder(spark, "live_signal_override", root)
-    for q in live_override_jobs(spark, _table(root, "model_signals"), _table(root, "news_feed"),
-                                inputs.probabilities(spark, root), run):
-        q.awaitTermination()
+    run = run_folder(spark, "live_signal_override", root, LIVE)
+    live_override_job(spark, _table(root, "model_signals"), _table(root, "news_feed"),
+                      _probabilities(spark, root, run), run).awaitTermination()
     return ChangeLog(spark, f"{run}/adjusted", SIGNAL_KEYS, bucket_by="symbol").current().select(
         *SIGNAL_KEYS, "predicted_signal", "sentiment_score", "adjusted_signal")

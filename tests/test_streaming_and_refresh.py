@@ -4,6 +4,7 @@ batch equivalents, also after a stop and restart."""
 from __future__ import annotations
 
 import os
+import shutil
 from dataclasses import replace
 
 import pyarrow.parquet as pq
@@ -16,6 +17,7 @@ from sentibar.operators import sentiment as sent_ops
 from sentibar.operators import signals as sig_ops
 from sentibar.plans import inputs, news, panel, prices, refresh, strategy
 from sentibar.plans.news_store import current_view, upsert_news
+from sentibar.session import run_folder
 from sentibar.sources import landed
 from sentibar.streaming import jobs
 from sentibar.streaming.changelog import ChangeLog
@@ -94,6 +96,42 @@ def test_live_signal_override_equals_batch(spark, odd):
     same(got, expected, ["symbol", "model", "date"])
 
 
+def test_interleaved_signals_and_news_end_in_the_batch_result(spark, odd, scratch):
+    """Files of both inputs land by turns, between stops, signals first."""
+    signals, feed = f"{scratch}/signals", f"{scratch}/feed"
+    os.makedirs(signals)
+    os.makedirs(feed)
+    issued = land_in_parts(os.path.join(odd, "model_signals.parquet"), scratch, 4, "signals")
+    news_parts = land_in_parts(os.path.join(odd, "news_feed.parquet"), scratch, 3, "feed")
+    probabilities = inputs.probabilities(spark, odd)
+
+    def land(*paths):
+        for path in paths:
+            os.rename(path, os.path.join(signals if "signals-" in path else feed, os.path.basename(path)))
+        jobs.live_override_job(spark, signals, feed, probabilities, f"{scratch}/live",
+                               files_per_batch=1).awaitTermination()
+
+    land(issued[3])  # restatements come before what they restate
+    land(news_parts[2], news_parts[0])
+    land(issued[0], issued[1], news_parts[1])
+    land(issued[2])
+    got = ChangeLog(spark, f"{scratch}/live/adjusted", jobs.SIGNAL_KEYS, bucket_by="symbol").current()
+    current = inputs.current_signals(spark, odd).select(*jobs.SIGNAL_KEYS, "predicted_signal")
+    same(got, jobs.adjusted_signals(current, feed_only_daily(spark, odd)), ["symbol", "model", "date"])
+
+
+def test_a_registered_stream_called_again_reads_new_files_only(spark, odd, scratch):
+    landing = f"{scratch}/landing/bars.parquet"
+    os.makedirs(landing)
+    parts = land_in_parts(os.path.join(odd, "bars.parquet"), scratch, 2, "bars")
+    for path in parts:
+        os.rename(path, os.path.join(landing, os.path.basename(path)))
+        got = jobs.stream_bars_upsert(spark, f"{scratch}/landing")
+    same(got, prices.ingest_bars(spark, odd), ["symbol", "date"])
+    run = run_folder(spark, "stream_bars_upsert", f"{scratch}/landing", jobs.LIVE)
+    assert len(ChangeLog(spark, f"{run}/clean_bars", jobs.BAR_KEYS).batches()) == 2
+
+
 def test_news_upserts_are_idempotent_and_order_free(spark, odd, scratch):
     pages = news_ops.page_deliveries(landed.read_news_pages(spark, odd))
     feed = news_ops.feed_deliveries(landed.read_news_feed(spark, odd))
@@ -155,18 +193,21 @@ def test_panel_update_finds_rows_that_land_late_with_early_delivery_times(spark,
     same(updated, expected, ["symbol", "date"])
 
 
-def test_daily_refresh_resumes_after_a_stop(spark, odd, monkeypatch):
+def test_daily_refresh_resumes_after_a_stop(spark, odd, scratch, monkeypatch):
     def stop(*args, **kwargs):
         raise RuntimeError("stopped")
 
+    folder = shutil.copytree(odd, f"{scratch}/landed")
     with monkeypatch.context() as m:
         m.setattr(sig_ops, "sweep_ledger", stop)
         with pytest.raises(RuntimeError):
-            refresh.daily_refresh(spark, odd, run_id="resume-test")
-    resumed = refresh.daily_refresh(spark, odd, run_id="resume-test")
+            refresh.daily_refresh(spark, folder)
+    with monkeypatch.context() as m:
+        m.setattr(sent_ops, "daily_sentiment", stop)  # finished before the stop
+        resumed = refresh.daily_refresh(spark, folder)
     expected = strategy.sweep(spark, odd).select(*refresh.REFRESH_COLUMNS)
     same(resumed, expected, ["symbol", "model", "strategy"])
-    again = refresh.daily_refresh(spark, odd, run_id="resume-test")
+    again = refresh.daily_refresh(spark, folder)
     assert again.count() == expected.count()
 
 
