@@ -16,7 +16,7 @@ from sentibar.operators import news as news_ops
 from sentibar.operators import sentiment as sent_ops
 from sentibar.operators import signals as sig_ops
 from sentibar.plans import inputs, news, panel, prices, refresh, strategy
-from sentibar.plans.news_store import current_view, upsert_news
+from sentibar.plans.news_store import BLOCK, current_view, upsert_news
 from sentibar.session import run_folder
 from sentibar.sources import landed
 from sentibar.streaming import jobs
@@ -145,6 +145,21 @@ def test_news_upserts_are_idempotent_and_order_free(spark, odd, scratch):
     same(current_view(spark, store), expected, ["symbol", "article_id"])
 
 
+def test_applied_records_are_kept_as_few_intervals(spark, odd, scratch):
+    feed = news_ops.feed_deliveries(landed.read_news_feed(spark, odd))
+    records = feed.select("record_id").distinct().count()
+    last = feed.agg(F.max("record_id")).first()[0]
+    late = feed.where(F.col("record_id") % 1000 == 7)
+    store = f"{scratch}/news"
+    upsert_news(spark, store, feed.where(F.col("record_id") % 1000 != 7), 1)
+    upsert_news(spark, store, feed, 2)  # only the records that were missing count
+    same(current_view(spark, store), news_ops.current_articles(feed), ["symbol", "article_id"])
+    kept = spark.read.parquet(f"{store}/current").where("symbol is null").select("batch", "applied.*")
+    assert kept.where("batch = 1").count() <= last // 1000 + last // BLOCK + 2
+    assert kept.where("batch = 2").count() == late.select("record_id").distinct().count()
+    assert kept.agg(F.sum(F.col("last") - F.col("first") + 1)).first()[0] == records
+
+
 def test_news_csv_roundtrip_is_lossless(spark, odd):
     got = panel.news_csv_roundtrip(spark, odd)
     same(got, news.merge_news_updates(spark, odd), ["symbol", "article_id"])
