@@ -3,7 +3,8 @@
 Every tree halves the space again and again by planes between two random
 vectors.  All vectors are filed under their leaf in each tree.  A query walks
 all trees with one priority queue, always going on where it lies least far on
-the wrong side of a plane, and its vectors are then ranked exactly.
+the wrong side of a plane, and its vectors are then ranked exactly.  Neighbouring
+leaves are ranked together, so that each query gets one list from all of them.
 """
 
 from __future__ import annotations
@@ -101,7 +102,8 @@ def usable(vector: Column) -> Column:
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 20, trees: int = 10,
-            probed: float = 0.12, leaf_rows: int = 400, sample_rows: int = 20_000) -> DataFrame:
+            probed: float = 0.12, leaf_rows: int = 400, sample_rows: int = 20_000,
+            block_rows: int = 50_000) -> DataFrame:
     """``query_id, rank, vec_id, score``: of each query its ``neighbours`` of largest
     inner product, ties to the smaller id, never itself.
 
@@ -110,7 +112,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 20, trees:
     vectors, and every vector is filed.  Equal vectors are filed once with as
     many of their smallest ids as a result can hold, so frequent vectors cost
     no more than others.  A query probes the share ``probed`` of all leaves: more
-    find more of the true neighbours, and the work grows with it.
+    find more of the true neighbours, and the work grows with it.  No task compares
+    more than about ``block_rows`` queries with as many vectors at once.
     """
     spark = vectors.sparkSession
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(
@@ -130,6 +133,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 20, trees:
         chosen = unique.select("embedding").limit(1).toArrow()["embedding"].combine_chunks()
     depth = int(np.log2(max(1.0, min(size / leaf_rows, len(chosen) / 8))))
     wanted_leaves = int(np.ceil(probed * trees * 2**depth))
+    # Leaves of one subtree are ranked together up to ``block_rows``; larger leaves are split.
+    leaf_size = size / 2**depth
+    joined = min(depth, int(np.log2(max(1.0, block_rows / leaf_size))))
+    parts = int(np.ceil(leaf_size / block_rows))
     forest = spark.sparkContext.broadcast(pickle.dumps(
         (*grow(_lifted(_matrix(chosen), longest), trees, depth), longest)))
 
@@ -139,31 +146,63 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 20, trees:
         found = leaves(_lifted(_matrix(embeddings), longest), planes, offsets)
         return pa.array(list(found), pa.list_(pa.int64()))
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("array<array<long>>")
     def asked(embeddings: pa.Array) -> pa.Array:
+        """Leaves to probe, in one list for each subtree."""
         planes, offsets, _ = _forest(forest.value)
-        lifted = np.pad(_matrix(embeddings), ((0, 0), (0, 1)))
-        return pa.array([probes(q, planes, offsets, wanted_leaves) for q in lifted], pa.list_(pa.int64()))
+        found = []
+        for query in np.pad(_matrix(embeddings), ((0, 0), (0, 1))):
+            probed = np.sort(probes(query, planes, offsets, wanted_leaves))
+            found.append(np.split(probed, np.flatnonzero(np.diff(probed >> joined)) + 1))
+        return pa.array(found, pa.list_(pa.list_(pa.int64())))
 
     def ranked(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        """Of one leaf, the best of its vectors for each query that probes it."""
+        """Of one subtree, the best vectors for each query from the leaves it probes."""
         if asking.empty or held.empty:
             return pd.DataFrame({"query": [], "key": [], "score": []})
-        scores = np.stack(asking["vector"]) @ np.stack(held["embedding"]).T
-        keys = held["key"].to_numpy()
-        best = np.lexsort((np.broadcast_to(keys, scores.shape), -scores), axis=1)[:, :neighbours + 1]
-        return pd.DataFrame({"query": np.repeat(asking["query"].to_numpy(), best.shape[1]),
-                             "key": keys[best].ravel(),
-                             "score": np.take_along_axis(scores, best, 1).ravel()})
+        held = held.sort_values("leaf")
+        embeddings, keys = np.stack(held["embedding"]), held["key"].to_numpy()
+        leaf, starts = np.unique(held["leaf"].to_numpy(), return_index=True)
+        vectors = np.stack(asking["vector"])
+        probing = np.concatenate(asking["leaves"].tolist())
+        rows = np.repeat(np.arange(len(asking)), asking["leaves"].map(len))
+        order = np.argsort(probing, kind="stable")
+        cuts = np.searchsorted(probing[order], [leaf, leaf + 1])
+        scores = np.full((len(asking), neighbours + 1), -np.inf)
+        best = np.zeros(scores.shape, np.int64)
+        for first, last, start, end in zip(*cuts, starts, [*starts[1:], len(keys)]):
+            for at in range(first, last, 4096):
+                some = rows[order[at:min(last, at + 4096)]]
+                all_scores = np.hstack([scores[some], vectors[some] @ embeddings[start:end].T])
+                all_keys = np.hstack([best[some], np.broadcast_to(keys[start:end], (len(some), end - start))])
+                top = np.lexsort((all_keys, -all_scores), axis=1)[:, :neighbours + 1]
+                scores[some] = np.take_along_axis(all_scores, top, 1)
+                best[some] = np.take_along_axis(all_keys, top, 1)
+        query, place = np.nonzero(scores > -np.inf)
+        return pd.DataFrame({"query": asking["query"].to_numpy()[query], "key": best[query, place],
+                             "score": scores[query, place]})
 
     wanted = queries.select(F.col("vec_id").alias("query_id"),
                             F.col("embedding").cast("array<double>").alias("embedding"))
     wanted = keep(wanted.join(unique.select("embedding", "key"), "embedding").select("query_id", F.col("key").alias("query")), "vector_queries")
+    blocks = wanted.count() // block_rows + 1
+
+    def dealt(key: str, count: int) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(count))
+
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)).cast("array<long>"))
+
     asking = (unique.join(wanted.select(F.col("query").alias("key")).distinct(), "key", "left_semi")
               .select(F.col("key").alias("query"), F.col("embedding").alias("vector"),
-                      F.explode(asked("embedding")).alias("leaf")))
-    held = unique.select("key", "embedding", F.explode(filed("embedding")).alias("leaf"))
-    met = (asking.groupBy("leaf").cogroup(held.groupBy("leaf"))
+                      F.explode(asked("embedding")).alias("leaves"))
+              .select("*", F.shiftright(F.get("leaves", F.lit(0)), joined).alias("subtree"),
+                      dealt("query", blocks).alias("block"), every(parts).alias("part")))
+    held = (unique.select("key", "embedding", F.explode(filed("embedding")).alias("leaf"))
+            .select("*", F.shiftright("leaf", joined).alias("subtree"),
+                    every(blocks).alias("block"), dealt("key", parts).alias("part")))
+    place = ("subtree", "block", "part")
+    met = (asking.groupBy(*place).cogroup(held.groupBy(*place))
            .applyInPandas(ranked, "query long, key long, score double"))
     best = Window.partitionBy("query").orderBy(F.desc("score"), "key")
     # Different vectors may tie, so as many vectors as ids are kept.

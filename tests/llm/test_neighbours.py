@@ -26,6 +26,12 @@ def test_recall_and_exact_ranking(spark, medium):
         if query == 2000:
             assert [f[1] for f in found] == true
     assert hits >= 0.9 * 20 * len(got)
+    # Smaller blocks join fewer leaves, or split them, and change nothing.
+    queries = df.where("vec_id % 20 = 0")
+    for rows in (200, 20):
+        split = neighbours.nearest(df, queries, leaf_rows=50, block_rows=rows).collect()
+        assert {(r.query_id, r.rank, r.vec_id) for r in split} == {
+            (q, f[0], f[1]) for q, found in got.items() for f in found}
     few = df.where("vec_id in (1, 2, 20)")
     assert neighbours.nearest(few, few.where("vec_id = 20")).count() == 2
     assert neighbours.nearest(df.limit(0), df.limit(0)).count() == 0
