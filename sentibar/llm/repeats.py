@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +52,12 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     return h[at[first]], at[first], first, last
 
 
+def _sent(keys: np.ndarray) -> np.ndarray:
+    """The half of each hash that is sent.  Its bucket tells more of it, and a false
+    match only adds a suffix that equals no other."""
+    return (keys >> np.uint64(32)).astype(np.uint32)
+
+
 def _dealt(buckets: int):
     """Anchor hashes of whole batches, by bucket."""
 
@@ -68,7 +75,7 @@ def _dealt(buckets: int):
             rows = []
             for part in np.split(order, cuts[1:]) if len(order) else []:
                 own, place = np.unique(docs[part], return_inverse=True)
-                rows.append((int(bucket[part[0]]), keys[part].tobytes(), ids[own].tobytes(),
+                rows.append((int(bucket[part[0]]), _sent(keys[part]).tobytes(), ids[own].tobytes(),
                              place.astype(np.uint16 if len(own) < 65536 else np.uint32).tobytes()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[0] for r in rows], pa.int64()),
@@ -82,14 +89,14 @@ def _shared(table: pa.Table) -> pa.Table:
     """Of one bucket, each document's anchors that another document has too."""
     keys, docs = [], []
     for key, ids, places in zip(*(table[c].to_pylist() for c in ("keys", "ids", "places"))):
-        keys.append(np.frombuffer(key, np.uint64))
+        keys.append(np.frombuffer(key, np.uint32))
         width = len(places) // max(1, len(keys[-1]))
         docs.append(np.frombuffer(ids, np.int64)[np.frombuffer(places, np.uint16 if width == 2 else np.uint32)])
     key, doc = np.concatenate(keys), np.concatenate(docs)
     order = np.argsort(key, kind="stable")
     key, doc = key[order], doc[order]
-    start = np.flatnonzero(np.diff(key, prepend=key[0] ^ np.uint64(1)))
-    sizes = np.diff(np.append(start, len(key)))
+    start = np.flatnonzero(key[1:] != key[:-1]) + 1
+    sizes = np.diff(np.concatenate([[0], start, [len(key)]]))
     many = np.repeat(sizes > 1, sizes)  # a document has each of its anchors once
     key, doc = key[many], doc[many]
     order = np.argsort(doc, kind="stable")
@@ -116,7 +123,8 @@ def front_coded(entries: list[tuple[bytes, bytes, int, int]]) -> bytes:
         prefixes.append(common(last, suffix, 0))
         tails.append(suffix[prefixes[-1]:])
         last = suffix
-    return pickle.dumps((prefixes, tails, *map(list, zip(*(e[1:] for e in entries)))), protocol=5)
+    run = pickle.dumps((prefixes, tails, *map(list, zip(*(e[1:] for e in entries)))), protocol=5)
+    return zstandard.ZstdCompressor().compress(run)
 
 
 def merged(runs: list[bytes]) -> Iterator[tuple[int, bytes, bytes, int, int]]:
@@ -129,7 +137,7 @@ def merged(runs: list[bytes]) -> Iterator[tuple[int, bytes, bytes, int, int]]:
     """
     streams = []
     for run in runs:
-        prefixes, tails, *rest = pickle.loads(run)
+        prefixes, tails, *rest = pickle.loads(zstandard.ZstdDecompressor().decompress(run))
         streams.append(zip(prefixes, tails, *rest))
     size = 1 << max(0, len(streams) - 1).bit_length()
     now: list = [None] * size  # suffix, before, doc_id, start
@@ -234,9 +242,11 @@ def _runs(buckets: int):
         size = 0
         for batch in batches:
             for doc, text, shared in zip(batch["doc_id"].to_pylist(), batch["text"], batch["keys"]):
+                if not shared.is_valid:
+                    continue
                 text = text.as_py().encode()
                 keys, at, first, last = anchors(text)
-                wanted = np.isin(keys, np.frombuffer(b"".join(shared.as_py()), np.uint64))
+                wanted = np.isin(_sent(keys), np.frombuffer(b"".join(shared.as_py()), np.uint32))
                 for bucket, a, low, high in zip((keys[wanted] % np.uint64(buckets)).tolist(), at[wanted].tolist(),
                                                 first[wanted].tolist(), last[wanted].tolist()):
                     held.setdefault(bucket, []).append((text[a:high + LENGTH], text[low:a], doc, low))
@@ -282,10 +292,11 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     shared = (texts.mapInArrow(_dealt(buckets), "bucket long, keys binary, ids binary, places binary")
               .groupBy("bucket").applyInArrow(_shared, "doc_id long, keys binary"))
     shared = keep(shared, "shared_anchors").groupBy("doc_id").agg(F.collect_list("keys").alias("keys"))
-    spans = (texts.join(shared, "doc_id").select("doc_id", "text", "keys")
+    # Both joins take the texts in the same way, so that Spark shuffles them once.
+    spans = (texts.join(shared, "doc_id", "left").select("doc_id", "text", "keys")
              .mapInArrow(_runs(buckets), "bucket long, run binary")
              .groupBy("bucket").applyInArrow(_spans, "doc_id long, spans array<long>"))
-    spans = keep(spans, "repeated_spans").groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
+    spans = spans.groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
     without = F.arrow_udf(_without, "struct<kept:binary,n_removed:long,n_spans:long>")
     return (texts.join(spans, "doc_id", "left").withColumn("left", without("text", "spans"))
             .select("doc_id", "text", "left.*"))
