@@ -79,8 +79,10 @@ def upsert_news(spark: SparkSession, store: str, batch: DataFrame, batch_id: int
     interval = F.struct("source", "block", "first", "last")
     intervals = record_intervals(fresh).select(
         F.concat_ws(":", "source", "first", "last").alias("article_id"), interval.alias("applied"))
-    log.write(merged.unionByName(intervals, allowMissingColumns=True), batch_id)
+    changes = merged.unionByName(intervals, allowMissingColumns=True).persist()
+    log.write(changes, batch_id)
     log.maybe_compact(batch_id)
+    changes.unpersist()
     fresh.unpersist()
     return current_view(spark, store)
 
