@@ -39,10 +39,12 @@ def spots(text: Column, anchors: list[str] = ANCHORS, chain: int = 2) -> Column:
     marked = F.regexp_replace(words, rf"(?<![^ ])(?:{'|'.join(anchors)})(?![^ ])", _SPOT)
     blank = f"[{_SPOT} ]"
     more = f"{blank}++[^{_SPOT} ]++" * (chain - 1)
-    chains = F.regexp_extract_all(marked, F.lit(f"{_SPOT}(?={blank}*+([^{_SPOT} ]++{more}))"), F.lit(1))
+    # Only the last of several anchors in a row is followed by a content word, and all
+    # have the same chain; starting at each would take quadratic time.
+    chains = F.regexp_extract_all(marked, F.lit(f"{_SPOT} (?=([^{_SPOT} ]++{more}))"), F.lit(1))
     pairs = F.regexp_extract_all(words, F.lit(r"(?<![^ ])(?=([^ ]++ [^ ]++))"), F.lit(1))
     found = F.when(F.length(text) == 0, F.array().cast("array<string>")).when(
-        F.regexp_like(marked, F.lit(f"{_SPOT}{blank}*+[^{_SPOT} ]++{more}")), chains).when(
+        F.regexp_like(marked, F.lit(f"{_SPOT} [^{_SPOT} ]++{more}")), chains).when(
         F.contains(words, F.lit(" ")), pairs).otherwise(
         F.array(F.when(words == "", text).otherwise(words)))
     # Anchors inside a chain are passed over, so they don't count.

@@ -1,4 +1,5 @@
 import hashlib
+import time
 
 from pyspark.sql import functions as F
 
@@ -54,3 +55,12 @@ def test_similar_documents_equal_all_pairs(spark, medium):
     want = {(min(a, b), max(a, b)) for i, (a, s) in enumerate(items) for b, t in items[:i]
             if len(s & t) >= 0.8 * len(s | t)}
     assert got == want and want
+
+
+def test_long_runs_of_anchors_take_seconds(spark):
+    rows = spark.range(3).select(F.concat(F.repeat(F.lit("a "), 500_000), F.element_at(F.array(
+        F.lit(""), F.lit("word"), F.lit("two words")), F.col("id").cast("int") + 1)).alias("text"))
+    start = time.perf_counter()
+    found = rows.select(F.size(spot.spots(F.col("text"))).alias("n")).collect()
+    assert [r.n for r in found][2] == 1
+    assert time.perf_counter() - start < 30
