@@ -18,18 +18,19 @@ from sentibar.functions.numeric import round_half_even
 CLASSES_ALPHABETICAL = ("negative", "neutral", "positive")
 
 
-def headline_probabilities(scores: DataFrame) -> DataFrame:
-    """One row per (article_id, model): the latest scoring's softmax
-    probabilities and label.  Non-finite logits give NULL probabilities."""
+def headline_probabilities(scores: DataFrame,
+                           keys: tuple[str, ...] = ("article_id", "model")) -> DataFrame:
+    """One row per ``keys``: the latest scoring's softmax probabilities and
+    label.  Non-finite logits give NULL probabilities."""
     logits = F.struct("logit_positive", "logit_negative", "logit_neutral")
-    latest = (scores.groupBy("article_id", "model")
+    latest = (scores.groupBy(*keys)
               .agg(F.max_by(logits, F.col("scored_at")).alias("l"),
                    F.max("scored_at").alias("scored_at")))
     probs = latest.withColumn(
         "p", S.softmax3(F.col("l.logit_positive"), F.col("l.logit_negative"),
                         F.col("l.logit_neutral")))
     return probs.select(
-        "article_id", "model",
+        *keys,
         F.col("p.positive").alias("positive"), F.col("p.negative").alias("negative"),
         F.col("p.neutral").alias("neutral"),
         S.article_label(F.col("p.positive"), F.col("p.negative"),

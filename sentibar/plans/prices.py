@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sentibar.operators import bars as bar_ops
+from sentibar.operators import gaps
 from sentibar.operators import series as ser
 from sentibar.operators.ewm import ema as ema_op
 from sentibar.operators.ewm import ewm_volatility as ewm_vol_op
@@ -17,6 +18,7 @@ from sentibar.operators.labels import fixed_barrier_labels as fixed_labels_op
 from sentibar.plans import inputs
 from sentibar.plans.storage import write_table
 from sentibar.session import run_folder
+from sentibar.sources import landed
 
 
 def land_bars(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
@@ -116,3 +118,8 @@ def price_features(spark: SparkSession, root: str) -> DataFrame:
 def label_balance(spark: SparkSession, root: str) -> DataFrame:
     return label_balance_op(inputs.features(spark, root))
 
+
+
+def missing_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Trading days that each symbol has no bar for, as date ranges to fetch again."""
+    return gaps.missing_bars(landed.read_bars(spark, root).select("symbol", "date").distinct())

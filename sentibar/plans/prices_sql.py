@@ -243,3 +243,20 @@ SELECT symbol, date,
        WHEN least(s0, s1, s2) <= -0.05 THEN -1 ELSE 0 END::INTEGER AS label
 FROM l
 """
+
+MISSING_BARS_SQL = f"""
+WITH c AS (SELECT symbol, date FROM ({CLEAN_BARS_SQL})),
+span AS (SELECT symbol, min(date) AS first, max(date) AS last FROM c GROUP BY symbol),
+listed AS (
+  SELECT s.symbol, d.date, c.date IS NOT NULL AS there
+  FROM (SELECT DISTINCT date FROM c) d JOIN span s ON d.date BETWEEN s.first AND s.last
+  LEFT JOIN c ON c.symbol = s.symbol AND c.date = d.date),
+market AS (
+  SELECT date, row_number() OVER (ORDER BY date) AS number
+  FROM listed GROUP BY date HAVING 2 * count_if(there) >= count(*)),
+missing AS (
+  SELECT symbol, date, number - row_number() OVER (PARTITION BY symbol ORDER BY date) AS run
+  FROM listed JOIN market USING (date) WHERE NOT there)
+SELECT symbol, min(date) AS first_missing, max(date) AS last_missing, count(*)::BIGINT AS days
+FROM missing GROUP BY symbol, run
+"""

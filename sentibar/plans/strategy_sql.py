@@ -222,10 +222,10 @@ FROM s CROSS JOIN override_grid g
 """
 
 
-_SWEEP_SERIES = _sweep_series_sql(DAILY_SENTIMENT_SQL)
+SWEEP_SERIES_SQL = _sweep_series_sql(DAILY_SENTIMENT_SQL)
 
 THRESHOLD_SWEEP_SQL = f"""
-WITH m AS ({_backtest_sql(_SWEEP_SERIES, "symbol, model, strategy")})
+WITH m AS ({_backtest_sql(SWEEP_SERIES_SQL, "symbol, model, strategy")})
 SELECT symbol, model, strategy, changed, win_loss_ratio, sharpe_ratio, max_drawdown,
        total_trades, winning_trades, losing_trades, win_rate, final_return, final_return_tc,
        buy_hold_return, outperformance
@@ -386,7 +386,7 @@ FROM j GROUP BY symbol
 """
 
 STRATEGY_TURNOVER_SQL = f"""
-WITH series AS ({_SWEEP_SERIES}),
+WITH series AS ({SWEEP_SERIES_SQL}),
 r AS (
   SELECT *,
     coalesce(CASE WHEN close > 0 AND lead(close) OVER w > 0
@@ -421,7 +421,7 @@ FROM w
 """
 
 SWEEP_ROLLING_SHARPE_SQL = f"""
-WITH series AS ({_SWEEP_SERIES}),
+WITH series AS ({SWEEP_SERIES_SQL}),
 r AS (
   SELECT *,
     coalesce(CASE WHEN close > 0 AND lead(close) OVER w > 0
@@ -459,11 +459,11 @@ FROM news n ASOF JOIN closes c ON n.symbol = c.symbol AND n.instant <= c.closed
 WHERE c.number > 1
 """
 
-_ALIGNED_SENTIMENT = daily_sentiment_sql(daily_full_sql(daily_aggregates_sql(_NEWS_AT_CLOSE)))
+ALIGNED_SENTIMENT_SQL = daily_sentiment_sql(daily_full_sql(daily_aggregates_sql(_NEWS_AT_CLOSE)))
 
 CLOSE_ALIGNED_SWEEP_SQL = f"""
-WITH aligned AS ({_backtest_sql(_sweep_series_sql(_ALIGNED_SENTIMENT), "symbol, model, strategy")}),
-published AS ({_backtest_sql(_SWEEP_SERIES, "symbol, model, strategy")})
+WITH aligned AS ({_backtest_sql(_sweep_series_sql(ALIGNED_SENTIMENT_SQL), "symbol, model, strategy")}),
+published AS ({_backtest_sql(SWEEP_SERIES_SQL, "symbol, model, strategy")})
 SELECT symbol, model, strategy, a.changed, a.final_return_tc AS tradable_return_tc,
        p.final_return_tc AS publish_day_return_tc
 FROM aligned a JOIN published p USING (symbol, model, strategy)
