@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sentibar.functions.sentiment import article_label
+from sentibar.operators.news import delivery_rank
 
 #: Order of a scorer's classes.
 CLASSES = ("positive", "negative", "neutral")
@@ -60,7 +61,7 @@ def fit_scorer(labelled: DataFrame) -> WordScorer | None:
 
 
 def _by_words(titles: DataFrame, scorer: WordScorer) -> DataFrame:
-    words = titles.select("title_id", F.explode(title_words(F.col("title"))).alias("word"))
+    words = titles.select("title_id", F.explode_outer(title_words(F.col("title"))).alias("word"))
     sums = words.join(scorer.words, "word", "left").groupBy("title_id").agg(
         *[F.coalesce(F.sum(F.col("weights")[i]), F.lit(0.0)).alias(c) for i, c in enumerate(CLASSES)])
     scores = [F.col(c) + share for c, share in zip(CLASSES, scorer.shares)]
@@ -75,6 +76,33 @@ def _by_model(titles: DataFrame, load: ModelLoader, batch_size: int) -> DataFram
     return titles.select("title_id", chances("title").alias("p"))
 
 
+def score_titles(titles: DataFrame, scorer: WordScorer | ModelLoader,
+                 batch_size: int = 256) -> DataFrame:
+    """``title_id`` and the probability of each class for every row of ``title_id, title``.
+
+    A learnt scorer gives titles without words the shares of the classes.
+    """
+    found = (_by_words(titles, scorer) if isinstance(scorer, WordScorer)
+             else _by_model(titles, scorer, batch_size))
+    whole = sum(F.col("p")[i] for i in range(len(CLASSES)))
+    return found.select("title_id", *[(F.col("p")[i] / whole).alias(c) for i, c in enumerate(CLASSES)])
+
+
+def unscored_articles(deliveries: DataFrame, probabilities: DataFrame, scorer: str) -> DataFrame:
+    """``article_id, title, title_id`` of articles without probabilities from ``scorer``.
+
+    The title is that of the latest delivery under any symbol; articles whose title is
+    blank there, or that have no id, are left out.
+    """
+    usable = probabilities.where((F.col("model") == scorer) & F.col("positive").isNotNull())
+    last = F.max(F.struct(delivery_rank(), "title")).alias("last")
+    latest = (deliveries.where("article_id is not null").groupBy("article_id").agg(last)
+              .select("article_id", "last.title"))
+    return (latest.where(F.regexp_like("title", F.lit(r"\P{IsWhite_Space}")))
+            .join(usable.select("article_id"), "article_id", "left_anti")
+            .withColumn("title_id", F.sha2("title", 256)))
+
+
 def score_headlines(articles: DataFrame, scorer: WordScorer | ModelLoader | None,
                     batch_size: int = 256) -> DataFrame:
     """``symbol, article_id``, the probability of each class and the likeliest as
@@ -93,9 +121,5 @@ def score_headlines(articles: DataFrame, scorer: WordScorer | ModelLoader | None
                            F.lit(None).cast("string").alias("label"))
     titles = (rows.where("title_id is not null").groupBy("title_id")
               .agg(F.any_value("title").alias("title")))
-    found = (_by_words(titles, scorer) if isinstance(scorer, WordScorer)
-             else _by_model(titles, scorer, batch_size))
-    whole = sum(F.col("p")[i] for i in range(len(CLASSES)))
-    found = found.select("title_id", *[(F.col("p")[i] / whole).alias(c) for i, c in enumerate(CLASSES)])
-    return rows.join(found, "title_id", "left").select(
+    return rows.join(score_titles(titles, scorer, batch_size), "title_id", "left").select(
         "symbol", "article_id", *CLASSES, article_label(*CLASSES).alias("label"))

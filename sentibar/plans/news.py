@@ -99,6 +99,18 @@ def sentiment_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return sent_ops.sentiment_score_quantiles(inputs.daily_sentiment(spark, root))
 
 
+def learnt_scorer(spark: SparkSession, root: str, articles: DataFrame,
+                  out_dir: str) -> scoring.WordScorer | None:
+    """Words learnt from the ``articles`` that the landed scorer has labelled, written
+    below ``out_dir``; None when there are none."""
+    labels = (inputs.probabilities(spark, root).where(F.col("model") == inputs.SCORER)
+              .select("article_id", "label"))
+    scorer = scoring.fit_scorer(articles.join(labels, "article_id"))
+    if scorer is None:
+        return None
+    return scorer._replace(words=write_table(scorer.words, f"{out_dir}/words"))
+
+
 def score_headlines(spark: SparkSession, root: str,
                     load_model: scoring.ModelLoader | None = None) -> DataFrame:
     """Score the title of every current article, those never scored before included.
@@ -110,9 +122,4 @@ def score_headlines(spark: SparkSession, root: str,
                            f"{out_dir}/titles")
     if load_model is not None:
         return scoring.score_headlines(articles, load_model)
-    labels = (inputs.probabilities(spark, root).where(F.col("model") == inputs.SCORER)
-              .select("article_id", "label"))
-    scorer = scoring.fit_scorer(articles.join(labels, "article_id"))
-    if scorer is not None:
-        scorer = scorer._replace(words=write_table(scorer.words, f"{out_dir}/words"))
-    return scoring.score_headlines(articles, scorer)
+    return scoring.score_headlines(articles, learnt_scorer(spark, root, articles, out_dir))
