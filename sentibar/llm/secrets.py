@@ -49,6 +49,9 @@ SERVICE_RULES = (
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
 )
 
+#: Matches whose positions are summed up together.
+BLOCK = 100
+
 
 def _grams(words: set[str]) -> frozenset[frozenset[str]]:
     return frozenset(frozenset(w[i:i + 3] for i in range(len(w) - 2)) for w in words)
@@ -140,26 +143,43 @@ def candidates(documents: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
 
 def _spans(text: Column, rule: Rule, no: int) -> Column:
     """Positions of a rule's matches: lengths of matches and of what lies between
-    them, summed up from the start of the text."""
+    them, summed up from the start of the text.
+
+    Sums go through blocks of matches, since a list is copied whenever it grows.
+    """
     pattern = F.lit(rule.pattern)
     sizes = F.zip_with(F.regexp_extract_all(text, pattern, F.lit(0)),
                        F.regexp_extract_all(text, pattern, F.lit(rule.group)),
                        lambda whole, value: F.struct(F.length(whole).alias("size"),
                                                      F.length(value).alias("value")))
     steps = F.zip_with(F.split(text, rule.pattern, -1), sizes, lambda gap, match: F.struct(
-        F.length(gap).alias("gap"), match["size"].alias("size"), match["value"].alias("value")))
+        F.length(gap).alias("gap"), F.coalesce(match["size"], F.lit(0)).alias("size"),
+        match["value"].alias("value")))
     none = F.array().cast("array<struct<start:int,no:int,end:int,kind:string>>")
 
     def step(state: Column, x: Column) -> Column:
         start = state["at"] + x["gap"]
-        end = start + F.coalesce(x["size"], F.lit(0))
+        end = start + x["size"]
         span = F.struct(start.alias("start"), F.lit(no).alias("no"), end.alias("end"),
                         F.lit(rule.kind).alias("kind"))
         return F.struct(end.alias("at"), F.when(x["value"] >= rule.least, F.concat(
             state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
-    found = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), step,
-                        lambda state: state["spans"])
+    def block_spans(block: Column, start: Column) -> Column:
+        return F.aggregate(block, F.struct(start.alias("at"), none.alias("spans")), step,
+                           lambda state: state["spans"])
+
+    def located(blocks: Column) -> Column:
+        lengths = F.transform(blocks, lambda block: F.aggregate(
+            block, F.lit(0), lambda sum_, x: sum_ + x["gap"] + x["size"]))
+        starts = F.aggregate(lengths, F.array(F.lit(0)), lambda so_far, length: F.concat(
+            so_far, F.array(F.element_at(so_far, -1) + length)))
+        return F.flatten(F.zip_with(blocks, F.slice(starts, 1, F.size(blocks)), block_spans))
+
+    # Arrays of one element give their element a name, so that it is worked out once.
+    found = F.transform(F.array(steps), lambda all_: F.transform(
+        F.sequence(F.lit(1), F.size(all_), F.lit(BLOCK)), lambda first: F.slice(all_, first, BLOCK)))
+    found = F.flatten(F.transform(found, located))
     return F.when(F.regexp_like(text, pattern), found).otherwise(none)
 
 
