@@ -110,7 +110,7 @@ def _in_shard(seed: int) -> WindowSpec:
 def mix(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block_words: int = 64,
         shards: int = 1024, max_repeats: int = 3, seed: int = 17) -> DataFrame:
     """Words that the mix takes of each document: ``doc_id, size, source_size,
-    target, taken``.
+    target, taken`` and the number ``source_no`` of its source.
 
     Sources in code point order, NULL last, weigh ``weights`` in turn.
     ``shards`` (over all sources, by size) sets the parallel work and should be
@@ -142,38 +142,32 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block_words:
             .withColumn("taken", (F.col("rounds") * F.col("size")
                                   + overlap(F.col("first"), F.least(last, F.col("shard_size")))
                                   + overlap(F.lit(0), last - F.col("shard_size"))).cast("long"))
-            .select("doc_id", "size", "source_size", "target", "taken"))
+            .select("doc_id", "size", "source_size", "target", "taken", "source_no"))
 
 
 def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3),
                     block_words: int = 64, shards: int = 1024, max_repeats: int = 3,
                     seed: int = 17) -> DataFrame:
     """The mixed corpus in the columns of ``documents``: whole documents, each as
-    often as the mix takes it.  The parameters are those of ``mix``.
+    often as ``mix`` takes it.  The parameters are those of ``mix``.
 
-    A source's documents lie end to end in seeded order, as on a ring.  What its
-    target holds beyond full rounds is a run from a seeded start, and documents
-    that begin in it are taken once more.  So long documents are as likely to
-    stay as short ones, and a source misses its target by less than one document.
+    Where a shard's run of blocks ends inside a document, the document stays with
+    the share of it that was taken.  These shares are added up by size and a document
+    stays where the sum passes a whole number.  So long documents are as likely to stay
+    as short ones, and a source misses its words by less than its longest document.
     """
-    placed = _placed(documents, weights, block_words, shards, max_repeats, seed).where("size > 0")
-    before = (Window.partitionBy("source_no").orderBy("shard")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    start = F.pmod(F.xxhash64(F.lit(seed), "source_no"), "source_size")
-    cells = (placed.groupBy("source_no", "shard", "source_size", "target")
-             .agg(F.sum("size").alias("shard_size"))
-             .withColumn("before", F.coalesce(F.sum("shard_size").over(before), F.lit(0)))
-             .withColumn("words", F.round("target").cast("long"))
-             .select("source_no", "shard", "before", start.alias("first"),
-                     F.floor(F.col("words") / F.col("source_size")).alias("rounds"),
-                     (F.col("words") % F.col("source_size")).alias("rest")))
-    cells = keep(cells, "mix_runs")
-    begin = F.col("before") + F.sum("size").over(_in_shard(seed)) - F.col("size")
-    into = F.pmod(F.col("begin") - F.col("first"), F.col("source_size"))
-    taken = (placed.join(cells, ["source_no", "shard"]).withColumn("begin", begin)
-             .select("doc_id", (F.col("rounds") + (into < F.col("rest")).cast("int"))
-                     .cast("int").alias("_copies")))
-    return (documents.join(taken.where("_copies > 0"), "doc_id")
+    taken = keep(mix(documents, weights, block_words, shards, max_repeats, seed)
+                 .where("taken > 0"), "mix_words")
+    whole = taken.select("doc_id", F.floor(F.col("taken") / F.col("size")).alias("_copies"))
+    by_size = Window.partitionBy("source_no").orderBy("size", "doc_id")
+    start = F.pmod(F.xxhash64(F.lit(seed), "source_no"), F.lit(1 << 20)) / (1 << 20)
+    cut = (taken.where("taken % size > 0")
+           .withColumn("_sum", F.floor(start + F.sum(F.col("taken") % F.col("size") / F.col("size"))
+                                       .over(by_size.rowsBetween(Window.unboundedPreceding, 0))))
+           .select("doc_id", (F.col("_sum") - F.lag("_sum", 1, 0).over(by_size)).alias("_copies")))
+    copies = (whole.unionByName(cut).groupBy("doc_id").agg(F.sum("_copies").cast("int").alias("_copies"))
+              .where("_copies > 0"))
+    return (documents.join(copies, "doc_id")
             .withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
             .select(*documents.columns))
 
@@ -181,4 +175,4 @@ def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3),
 def word_shares(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a corpus takes when its sources, in order of
     name, weigh 1, 2, 3, 1, 2, 3 and so on."""
-    return mix(landed(spark, folder, "documents"))
+    return mix(landed(spark, folder, "documents")).drop("source_no")

@@ -70,3 +70,16 @@ def test_whole_documents_meet_targets_and_long_ones_stay(spark):
     for source in "ab":
         assert abs(sum(r.n for r in got if r.source == source) - target[source]) < 2000
     assert 25 <= sum(r.n == 2000 for r in got if r.source == "a") <= 55
+
+
+def test_whole_documents_follow_the_blocks_dealt(spark):
+    rows = [(i, "w " * (30 + i * 7 % 90), "abc"[i % 3]) for i in range(3000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = {r.doc_id: r for r in source_mix.mix(df, shards=30).collect()}
+    copies = {r.doc_id: r["count"] for r in source_mix.mixed_documents(df, shards=30)
+              .groupBy("doc_id").count().collect()}
+    for i, r in taken.items():  # only documents at the ends of a run are rounded
+        assert r.taken // r.size <= copies.get(i, 0) <= -(-r.taken // r.size), r
+    for source in range(3):
+        mine = [i for i in taken if i % 3 == source]
+        assert abs(sum(copies.get(i, 0) * taken[i].size - taken[i].taken for i in mine)) < 120
