@@ -146,3 +146,14 @@ def test_an_incomplete_last_bar_is_passed_over(spark):
     others = [c for c in ("adj_close", "high", "low", "open", "volume", *INDICATORS)]
     series = series.withColumns({c: F.lit(1.0) for c in others}).withColumn("label", F.lit(None).cast("int"))
     assert [(r.symbol, r.date.day, r.close) for r in latest_complete_bars(series).collect()] == [("A", 2, 2.0)]
+
+
+def test_forest_depends_on_its_rows_and_not_on_how_they_are_dealt(spark):
+    split = mdl.chronological_split(planted(spark))
+    scaled = mdl.standard_scale(split, mdl.scaling_statistics(split)).drop("features").persist()
+    one, many = (mdl.train_signal_model(rows, trees=4, max_depth=4)
+                 for rows in (scaled.coalesce(1), scaled.repartition(60)))
+    assert one.toDebugString.split("\n")[1:] == many.toDebugString.split("\n")[1:]
+    # Each partition sends statistics of every node, so many of them would be slow.
+    assert mdl._fit_order(scaled.repartition(60)).rdd.getNumPartitions() == 12
+    assert mdl._fit_order(scaled, least=1, rows_each=100).rdd.getNumPartitions() == 3
