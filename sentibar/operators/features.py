@@ -21,8 +21,12 @@ def price_series(clean: DataFrame, t: int = 10, devs: float = 2.5, span: int = 2
     Labels and the strength index use the forward-filled close; moving
     averages, rolling volatility and momentum use the raw close; the EMA runs
     over the forward-filled close.
+
+    The windows need many times the memory and time that the few bytes of a bar suggest,
+    so symbols are dealt to a fixed number of partitions, which Spark doesn't merge by size.
     """
-    s = series.forward_fill(clean, "close", "close_filled")
+    slices = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    s = series.forward_fill(clean.repartition(slices, "symbol"), "close", "close_filled")
     s = series.pct_change(s, "close_filled", "ret")
     s = ewm_volatility(s, "ret", span=span, out="vol")
     s = triple_barrier_labels(s, "ret", "vol", t=t, devs=devs)

@@ -6,7 +6,9 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from sentibar.operators.features import price_series
 from sentibar.operators.labels import fixed_barrier_labels, triple_barrier_labels
 
 
@@ -54,3 +56,11 @@ def test_the_plan_does_not_grow_with_the_horizon(spark):
     plans = [triple_barrier_labels(df, t=t)._jdf.queryExecution().optimizedPlan().toString() for t in (10, 252)]
     assert len(plans[0].splitlines()) == len(plans[1].splitlines())
     assert abs(len(plans[0]) - len(plans[1])) < 20
+
+
+def test_symbols_stay_dealt_however_few_bytes_their_bars_hold(spark):
+    days = spark.range(60).select(F.date_add(F.lit("2024-01-01").cast("date"), F.col("id").cast("int")).alias("date"))
+    symbols = spark.range(40).select(F.concat(F.lit("S"), "id").alias("symbol"))
+    bars = symbols.crossJoin(days).withColumn("close", F.lit(1.0) + F.dayofmonth("date"))
+    # Merged by size, all windows of these symbols would run in one task.
+    assert price_series(bars).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
