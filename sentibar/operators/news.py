@@ -127,20 +127,22 @@ CURRENT_COLUMNS = ["symbol", "article_id", "publish_text", "publish_date", "titl
                    "comment_count", "delivered_at", "deliveries"]
 
 
-def current_articles(deliveries: DataFrame) -> DataFrame:
+def current_articles(deliveries: DataFrame, title: bool = True) -> DataFrame:
     """One row per (symbol, article_id): the winning (latest) delivery's
-    columns and the number of deliveries.  Order- and batch-independent."""
-    payload = F.struct(delivery_rank().alias("k"), "publish_text", "title",
-                       "comment_count", "delivered_at", "source", "record_id", "position")
+    columns and the number of deliveries.  Order- and batch-independent.
+
+    Titles take up most of what is shuffled, so readers that don't need them leave
+    them out by ``title``."""
+    titles = ["title"] if title else []
+    payload = F.struct(delivery_rank().alias("k"), "publish_text", *titles, "comment_count")
     best = (deliveries.groupBy("symbol", "article_id")
             .agg(F.max(payload).alias("w"), F.count(F.lit(1)).alias("deliveries")))
     return best.select(
         "symbol", "article_id",
         F.col("w.publish_text").alias("publish_text"),
         written_date(F.col("w.publish_text")).alias("publish_date"),
-        F.col("w.title").alias("title"),
-        F.col("w.comment_count").alias("comment_count"),
-        F.col("w.delivered_at").alias("delivered_at"),
+        *[F.col(f"w.{c}").alias(c) for c in (*titles, "comment_count")],
+        F.col("w.k.k_time").alias("delivered_at"),
         "deliveries",
     )
 

@@ -38,6 +38,13 @@ def headline_probabilities(scores: DataFrame,
         "scored_at")
 
 
+def scorer_probabilities(scores: DataFrame, scorer: str) -> DataFrame:
+    """``headline_probabilities`` of one scorer, grouped by article alone, so that a join
+    on the article needs no further shuffle."""
+    one = headline_probabilities(scores.where(F.col("model") == scorer), ("article_id",))
+    return one.withColumn("model", F.lit(scorer))
+
+
 def scored_news(articles: DataFrame, probabilities: DataFrame,
                 scorer: str = "headline-v1", extra: tuple[str, ...] = ()) -> DataFrame:
     """Current articles with a publish date, joined to one scorer's

@@ -45,9 +45,14 @@ def probabilities(spark: SparkSession, root: str) -> DataFrame:
     return sent_ops.headline_probabilities(landed.read_article_scores(spark, root))
 
 
-def scored_news(spark: SparkSession, root: str, articles: DataFrame | None = None) -> DataFrame:
-    arts = current_news(spark, root) if articles is None else articles
-    return sent_ops.scored_news(arts, probabilities(spark, root), SCORER)
+def scored_articles(deliveries: DataFrame, scores: DataFrame) -> DataFrame:
+    """Current articles of ``deliveries``, without titles, with their probabilities."""
+    return sent_ops.scored_news(news_ops.current_articles(deliveries, title=False),
+                                sent_ops.scorer_probabilities(scores, SCORER), SCORER)
+
+
+def scored_news(spark: SparkSession, root: str) -> DataFrame:
+    return scored_articles(deliveries(spark, root), landed.read_article_scores(spark, root))
 
 
 def daily_sentiment(spark: SparkSession, root: str) -> DataFrame:

@@ -28,7 +28,7 @@ from sentibar.operators.backtest import LEDGER_COLUMNS
 from sentibar.operators.features import price_features
 from sentibar.operators.quality import panel_quality_report
 from sentibar.plans import storage
-from sentibar.plans.inputs import SCORER
+from sentibar.plans.inputs import SCORER, scored_articles
 from sentibar.plans.news_store import current_view, upsert_news
 from sentibar.session import run_folder
 from sentibar.streaming.changelog import ChangeLog
@@ -119,9 +119,7 @@ def build_panel(tables: Landed) -> DataFrame:
     """The panel from landed tables (a full rebuild)."""
     clean = bar_ops.clean_bars(tables.bars)
     deliveries = news_ops.news_deliveries(tables.news_pages, tables.news_feed)
-    articles = news_ops.current_articles(deliveries)
-    probs = sent_ops.headline_probabilities(tables.article_scores)
-    daily = sent_ops.daily_sentiment(sent_ops.scored_news(articles, probs, SCORER))
+    daily = sent_ops.daily_sentiment(scored_articles(deliveries, tables.article_scores))
     return align.sentiment_panel(price_features(clean), daily)
 
 
@@ -137,11 +135,14 @@ def input_digests(tables: Landed) -> DataFrame:
 
     listed = (news_ops.news_deliveries(tables.news_pages, tables.news_feed)
               .select("symbol", "article_id").distinct())
+    scores = tables.article_scores.groupBy("article_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.xxhash64(*tables.article_scores.columns).cast("decimal(38,0)")).alias("held"))
     normal = news_ops.normalize_symbol("symbol")
     return (digest(tables.bars, "bars", F.col("symbol"))
             .unionByName(digest(tables.news_feed, "feed", normal))
             .unionByName(digest(tables.news_pages, "pages", normal))
-            .unionByName(digest(tables.article_scores.join(listed, "article_id"), "scores",
+            .unionByName(digest(scores.join(listed, "article_id"), "scores",
                                 F.col("symbol"))))
 
 
@@ -177,12 +178,15 @@ def update_panel(spark: SparkSession, tables: Landed, store: str, generation: in
     done = [g for g in storage_generations(spark, f"{store}/seen") if g < generation]
     digests = storage.write_table(input_digests(tables), f"{store}/digests/gen={generation}")
     if not done:
-        log.write(build_panel(tables), generation)
+        log.write(storage.write_table(build_panel(tables), f"{store}/fresh/gen={generation}"),
+                  generation)
     else:
         seen = storage.read_table(spark, f"{store}/seen/gen={done[-1]}")
         symbols = storage.write_table(changed_symbols(digests, seen),
                                       f"{store}/changed/gen={generation}")
-        fresh = build_panel(_only(tables, symbols))
+        # Written first, as it is read for the new rows and for those that are gone.
+        fresh = storage.write_table(build_panel(_only(tables, symbols)),
+                                    f"{store}/fresh/gen={generation}")
         buckets = log.buckets_of(symbols)
         old = log.current(upto=generation - 1, buckets=buckets)
         gone = None

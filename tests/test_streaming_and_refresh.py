@@ -255,3 +255,21 @@ def test_bucketed_change_log_reads_only_touched_buckets(spark, scratch):
     assert part["S3"] == 33 and set(part) <= set(full) and len(part) < len(full)
     log.compact(1)
     assert {r.symbol: r.v for r in log.current().collect()} == full
+
+
+def test_each_panel_update_computes_its_rows_once(spark, small, scratch, monkeypatch):
+    read, write = [], refresh.ChangeLog.write
+
+    def noted(log, rows, *args, **kwargs):
+        read.append(rows.inputFiles())
+        write(log, rows, *args, **kwargs)
+
+    monkeypatch.setattr(refresh.ChangeLog, "write", noted)
+    tables = refresh.Landed.read(spark, small)
+    refresh.update_panel(spark, tables, scratch, 1)
+    assert read[0] and all(scratch in path for path in read[0])
+
+
+def test_daily_sentiment_reads_no_titles(spark, small):
+    plan = inputs.daily_sentiment(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "publishOn" in plan and "title" not in plan
