@@ -105,7 +105,10 @@ def learnt_scorer(spark: SparkSession, root: str, articles: DataFrame,
     below ``out_dir``; None when there are none."""
     labels = (inputs.probabilities(spark, root).where(F.col("model") == inputs.SCORER)
               .select("article_id", "label"))
-    scorer = scoring.fit_scorer(articles.join(labels, "article_id"))
+    # Written first, as fitting reads them several times.
+    labelled = write_table(articles.join(labels, "article_id").select("title", "label"),
+                           f"{out_dir}/labelled")
+    scorer = scoring.fit_scorer(labelled)
     if scorer is None:
         return None
     return scorer._replace(words=write_table(scorer.words, f"{out_dir}/words"))

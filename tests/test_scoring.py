@@ -91,3 +91,11 @@ def test_the_learnt_table_holds_every_word(spark):
     assert scorer.words.count() == 70_000
     asked = rows.select(F.lit("A").alias("symbol"), F.col("label").alias("article_id"), "title")
     assert score_headlines(asked, scorer).where("label <> article_id").count() == 0
+
+
+def test_words_are_learnt_from_labelled_titles_that_were_joined_once(spark, small, scratch, monkeypatch):
+    read = []
+    monkeypatch.setattr(news.scoring, "fit_scorer", lambda labelled: read.extend(labelled.inputFiles()))
+    articles = inputs.current_news(spark, small).select("article_id", "title")
+    assert news.learnt_scorer(spark, small, articles, scratch) is None
+    assert read and all(scratch in path for path in read)
