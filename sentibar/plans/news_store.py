@@ -62,7 +62,7 @@ def upsert_news(spark: SparkSession, store: str, batch: DataFrame, batch_id: int
     its deliveries at once."""
     log = _log(spark, store)
     fresh = batch.select(*IDENTITY, "delivered_at", "publish_text", "title",
-                         "comment_count").dropDuplicates(IDENTITY)
+                         "comment_count").repartition(*ARTICLE).dropDuplicates(IDENTITY)
     no_symbol = spark.range(1).select(F.lit(None).cast("string").alias("symbol"))
     applied = log.current(upto=batch_id - 1, buckets=log.buckets_of(no_symbol))
     if applied is not None:

@@ -4,6 +4,7 @@ batch equivalents, also after a stop and restart."""
 from __future__ import annotations
 
 import os
+import re
 import shutil
 from dataclasses import replace
 
@@ -273,3 +274,16 @@ def test_each_panel_update_computes_its_rows_once(spark, small, scratch, monkeyp
 def test_daily_sentiment_reads_no_titles(spark, small):
     plan = inputs.daily_sentiment(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "publishOn" in plan and "title" not in plan
+
+
+def test_copies_are_dropped_where_a_news_batch_is_merged(spark, small, scratch, monkeypatch):
+    plans, write = [], ChangeLog.write
+
+    def noted(log, rows, *args, **kwargs):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(log, rows, *args, **kwargs)
+
+    monkeypatch.setattr(ChangeLog, "write", noted)
+    upsert_news(spark, scratch, news_ops.page_deliveries(landed.read_news_pages(spark, small)), 1)
+    assert re.search(r"hashpartitioning\(symbol#\d+, article_id#\d+, \d+\)", plans[0])
+    assert not re.search(r"hashpartitioning\(symbol#\d+, article_id#\d+, source", plans[0])
