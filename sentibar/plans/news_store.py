@@ -34,15 +34,23 @@ def _log(spark: SparkSession, store: str) -> ChangeLog:
     return ChangeLog(spark, f"{store}/current", ARTICLE, bucket_by="symbol")
 
 
+#: What is kept of an article's latest delivery; its ordering key ``k`` holds when and where it came.
+WINNER = ["publish_text", "title", "comment_count"]
+
+
 def _winner():
-    return F.struct(delivery_rank().alias("k"), "publish_text", "title", "comment_count",
-                    "delivered_at", "source", "record_id", "position")
+    return F.struct(delivery_rank().alias("k"), *WINNER)
+
+
+def _stored_winner(columns: list[str]):
+    return F.struct("w.k", *[f"w.{c}" for c in columns]).alias("w")
 
 
 def record_intervals(deliveries: DataFrame) -> DataFrame:
     """``source, block, first, last`` of the record ids in ``deliveries``: neighbouring
     ids of a block form one interval."""
-    ids = deliveries.select("source", F.expr(f"record_id div {BLOCK}").alias("block"), "record_id").distinct()
+    ids = (deliveries.select("source", F.expr(f"record_id div {BLOCK}").alias("block"), "record_id")
+           .repartition("source", "block").distinct())  # the window needs whole blocks too
     place = F.row_number().over(Window.partitionBy("source", "block").orderBy("record_id"))
     return (ids.withColumn("island", F.col("record_id") - place).groupBy("source", "block", "island")
             .agg(F.min("record_id").alias("first"), F.max("record_id").alias("last")).drop("island"))
@@ -71,7 +79,8 @@ def upsert_news(spark: SparkSession, store: str, batch: DataFrame, batch_id: int
     merged = (fresh.groupBy(*ARTICLE)
               .agg(F.max(_winner()).alias("w"), F.count(F.lit(1)).alias("deliveries")))
     if applied is not None:
-        stored = log.current(upto=batch_id - 1, buckets=log.buckets_of(fresh)).select(
+        stored = log.current(upto=batch_id - 1, buckets=log.buckets_of(fresh),
+                             values=[_stored_winner(WINNER), "deliveries"]).select(
             *ARTICLE, F.col("w").alias("w_old"), F.col("deliveries").alias("n_old"))
         merged = (merged.join(stored, ARTICLE, "left")
                   .select(*ARTICLE, F.greatest("w", "w_old").alias("w"),
@@ -87,21 +96,18 @@ def upsert_news(spark: SparkSession, store: str, batch: DataFrame, batch_id: int
     return current_view(spark, store)
 
 
-def current_view(spark: SparkSession, store: str) -> DataFrame:
-    """The current news table after the last applied batch."""
-    state = _log(spark, store).current()
+def current_view(spark: SparkSession, store: str, title: bool = True) -> DataFrame:
+    """The current news table after the last applied batch.
+
+    Titles take up most of what is shuffled, so readers that don't need them leave
+    them out by ``title``."""
+    kept = [c for c in WINNER if title or c != "title"]
+    state = _log(spark, store).current(values=[_stored_winner(kept), "deliveries"])
     if state is None:
         raise FileNotFoundError(f"no news batch applied below {store}")
-    return state_to_table(state.where("symbol is not null"))
-
-
-def state_to_table(state: DataFrame) -> DataFrame:
-    return state.select(
-        "symbol", "article_id",
-        F.col("w.publish_text").alias("publish_text"),
+    return state.where("symbol is not null").select(
+        "symbol", "article_id", *[f"w.{c}" for c in kept],
         written_date(F.col("w.publish_text")).alias("publish_date"),
-        F.col("w.title").alias("title"),
-        F.col("w.comment_count").alias("comment_count"),
-        F.col("w.delivered_at").alias("delivered_at"),
+        F.col("w.k.k_time").alias("delivered_at"),
         F.col("deliveries").cast("bigint").alias("deliveries"),
-    ).select(*CURRENT_COLUMNS)
+    ).select(*[c for c in CURRENT_COLUMNS if title or c != "title"])

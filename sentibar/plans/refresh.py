@@ -75,9 +75,11 @@ def refresh_chain(spark: SparkSession, tables: Landed, out: str) -> DataFrame:
         upsert_news(spark, news_store, news_ops.feed_deliveries(tables.news_feed), 2)
         storage.write_table(spark.createDataFrame([(2,)], "last_batch int"),
                             f"{out}/current_news_done")
-    articles = current_view(spark, news_store)
+    articles = current_view(spark, news_store, title=False)
     probs = _stage(spark, f"{out}/headline_probabilities",
-                   lambda: sent_ops.headline_probabilities(tables.article_scores),
+                   # Dealt by article first: they are grouped and written by it.
+                   lambda: sent_ops.headline_probabilities(
+                       tables.article_scores.repartition("article_id")),
                    ("article_id",))
 
     daily = _stage(spark, f"{out}/daily_sentiment",

@@ -115,14 +115,17 @@ class ChangeLog:
             log = log.unionByName(p, allowMissingColumns=True)
         return log.drop(BUCKET)
 
-    def current(self, upto: int | None = None,
-                buckets: list[int] | None = None) -> DataFrame | None:
+    def current(self, upto: int | None = None, buckets: list[int] | None = None,
+                values: Sequence[Column | str] | None = None) -> DataFrame | None:
         """Newest row per key over batches up to ``upto`` (all when None),
         without deleted keys, optionally only in ``buckets``; None when
-        nothing was written yet."""
+        nothing was written yet.  ``values`` names what is read beside the keys, so
+        that nothing else is shuffled (every column when None)."""
         log = self._log(upto, buckets)
         if log is None:
             return None
+        if values is not None:
+            log = log.select(*self.keys, "batch", DELETED, *values)
         payload = [c for c in log.columns if c not in self.keys and c != "batch"]
         latest = (log.groupBy(*self.keys)
                   .agg(F.max_by(F.struct(*payload), F.col("batch")).alias("r")))

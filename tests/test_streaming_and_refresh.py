@@ -287,3 +287,12 @@ def test_copies_are_dropped_where_a_news_batch_is_merged(spark, small, scratch,
     upsert_news(spark, scratch, news_ops.page_deliveries(landed.read_news_pages(spark, small)), 1)
     assert re.search(r"hashpartitioning\(symbol#\d+, article_id#\d+, \d+\)", plans[0])
     assert not re.search(r"hashpartitioning\(symbol#\d+, article_id#\d+, source", plans[0])
+
+
+def test_sentiment_reads_no_titles_from_the_news_store(spark, small, scratch):
+    pages = news_ops.page_deliveries(landed.read_news_pages(spark, small))
+    whole = upsert_news(spark, scratch, pages, 1)
+    view = current_view(spark, scratch, title=False)
+    same(view, whole.drop("title"), ["symbol", "article_id"])
+    plan = view._jdf.queryExecution().executedPlan().toString()
+    assert "publish_text" in plan and "title" not in plan
