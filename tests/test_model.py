@@ -54,6 +54,11 @@ def test_scaling_uses_training_rows_only(spark):
     assert np.allclose(train.std(axis=0), 1, atol=1e-9)
 
 
+def test_the_panel_is_computed_once_to_be_scaled(spark, small):
+    scaled = modeling.standard_scale(spark, small)
+    assert all("/split_features/" in path for path in scaled.inputFiles())
+
+
 def test_forest_learns_a_planted_rule(spark):
     df = mdl.chronological_split(planted(spark, symbols=("A", "B", "C"), n=200))
     scaled = mdl.standard_scale(df, mdl.scaling_statistics(df))
