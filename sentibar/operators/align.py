@@ -10,7 +10,7 @@ from sentibar.operators.features import FEATURE_COLUMNS
 from sentibar.operators.sentiment import DAILY_SENTIMENT_COLUMNS
 
 
-def aligned_rows(features: DataFrame, daily: DataFrame) -> DataFrame:
+def aligned_rows(features: DataFrame, daily: DataFrame, slices: int | None = None) -> DataFrame:
     """Feature rows and daily rows of each symbol side by side: every row
     carries its symbol's price and news date ranges, and price rows carry
     their day's news columns.
@@ -21,11 +21,14 @@ def aligned_rows(features: DataFrame, daily: DataFrame) -> DataFrame:
     there is one shuffle instead of a join plus a re-shuffle.  Both sides
     hold at most one row per trading or publish day per symbol, so a
     symbol's partition is bounded by the calendar however much news the
-    symbol carries.
+    symbol carries.  ``slices`` is the number of partitions that symbols are dealt to;
+    without it Spark chooses one by the bytes shuffled.
     """
     news_columns = [c for c in daily.columns if c not in ("symbol", "date")]
     rows = (features.withColumn("_price", F.lit(True))
             .unionByName(daily.withColumn("_news", F.lit(True)), allowMissingColumns=True))
+    if slices:
+        rows = rows.repartition(slices, "symbol")
     w = Window.partitionBy("symbol")
     on_price = F.when(F.col("_price"), F.col("date"))
     on_news = F.when(F.col("_news"), F.col("date"))
@@ -79,14 +82,15 @@ def clip_to_overlap(features: DataFrame, daily: DataFrame) -> DataFrame:
 PANEL_COLUMNS = [*FEATURE_COLUMNS, "existing_news", *DAILY_SENTIMENT_COLUMNS[2:], "day_type"]
 
 
-def sentiment_panel(features: DataFrame, daily: DataFrame) -> DataFrame:
+def sentiment_panel(features: DataFrame, daily: DataFrame, slices: int | None = None) -> DataFrame:
     """Feature rows inside their symbol's shared window, with that day's
     sentiment.
 
     News on dates without a feature row is dropped (never moved to another
     day); days without news keep NULL sentiment columns except a score of 0.
+    ``slices`` is that of ``aligned_rows``.
     """
-    kept = inside_window(aligned_rows(features, daily.select(*DAILY_SENTIMENT_COLUMNS)))
+    kept = inside_window(aligned_rows(features, daily.select(*DAILY_SENTIMENT_COLUMNS), slices))
     has_news = F.col("_day_has_news")
     return (kept.where(F.col("_price"))
             .withColumns({"existing_news": has_news,

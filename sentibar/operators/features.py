@@ -12,6 +12,8 @@ from sentibar.schemas import CLEAN_BAR_COLUMNS
 
 INDICATORS = ["sma_20", "sma_50", "ema_20", "volatility_20", "rsi", "momentum_10"]
 FEATURE_COLUMNS = [*CLEAN_BAR_COLUMNS, "label", *INDICATORS]
+#: Bars that one task holds at about the most while it computes a symbol's windows.
+BARS_EACH = 50_000
 
 
 def price_series(clean: DataFrame, t: int = 10, devs: float = 2.5, span: int = 20) -> DataFrame:
@@ -23,9 +25,11 @@ def price_series(clean: DataFrame, t: int = 10, devs: float = 2.5, span: int = 2
     over the forward-filled close.
 
     The windows need many times the memory and time that the few bytes of a bar suggest,
-    so symbols are dealt to a fixed number of partitions, which Spark doesn't merge by size.
+    so symbols are dealt to as many partitions as the session shuffles to, which Spark
+    doesn't merge by size, and to more once they would hold over ``BARS_EACH`` bars each.
     """
-    slices = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shuffled = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = series.slices(clean, BARS_EACH, least=shuffled)
     s = series.forward_fill(clean.repartition(slices, "symbol"), "close", "close_filled")
     s = series.pct_change(s, "close_filled", "ret")
     s = ewm_volatility(s, "ret", span=span, out="vol")

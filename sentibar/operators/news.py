@@ -135,7 +135,7 @@ def current_articles(deliveries: DataFrame, title: bool = True) -> DataFrame:
     them out by ``title``."""
     titles = ["title"] if title else []
     payload = F.struct(delivery_rank().alias("k"), "publish_text", *titles, "comment_count")
-    best = (deliveries.groupBy("symbol", "article_id")
+    best = (deliveries.groupBy("article_id", "symbol")
             .agg(F.max(payload).alias("w"), F.count(F.lit(1)).alias("deliveries")))
     return best.select(
         "symbol", "article_id",

@@ -18,6 +18,14 @@ from pyspark.sql import functions as F
 SYMBOL = ("symbol",)
 
 
+def slices(rows: DataFrame, rows_each: int, least: int | None = None) -> int:
+    """How many partitions hold ``rows`` at about ``rows_each`` each, so that a task's
+    memory stays the same however long the table is; ``least`` is the session's
+    parallelism by default.  Counts the rows."""
+    least = least or rows.sparkSession.sparkContext.defaultParallelism
+    return max(least, -(-rows.count() // rows_each))
+
+
 def series_window(keys: Sequence[str] = SYMBOL, order: str = "date") -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(order)
 

@@ -1,21 +1,26 @@
 """Shared building blocks of the named jobs: the landed tables turned into
 the library's core tables (clean bars, features, current news, daily
-sentiment, current signals).  Every builder is lazy and takes the folder
-holding the landed tables.
+sentiment, current signals).  Every builder takes the folder holding the
+landed tables and is lazy, but for counts of rows by which it chooses how
+many partitions to use.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sentibar.operators import bars as bar_ops
 from sentibar.operators import news as news_ops
 from sentibar.operators import sentiment as sent_ops
 from sentibar.operators import signals as sig_ops
 from sentibar.operators.features import price_features, price_series
+from sentibar.operators.series import slices
 from sentibar.sources import landed
 
 SCORER = "headline-v1"
+#: News deliveries that one task groups and joins with their scores at about the most.
+DELIVERIES_EACH = 250_000
 
 
 def clean_bars(spark: SparkSession, root: str,
@@ -46,9 +51,17 @@ def probabilities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scored_articles(deliveries: DataFrame, scores: DataFrame) -> DataFrame:
-    """Current articles of ``deliveries``, without titles, with their probabilities."""
-    return sent_ops.scored_news(news_ops.current_articles(deliveries, title=False),
-                                sent_ops.scorer_probabilities(scores, SCORER), SCORER)
+    """Current articles of ``deliveries``, without titles, with their probabilities.
+
+    Both tables are dealt by article once, to partitions that don't grow with them, and
+    are grouped and joined there.  Hardly any article is delivered often, so grouping
+    before the shuffle would only sort every file once more.
+    """
+    n = slices(deliveries, DELIVERIES_EACH)
+    known = deliveries.where(F.col("article_id").isNotNull()).repartition(n, "article_id")
+    return sent_ops.scored_news(
+        news_ops.current_articles(known, title=False),
+        sent_ops.scorer_probabilities(scores.repartition(n, "article_id"), SCORER), SCORER)
 
 
 def scored_news(spark: SparkSession, root: str) -> DataFrame:

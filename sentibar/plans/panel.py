@@ -6,12 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sentibar.operators import align
+from sentibar.operators.features import BARS_EACH
 from sentibar.operators.quality import panel_quality_report as quality_op
+from sentibar.operators.series import slices
 from sentibar.plans import inputs
 from sentibar.plans.news import maintain_current_news
 from sentibar.plans.storage import write_table
 from sentibar.session import run_folder
-from sentibar.sources import csv_exchange
+from sentibar.sources import csv_exchange, landed
 
 
 def date_bounds(spark: SparkSession, root: str) -> DataFrame:
@@ -25,7 +27,8 @@ def clip_to_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 def panel(spark: SparkSession, root: str) -> DataFrame:
     return align.sentiment_panel(inputs.features(spark, root),
-                                 inputs.daily_sentiment(spark, root))
+                                 inputs.daily_sentiment(spark, root),
+                                 slices(landed.read_bars(spark, root), BARS_EACH))
 
 
 def build_panel(spark: SparkSession, root: str, out_dir: str) -> DataFrame:

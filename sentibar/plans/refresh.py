@@ -25,8 +25,9 @@ from sentibar.operators import align, bars as bar_ops, news as news_ops
 from sentibar.operators import sentiment as sent_ops
 from sentibar.operators import signals as sig_ops
 from sentibar.operators.backtest import LEDGER_COLUMNS
-from sentibar.operators.features import price_features
+from sentibar.operators.features import BARS_EACH, price_features
 from sentibar.operators.quality import panel_quality_report
+from sentibar.operators.series import slices
 from sentibar.plans import storage
 from sentibar.plans.inputs import SCORER, scored_articles
 from sentibar.plans.news_store import current_view, upsert_news
@@ -88,8 +89,8 @@ def refresh_chain(spark: SparkSession, tables: Landed, out: str) -> DataFrame:
                    ("symbol", "date"))
     features = _stage(spark, f"{out}/features",
                       lambda: price_features(clean), ("symbol", "date"))
-    panel = _stage(spark, f"{out}/panel", lambda: align.sentiment_panel(features, daily),
-                   ("symbol", "date"))
+    panel = _stage(spark, f"{out}/panel", lambda: align.sentiment_panel(
+        features, daily, slices(features, BARS_EACH)), ("symbol", "date"))
     _stage(spark, f"{out}/panel_quality_report", lambda: panel_quality_report(panel))
 
     series = _stage(spark, f"{out}/signal_series", lambda: sig_ops.signal_series(
@@ -122,7 +123,7 @@ def build_panel(tables: Landed) -> DataFrame:
     clean = bar_ops.clean_bars(tables.bars)
     deliveries = news_ops.news_deliveries(tables.news_pages, tables.news_feed)
     daily = sent_ops.daily_sentiment(scored_articles(deliveries, tables.article_scores))
-    return align.sentiment_panel(price_features(clean), daily)
+    return align.sentiment_panel(price_features(clean), daily, slices(tables.bars, BARS_EACH))
 
 
 def input_digests(tables: Landed) -> DataFrame:
